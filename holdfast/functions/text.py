@@ -25,7 +25,7 @@ def _col(c) -> Column:
 def base64_decode(c) -> Column:
     """Strict base64 text to bytes; line breaks (76-column wrapping) are removed
     first.  Returns null for text that is not valid padded base64."""
-    s = F.translate(_col(c), "\r\n", "")
+    s = F.replace(F.replace(_col(c), F.lit("\n"), F.lit("")), F.lit("\r"), F.lit(""))
     return F.when(F.length(s) % 4 == 0, F.try_to_binary(s, F.lit("base64")))
 
 

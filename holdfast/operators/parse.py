@@ -19,7 +19,8 @@ from holdfast.functions.text import (
     strip_footer,
     utf8_bom_decode,
 )
-from holdfast.sources.envelopes import envelope_scan
+from holdfast.operators.materialize import materialize
+from holdfast.sources.envelopes import envelope_scan, spread
 
 # One field: a quoted part ("..." with "" for a quote, possibly unclosed)
 # followed by any unquoted rest, or an unquoted run.  Possessive quantifiers
@@ -85,53 +86,60 @@ def normalized_name(raw: Column) -> Column:
 
 
 def decode_envelopes(envelopes: DataFrame) -> DataFrame:
-    """Adds is_object, file_name, payload, text and removed.
+    """Adds is_object, file_name, payload, payload_missing, bad_base64, text
+    and removed.
 
     text is the payload with line breaks removed, base64-decoded, decoded as
     strict UTF-8 without one leading byte-order mark, with CRLF normalised and
     the footer line cut; removed is the cut suffix.  text is null when the
     payload is missing, not base64 or not UTF-8; bad_base64 tells which.
     """
-    scanned = envelope_scan(envelopes)
-    binary = base64_decode(F.col("payload"))
-    decoded = scanned.withColumn("_bin", binary).withColumn(
-        "_text", normalize_newlines(utf8_bom_decode(F.col("_bin")))
+    scanned = envelope_scan(spread(envelopes))
+    keep = scanned.columns
+    binary = materialize(scanned, keep, _bin=base64_decode(F.col("payload")))
+    decoded = materialize(
+        binary,
+        keep + ["_bin"],
+        _text=normalize_newlines(utf8_bom_decode(F.col("_bin"))),
     )
-    footer = strip_footer(F.col("_text"))
-    return decoded.select(
-        "*",
+    footer = materialize(decoded, keep + ["_bin"], _footer=strip_footer(F.col("_text")))
+    return footer.select(
+        *keep,
         F.col("payload").isNull().alias("payload_missing"),
         F.col("_bin").isNull().alias("bad_base64"),
-        footer.getField("text").alias("text"),
-        footer.getField("removed").alias("removed"),
-    ).drop("_bin", "_text")
+        F.col("_footer.text").alias("text"),
+        F.col("_footer.removed").alias("removed"),
+    )
 
 
 def parse_reports(decoded: DataFrame, keep_text: bool = False, keep_body: bool = False) -> DataFrame:
     """Parses the decoded text of each report row into its header and records.
 
-    Adds header (raw names, quotes removed), target_names (warehouse form)
-    and records (array of raw field arrays after the header, before null
-    words).  The parse is produced by a one-row generator so that later
-    filters on its output are not copied back into the parser.  The payload,
-    and unless asked for the text and the body, are dropped after parsing, so
-    that only keys and parsed fields travel on.
+    Adds has_text, header (raw names, quotes removed), target_names
+    (warehouse form) and records (array of raw field arrays after the header,
+    before null words).  The payload, and unless asked for the text and the
+    body, are dropped after parsing, so that only keys and parsed fields
+    travel on.
     """
     dropped = {"payload"} | ({"text"} if not keep_text else set()) | ({"body"} if not keep_body else set())
     keep = [c for c in decoded.columns if c not in dropped]
-    recs = split_records(F.col("text"))
-    parsed = F.struct(
-        F.transform(F.slice(recs, 1, 1), split_fields).alias("_h"),
-        F.transform(F.slice(recs, 2, 2147483646), split_fields).alias("records"),
-    )
-    out = decoded.select(*keep, F.col("text").isNotNull().alias("has_text"), F.inline(F.array(parsed)))
+    split = materialize(
+        decoded, keep + (["text"] if "text" not in keep else []),
+        has_text=F.col("text").isNotNull(),
+        _recs=split_records(F.col("text")),
+    ).drop(*([] if keep_text else ["text"]))
     keep = keep + ["has_text"]
-    header = F.get(F.col("_h"), 0)
-    return out.select(
-        *keep,
-        header.alias("header"),
-        F.transform(header, normalized_name).alias("target_names"),
-        "records",
+    parsed = materialize(
+        split,
+        keep,
+        header=F.get(F.transform(F.slice(F.col("_recs"), 1, 1), split_fields), 0),
+        records=F.transform(F.slice(F.col("_recs"), 2, 2147483646), split_fields),
+    )
+    return materialize(
+        parsed,
+        keep + ["header"],
+        target_names=F.transform(F.col("header"), normalized_name),
+        records=F.col("records"),
     )
 
 

@@ -4,6 +4,7 @@ de-duplication of repeated landings."""
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.operators.materialize import materialize
 from holdfast.schemas import ENVELOPE_DOC
 
 LANDING_KEY = ["job_id", "landed_at"]
@@ -22,7 +23,7 @@ def envelope_scan(df: DataFrame, body_col: str = "body") -> DataFrame:
     missing or null.
     """
     doc = F.from_json(F.col(body_col), ENVELOPE_DOC, {"columnNameOfCorruptRecord": "_corrupt"})
-    scanned = df.withColumn("_doc", doc)
+    scanned = materialize(df, df.columns, _doc=doc)
     # A corrupt record is either no JSON object at all, or an object whose
     # files member is not an object; json_object_keys tells them apart and
     # only runs on those rare rows.
@@ -73,3 +74,19 @@ def distinct_landings(envelopes: DataFrame, broadcast_limit: int = MAX_BROADCAST
     return tagged.where(F.col("_keep").isNull() | (F.col("_keep") == F.col("_here"))).drop("_keep", "_here").select(
         *envelopes.columns
     )
+
+
+def spread(df: DataFrame, keys: list[str] = LANDING_KEY) -> DataFrame:
+    """Spreads rows over the cluster's cores when the scan yields fewer input
+    splits than there are cores.
+
+    A landing table written as a few large files can come back as one split
+    per file, which would put all report decoding into a few tasks.  Hashing
+    on the landing key balances the rows without a sort.  A table that
+    already has enough splits, as any large one does, is returned unchanged,
+    so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores * 2, *keys)
