@@ -12,6 +12,7 @@ from holdfast.functions.text import (
     underscore_file_name,
     utf8_bom_decode,
     week_text,
+    whole_seconds,
 )
 from holdfast.functions.urls import split_url
 from holdfast.functions.responses import job_response_fields, job_start_fields
@@ -31,4 +32,5 @@ __all__ = [
     "underscore_file_name",
     "utf8_bom_decode",
     "week_text",
+    "whole_seconds",
 ]

@@ -104,3 +104,9 @@ def null_word(c) -> Column:
     """c, or null when it is one of NULL_WORDS."""
     c = _col(c)
     return F.when(~c.isin(NULL_WORDS), c)
+
+
+def whole_seconds(c) -> Column:
+    """A TIMESTAMP_NTZ truncated to whole seconds, with no time-zone shift
+    whatever the session time zone."""
+    return F.to_timestamp_ntz(F.date_format(_col(c), "yyyy-MM-dd HH:mm:ss"), F.lit("yyyy-MM-dd HH:mm:ss"))

@@ -158,7 +158,8 @@ def classify(parsed: DataFrame) -> DataFrame:
     """Adds status: 'ok', or the first defect that keeps the report out of the
     load, in this order: not_json, no_file, bad_base64, bad_utf8,
     missing_column, duplicate_column, long_row, media_type_populated,
-    bad_value."""
+    bad_value.  Also adds the flags duplicate_header and long_row, which
+    keep a report's records out of the parsed rows whatever its status."""
     names = F.col("target_names")
     width = F.size(F.col("header"))
     missing = F.lit(False)
@@ -181,10 +182,13 @@ def classify(parsed: DataFrame) -> DataFrame:
         .when(F.col("bad_base64"), "bad_base64")
         .when(~F.col("has_text"), "bad_utf8")
         .when(missing, "missing_column")
-        .when(duplicate, "duplicate_column")
-        .when(long_row, "long_row")
+        .when(F.col("duplicate_header"), "duplicate_column")
+        .when(F.col("long_row"), "long_row")
         .when(media, "media_type_populated")
         .when(F.exists(F.col("records"), bad), "bad_value")
         .otherwise("ok")
     )
-    return parsed.withColumn("status", status)
+    flagged = parsed.withColumn("duplicate_header", F.coalesce(duplicate, F.lit(False))).withColumn(
+        "long_row", F.coalesce(long_row, F.lit(False))
+    )
+    return flagged.withColumn("status", status)

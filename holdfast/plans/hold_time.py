@@ -7,7 +7,7 @@ run in one stage per input split, with no shuffle and no Python.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.text import replace_second_comma, week_text
+from holdfast.functions.text import replace_second_comma, week_text, whole_seconds
 from holdfast.operators.parse import classify, decode_envelopes, field, nulled, parse_reports
 from holdfast.schemas import HOLD_TIME_TARGET
 
@@ -46,7 +46,7 @@ def target_rows(records: DataFrame) -> DataFrame:
     is '' and the stamps come from the run's clock reading."""
     agent = nulled(F.col("raw_agent_name"))
     return records.where(agent.isNotNull()).select(
-        F.date_trunc("second", F.col("run_ts")).cast("timestamp_ntz").alias("LOAD_DATE"),
+        whole_seconds(F.col("run_ts")).alias("LOAD_DATE"),
         week_text(F.col("run_ts")).alias("REPORT_START_DATE"),
         replace_second_comma(agent).alias("AGENT_NAME"),
         nulled(F.col("raw_direction")).alias("DIRECTION"),
