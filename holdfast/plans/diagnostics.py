@@ -363,3 +363,55 @@ def orphan_envelopes(envelopes: DataFrame, jobs: DataFrame, polls: DataFrame) ->
     joined = keys.join(started, "job_id", "left").join(finished, "job_id", "left")
     reason = F.when(F.col("_started").isNull(), "no_start").when(F.col("_finished").isNull(), "no_finish")
     return joined.select(*LANDING_KEY, "report_id", reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
+# DuckDB statements of some of these results, used by the tests as
+# independent checks.
+
+REPORT_WEEK_STAMP_SQL = """
+SELECT job_id, min(run_ts) AS run_ts,
+       strftime(CAST(min(run_ts) AS DATE) - CAST(dayofweek(min(run_ts)) + 7 AS INTEGER), '%Y-%m-%d')
+           AS report_start_date,
+       date_trunc('second', min(run_ts)) AS load_date
+FROM envelopes GROUP BY 1
+"""
+
+ENVELOPE_SCAN_SQL = """
+SELECT job_id, landed_at,
+       CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT'
+                 AND json_type(body, '$.files.fileName') = 'VARCHAR'
+            THEN json_extract_string(body, '$.files.fileName') END AS file_name,
+       CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT'
+                 AND json_type(body, '$.files.file') = 'VARCHAR'
+            THEN json_extract_string(body, '$.files.file') END AS payload
+FROM (SELECT DISTINCT ON (job_id, landed_at) * FROM envelopes)
+"""
+
+ARCHIVE_FILE_NAME_SQL = """
+SELECT job_id, landed_at, file_name,
+       regexp_extract(replace(file_name, ' ', '_'), '^(.*_)', 1, 's')
+       || strftime(CAST(run_ts AS DATE) - CAST(dayofweek(run_ts) + 7 AS INTEGER), '%Y-%m-%d') || '.csv'
+           AS archive_name
+FROM (SELECT job_id, landed_at, run_ts,
+             CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT'
+                       AND json_type(body, '$.files.fileName') = 'VARCHAR'
+                  THEN json_extract_string(body, '$.files.fileName') END AS file_name
+      FROM (SELECT DISTINCT ON (job_id, landed_at) * FROM envelopes))
+WHERE file_name IS NOT NULL
+"""
+
+DUPLICATE_ENVELOPES_SQL = """
+SELECT job_id, any_value(report_id) AS report_id, count(*) AS rows, count(DISTINCT landed_at) AS landings,
+       min(landed_at) AS first_landed_at, max(landed_at) AS last_landed_at,
+       count(DISTINCT body) = 1 AS same_body
+FROM envelopes GROUP BY 1 HAVING count(*) >= 2
+"""
+
+ORPHAN_ENVELOPES_SQL = """
+SELECT DISTINCT job_id, landed_at, report_id,
+       CASE WHEN job_id NOT IN (SELECT job_id FROM report_jobs WHERE job_id IS NOT NULL) THEN 'no_start'
+            ELSE 'no_finish' END AS reason
+FROM envelopes e
+WHERE job_id NOT IN (SELECT job_id FROM report_jobs WHERE job_id IS NOT NULL)
+   OR job_id NOT IN (SELECT job_id FROM job_polls WHERE state = 'Finished')
+"""

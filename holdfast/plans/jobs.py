@@ -319,3 +319,163 @@ def missed_weekly_runs(jobs: DataFrame, report_defs: DataFrame) -> DataFrame:
     return grid.join(ran, ["business_unit", "report_id", "_week"], "left_anti").select(
         "business_unit", "report_id", F.date_format("_week", "yyyy-MM-dd").alias("report_start_date")
     )
+
+
+# DuckDB statements of the same results over the landed logs, used by the
+# tests as independent checks.  The report week is the Sunday on or before
+# the run date, minus seven days (DuckDB numbers Sunday 0).
+
+_POLLS = "(SELECT DISTINCT ON (job_id, poll_seq) * FROM job_polls)"
+_WEEK = "strftime(CAST(run_ts AS DATE) - CAST(dayofweek(run_ts) + 7 AS INTEGER), '%Y-%m-%d')"
+
+JOB_RESPONSE_FIELDS_SQL = f"""
+SELECT job_id, poll_seq,
+       json_extract_string(CASE WHEN json_valid(response) AND json_type(CASE WHEN json_valid(response) THEN response END) = 'OBJECT' THEN response END,
+            '$.jobResult.jobId') AS response_job_id,
+       json_extract_string(CASE WHEN json_valid(response) AND json_type(CASE WHEN json_valid(response) THEN response END) = 'OBJECT' THEN response END,
+            '$.jobResult.state') AS state,
+       json_extract_string(CASE WHEN json_valid(response) AND json_type(CASE WHEN json_valid(response) THEN response END) = 'OBJECT' THEN response END,
+            '$.jobResult.fileName') AS file_name,
+       json_extract_string(CASE WHEN json_valid(response) AND json_type(CASE WHEN json_valid(response) THEN response END) = 'OBJECT' THEN response END,
+            '$.jobResult.resultFileURL') AS result_url
+FROM {_POLLS}
+"""
+
+_URLS = f"""(SELECT DISTINCT job_id, result_url AS url FROM ({JOB_RESPONSE_FIELDS_SQL}) f
+             WHERE result_url <> '')"""
+
+RESULT_URL_PARTS_SQL = f"""
+SELECT url,
+       coalesce(regexp_extract(url, '^([^:/]+)://([^/]*)(.*)$', 1, 's'), '') AS protocol,
+       coalesce(regexp_extract(url, '^([^:/]+)://([^/]*)(.*)$', 2, 's'), '') AS domain,
+       coalesce(regexp_extract(url, '^([^:/]+)://([^/]*)(.*)$', 3, 's'), '') AS path
+FROM (SELECT DISTINCT url FROM {_URLS})
+"""
+
+RESULT_URL_HOSTS_SQL = f"""
+SELECT regexp_extract(url, '^([^:/]+)://([^/]*)(.*)$', 2, 's') AS domain, count(DISTINCT job_id) AS jobs
+FROM {_URLS} GROUP BY 1
+"""
+
+JOB_OUTCOME_SQL = f"""
+WITH p AS (SELECT *, min(polled_at) OVER (PARTITION BY job_id) AS start,
+                  min(poll_seq) OVER (PARTITION BY job_id) AS first_seq FROM {_POLLS}),
+e AS (SELECT *, row_number() OVER (PARTITION BY job_id ORDER BY poll_seq) AS n FROM p
+      WHERE polled_at < start + INTERVAL 300 SECOND OR poll_seq = first_seq),
+f AS (SELECT job_id, min(poll_seq) FILTER (WHERE state = 'Finished') AS fin, max(poll_seq) AS last FROM e GROUP BY 1)
+SELECT e.job_id, e.poll_seq AS outcome_seq, e.polled_at AS outcome_at, e.state, f.fin IS NOT NULL AS finished,
+       CAST(e.n AS BIGINT) AS polls
+FROM e JOIN f ON e.job_id = f.job_id AND e.poll_seq = coalesce(f.fin, f.last)
+"""
+
+JOB_STATE_CHANGES_SQL = f"""
+SELECT job_id, poll_seq, strftime(polled_at, '%Y-%m-%d %H:%M:%S') AS polled_at_text, http_status, state
+FROM (SELECT *, lag(state, 1, '') OVER (PARTITION BY job_id ORDER BY poll_seq) AS prev FROM {_POLLS})
+WHERE state IS DISTINCT FROM prev
+"""
+
+TIMEOUT_SWEEP_SQL = f"""
+WITH p AS (SELECT *, min(polled_at) OVER (PARTITION BY job_id) AS start,
+                  min(poll_seq) OVER (PARTITION BY job_id) AS first_seq FROM {_POLLS}),
+t AS (SELECT unnest([60, 300, 900, 3600, 86400]) AS timeout_seconds),
+j AS (SELECT DISTINCT job_id FROM p)
+SELECT CAST(t.timeout_seconds AS INTEGER) AS timeout_seconds, count(*) AS jobs,
+       count(*) FILTER (WHERE EXISTS (SELECT 1 FROM p WHERE p.job_id = j.job_id AND p.state = 'Finished'
+            AND (p.polled_at < p.start + to_seconds(t.timeout_seconds) OR p.poll_seq = p.first_seq))) AS finished,
+       count(*) - count(*) FILTER (WHERE EXISTS (SELECT 1 FROM p WHERE p.job_id = j.job_id AND p.state = 'Finished'
+            AND (p.polled_at < p.start + to_seconds(t.timeout_seconds) OR p.poll_seq = p.first_seq))) AS timed_out
+FROM t, j GROUP BY 1
+"""
+
+_FIRST_FINISHED = f"""(SELECT job_id, report_id, polled_at AS finished_at, response, n AS polls FROM (
+    SELECT *, row_number() OVER (PARTITION BY job_id ORDER BY poll_seq) AS n,
+           min(poll_seq) FILTER (WHERE state = 'Finished') OVER (PARTITION BY job_id) AS fin
+    FROM {_POLLS}) WHERE poll_seq = fin)"""
+
+JOB_LATENCY_SQL = f"""
+SELECT j.job_id, j.report_id, j.started_at, f.finished_at, l.first_landed_at,
+       epoch_us(f.finished_at) / 1e6 - epoch_us(j.started_at) / 1e6 AS seconds_to_finish,
+       (epoch_us(l.first_landed_at) - epoch_us(f.finished_at)) / 1e6 AS seconds_to_land,
+       CAST(f.polls AS BIGINT) AS polls
+FROM report_jobs j JOIN {_FIRST_FINISHED} f ON j.job_id = f.job_id
+LEFT JOIN (SELECT job_id, min(landed_at) AS first_landed_at FROM envelopes GROUP BY 1) l ON l.job_id = j.job_id
+"""
+
+MISSING_DOWNLOADS_SQL = f"""
+SELECT f.job_id, f.report_id, f.finished_at,
+       json_extract_string(CASE WHEN json_valid(f.response) AND json_type(CASE WHEN json_valid(f.response) THEN f.response END) = 'OBJECT' THEN f.response END,
+            '$.jobResult.resultFileURL') AS result_url
+FROM {_FIRST_FINISHED} f WHERE f.job_id NOT IN (SELECT job_id FROM envelopes)
+"""
+
+FAILED_JOB_STARTS_SQL = f"""
+SELECT request_id, report_id, business_unit, {_WEEK} AS report_start_date, started_at, http_status,
+       response AS error
+FROM report_jobs WHERE http_status NOT BETWEEN 200 AND 299 OR job_id IS NULL
+"""
+
+POLL_HTTP_ERRORS_SQL = f"""
+SELECT job_id, count(*) FILTER (WHERE http_status NOT BETWEEN 200 AND 299) AS error_polls, count(*) AS polls,
+       list(DISTINCT http_status ORDER BY http_status) FILTER (WHERE http_status NOT BETWEEN 200 AND 299) AS statuses,
+       min(polled_at) FILTER (WHERE http_status NOT BETWEEN 200 AND 299) AS first_error_at
+FROM {_POLLS} GROUP BY 1 HAVING count(*) FILTER (WHERE http_status NOT BETWEEN 200 AND 299) > 0
+"""
+
+POLL_RATE_BY_JOB_SQL = f"""
+SELECT job_id, any_value(report_id) AS report_id, count(*) AS polls, min(polled_at) AS first_polled_at,
+       max(polled_at) AS last_polled_at,
+       (epoch_us(max(polled_at)) - epoch_us(min(polled_at))) / 1e6 AS span_seconds,
+       CASE WHEN max(polled_at) <> min(polled_at)
+            THEN count(*) / ((epoch_us(max(polled_at)) - epoch_us(min(polled_at))) / 1e6 / 60) END AS polls_per_minute
+FROM {_POLLS} GROUP BY 1
+"""
+
+UNFINISHED_JOBS_SQL = f"""
+SELECT j.job_id, j.report_id, j.business_unit, coalesce(p.polls, 0) AS polls, p.last_state, p.last_polled_at,
+       CASE WHEN p.failed > 0 THEN 'failed' WHEN p.cancelled > 0 THEN 'cancelled'
+            WHEN coalesce(p.polls, 0) = 0 THEN 'never_polled' ELSE 'open' END AS ending
+FROM report_jobs j LEFT JOIN (
+  SELECT job_id, count(*) AS polls, arg_max(state, poll_seq) FILTER (WHERE state IS NOT NULL) AS last_state,
+         max(polled_at) AS last_polled_at, count(*) FILTER (WHERE state = 'Finished') AS fin,
+         count(*) FILTER (WHERE state = 'Failed') AS failed, count(*) FILTER (WHERE state = 'Cancelled') AS cancelled
+  FROM {_POLLS} GROUP BY 1) p ON p.job_id = j.job_id
+WHERE j.job_id IS NOT NULL AND coalesce(p.fin, 0) = 0
+"""
+
+API_ERROR_RATES_SQL = f"""
+SELECT CAST(started_at AS DATE) AS day, 'start' AS kind, count(*) AS calls,
+       count(*) FILTER (WHERE http_status NOT BETWEEN 200 AND 299) AS failed,
+       count(*) FILTER (WHERE http_status = 429) AS rate_limited,
+       count(*) FILTER (WHERE http_status BETWEEN 500 AND 599) AS server_errors
+FROM report_jobs GROUP BY 1
+UNION ALL
+SELECT CAST(polled_at AS DATE), 'status', count(*),
+       count(*) FILTER (WHERE http_status NOT BETWEEN 200 AND 299),
+       count(*) FILTER (WHERE http_status = 429),
+       count(*) FILTER (WHERE http_status BETWEEN 500 AND 599)
+FROM {_POLLS} GROUP BY 1
+"""
+
+JOB_START_REQUESTS_SQL = """
+SELECT report_id, 'report-jobs/' || report_id AS path,
+       'filetype=' || file_type || '&includeHeaders=' || CASE WHEN include_headers THEN 'true' ELSE 'false' END
+       || '&deleteAfter=' || CAST(delete_after_days AS VARCHAR) AS form_body
+FROM report_defs WHERE active
+"""
+
+REPORT_WEEK_RERUNS_SQL = f"""
+SELECT business_unit, report_id, {_WEEK} AS report_start_date, count(*) AS jobs,
+       list(job_id ORDER BY run_ts, job_id) AS job_ids, min(run_ts) AS first_run_ts, max(run_ts) AS last_run_ts
+FROM report_jobs WHERE job_id IS NOT NULL GROUP BY 1, 2, 3 HAVING count(*) >= 2
+"""
+
+MISSED_WEEKLY_RUNS_SQL = f"""
+WITH s AS (SELECT *, CAST({_WEEK} AS DATE) AS week FROM report_jobs),
+pairs AS (SELECT DISTINCT s.business_unit, s.report_id FROM s JOIN report_defs d
+          ON d.report_id = s.report_id WHERE d.active),
+weeks AS (SELECT unnest(generate_series(min(week), max(week), INTERVAL 7 DAY)) AS week FROM s)
+SELECT p.business_unit, p.report_id, strftime(w.week, '%Y-%m-%d') AS report_start_date
+FROM pairs p, weeks w
+WHERE NOT EXISTS (SELECT 1 FROM s WHERE s.business_unit = p.business_unit AND s.report_id = p.report_id
+                  AND s.week = w.week AND s.job_id IS NOT NULL)
+"""

@@ -181,3 +181,78 @@ def already_loaded_weeks(new_rows: DataFrame, warehouse: DataFrame) -> DataFrame
         F.countDistinct("LOAD_DATE").alias("warehouse_batches"),
     )
     return new.join(stored, WEEK, "inner")
+
+
+# DuckDB statements of the same results over the warehouse table, used by
+# the tests as independent checks.
+
+WEEKLY_AGENT_HOLD_TOTALS_SQL = """
+SELECT REPORT_START_DATE, AGENT_NAME, count(*) AS rows,
+       count(DISTINCT CONTACT_ID) AS contacts,
+       CAST(sum(HOLDS) AS BIGINT) AS holds, CAST(sum(HOLD_TIME) AS DOUBLE) AS hold_time,
+       CASE WHEN sum(HOLDS) <> 0 THEN sum(HOLD_TIME) / sum(HOLDS) END AS seconds_per_hold
+FROM hold_time_warehouse GROUP BY 1, 2
+"""
+
+TOP_HOLD_AGENTS_PER_WEEK_SQL = """
+SELECT REPORT_START_DATE, CAST(rank AS INTEGER) AS rank, AGENT_NAME, hold_time FROM (
+  SELECT *, row_number() OVER (PARTITION BY REPORT_START_DATE
+                               ORDER BY hold_time DESC, AGENT_NAME ASC) AS rank
+  FROM (SELECT REPORT_START_DATE, AGENT_NAME, CAST(sum(HOLD_TIME) AS DOUBLE) AS hold_time
+        FROM hold_time_warehouse GROUP BY 1, 2) t
+  WHERE hold_time IS NOT NULL) r
+WHERE rank <= 10
+"""
+
+AGENT_HOLD_TREND_SQL = """
+SELECT AGENT_NAME, REPORT_START_DATE, hold_time,
+       lag(REPORT_START_DATE) OVER w AS prev_week,
+       lag(hold_time) OVER w AS prev_hold_time,
+       hold_time - lag(hold_time) OVER w AS change
+FROM (SELECT REPORT_START_DATE, AGENT_NAME, CAST(sum(HOLD_TIME) AS DOUBLE) AS hold_time
+      FROM hold_time_warehouse GROUP BY 1, 2) t
+WINDOW w AS (PARTITION BY AGENT_NAME ORDER BY REPORT_START_DATE)
+"""
+
+WAREHOUSE_RERUN_BATCHES_SQL = """
+WITH batch AS (
+  SELECT REPORT_START_DATE, LOAD_DATE, count(*) AS n,
+         list(row_to_json(struct_pack(a := AGENT_NAME, d := DIRECTION, m := MEDIA_TYPE_NAME,
+                                      c := CONTACT_ID, h := HOLD_TIME, o := HOLDS))::VARCHAR
+              ORDER BY row_to_json(struct_pack(a := AGENT_NAME, d := DIRECTION, m := MEDIA_TYPE_NAME,
+                                               c := CONTACT_ID, h := HOLD_TIME, o := HOLDS))::VARCHAR) AS content
+  FROM hold_time_warehouse GROUP BY 1, 2),
+marked AS (
+  SELECT b.*, EXISTS (SELECT 1 FROM batch e WHERE e.REPORT_START_DATE = b.REPORT_START_DATE
+                      AND e.LOAD_DATE < b.LOAD_DATE AND e.content = b.content) AS repeated
+  FROM batch b)
+SELECT REPORT_START_DATE, count(*) AS batches, list(LOAD_DATE ORDER BY LOAD_DATE) AS load_dates,
+       CAST(sum(n) AS BIGINT) AS rows, count(*) FILTER (WHERE repeated) AS repeated_batches
+FROM marked GROUP BY 1 HAVING count(*) >= 2
+"""
+
+WAREHOUSE_EXACT_DUPLICATES_SQL = """
+SELECT LOAD_DATE, REPORT_START_DATE, AGENT_NAME, DIRECTION, MEDIA_TYPE_NAME, CONTACT_ID, HOLD_TIME, HOLDS,
+       count(*) AS copies
+FROM hold_time_warehouse GROUP BY ALL HAVING count(*) >= 2
+"""
+
+WAREHOUSE_LOAD_BATCHES_SQL = """
+SELECT LOAD_DATE, REPORT_START_DATE, count(*) AS rows, count(DISTINCT AGENT_NAME) AS agents,
+       count(*) FILTER (WHERE CONTACT_ID IS NULL) AS null_contact,
+       count(*) FILTER (WHERE MEDIA_TYPE_NAME IS NULL) AS null_media,
+       CAST(sum(HOLDS) AS BIGINT) AS holds, CAST(sum(HOLD_TIME) AS DOUBLE) AS hold_time
+FROM hold_time_warehouse GROUP BY 1, 2
+"""
+
+REPEATED_CONTACTS_SQL = """
+SELECT REPORT_START_DATE, CONTACT_ID, count(*) AS rows, count(DISTINCT LOAD_DATE) AS batches,
+       count(DISTINCT AGENT_NAME) AS agents
+FROM hold_time_warehouse WHERE CONTACT_ID IS NOT NULL GROUP BY 1, 2 HAVING count(*) >= 2
+"""
+
+AGENT_SEEN_RANGE_SQL = """
+SELECT AGENT_NAME, min(REPORT_START_DATE) AS first_week, max(REPORT_START_DATE) AS last_week,
+       count(DISTINCT REPORT_START_DATE) AS weeks, count(*) AS rows
+FROM hold_time_warehouse GROUP BY 1
+"""
