@@ -282,3 +282,13 @@ def week_replace_merge(spark, tables_dir):
     table = run_folder(spark, "warehouse")
     merge.week_partitioned_copy(_t(spark, tables_dir, "hold_time_warehouse"), table)
     return merge.week_replace_merge(merge.dedup_hold_time_load(_t(spark, tables_dir, "envelopes")), table)
+
+
+def hold_time_archive(spark, tables_dir):
+    """Writes the weekly CSV archive of every landed report to a fresh folder
+    and returns it as read back, one row per archive file."""
+    from holdfast.plans import archive
+
+    folder = run_folder(spark, "archive")
+    archive.write_archive(archive.archive_files(_t(spark, tables_dir, "envelopes")), folder)
+    return archive.read_archive(spark, folder)

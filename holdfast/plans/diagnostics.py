@@ -83,10 +83,11 @@ def report_headers(envelopes: DataFrame) -> DataFrame:
     )
 
 
-def _column_stats(reports: DataFrame) -> DataFrame:
-    """One row per header column of each report: position, raw name, number
-    of non-null values and the inferred type.  The statistics are folded
-    over the report's record array in place."""
+def column_stats() -> Column:
+    """Array with one struct per header column of a parsed report: position,
+    raw name, inferred type and number of non-null values; null for a report
+    without a header.  The statistics are folded over the report's record
+    array on its own row."""
 
     def stats(i: Column) -> Column:
         def value(r):
@@ -117,8 +118,12 @@ def _column_stats(reports: DataFrame) -> DataFrame:
         )
 
     positions = F.sequence(F.lit(0), F.size("header") - 1)
-    per_column = F.when(F.size("header") > 0, F.transform(positions, stats))
-    return reports.select(*LANDING_KEY, F.inline_outer(per_column)).where(F.col("position").isNotNull())
+    return F.when(F.size("header") > 0, F.transform(positions, stats))
+
+
+def _column_stats(reports: DataFrame) -> DataFrame:
+    """One row per header column of each report, from column_stats."""
+    return reports.select(*LANDING_KEY, F.inline_outer(column_stats())).where(F.col("position").isNotNull())
 
 
 def report_column_types(envelopes: DataFrame) -> DataFrame:
