@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.text import replace_second_comma, week_text, whole_seconds
-from holdfast.operators.parse import classify, decode_envelopes, field, nulled, parse_reports
+from holdfast.operators.parse import classify, decode_envelopes, decode_files, field, nulled, parse_reports
 from holdfast.schemas import HOLD_TIME_TARGET
 
 ENVELOPE_KEYS = ["report_id", "business_unit", "job_id", "run_ts", "landed_at"]
@@ -87,3 +87,27 @@ def hold_time_backfill(envelopes: DataFrame, first_week: str, last_week: str) ->
     week = F.to_date(week_text(F.col("run_ts")))
     chosen = envelopes.where(week.between(F.to_date(F.lit(first_week)), F.to_date(F.lit(last_week))))
     return hold_time_load(chosen)
+
+
+def plain_csv_hold_time_load(files: DataFrame, manifest: DataFrame, broadcast_limit: int = 2_000_000) -> DataFrame:
+    """The hold-time load of reports landed as plain CSV files.
+
+    files has one row per file (path, content) as the binaryFile source
+    reads it; manifest maps each file name to its job_id and run_ts.  The
+    manifest is joined on the file name, broadcast when its size is within
+    broadcast_limit and shuffled otherwise; then the files go through the
+    same decoding, validation and cleaning as envelopes.
+    """
+    named = files.select(F.regexp_extract("path", r"([^/]*)$", 1).alias("file_name"), "content")
+    small = manifest.count() <= broadcast_limit
+    right = F.broadcast(manifest) if small else manifest
+    landed = named.join(right, "file_name")
+    reports = classify(parse_reports(decode_files(landed)))
+    return conform(target_rows(report_records(reports.where(F.col("status") == "ok"))))
+
+
+def read_plain_csv_landing(spark, folder: str, manifest_path: str) -> DataFrame:
+    """Reads a plain CSV landing folder and its manifest and loads it."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(folder).select("path", "content")
+    manifest = spark.read.parquet(manifest_path).select("file_name", "job_id", "run_ts")
+    return plain_csv_hold_time_load(files, manifest)
