@@ -255,9 +255,8 @@ def orphan_envelopes(spark, tables_dir):
 def hold_time_load(spark, tables_dir):
     """The hold-time load; non-ok envelopes go to a quarantine table under
     the run folder."""
-    rows, quarantine = load.split_load(_t(spark, tables_dir, "envelopes"))
-    quarantine.write.mode("errorifexists").parquet(run_folder(spark, "quarantine"))
-    return load.conform(rows)
+    rows, _ = load.write_load(_t(spark, tables_dir, "envelopes"), run_folder(spark, "load"))
+    return rows
 
 
 def hold_time_backfill(spark, tables_dir, first_week: str = "2024-03-03", last_week: str = "2024-06-30"):

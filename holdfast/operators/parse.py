@@ -153,17 +153,25 @@ def parse_reports(decoded: DataFrame, keep_text: bool = False, keep_body: bool =
         header=F.get(F.transform(F.slice(F.col("_recs"), 1, 1), split_fields), 0),
         records=F.transform(F.slice(F.col("_recs"), 2, 2147483646), split_fields),
     )
-    return materialize(
+    named = materialize(
         parsed,
         keep + ["header"],
         target_names=F.transform(F.col("header"), normalized_name),
         records=F.col("records"),
     )
+    # The position of each hold-time column is fixed per report, so it is
+    # looked up once per report rather than once per record.
+    positions = F.struct(*[
+        (F.coalesce(F.array_position(F.col("target_names"), c), F.lit(0)) - 1).cast("int").alias(c)
+        for c in TARGET_COLUMNS
+    ])
+    return materialize(named, keep + ["header", "target_names"], column_positions=positions, records=F.col("records"))
 
 
 def column_index(name: str) -> Column:
-    """0-based index of a warehouse-form column in target_names, -1 if absent."""
-    return F.coalesce(F.array_position(F.col("target_names"), name), F.lit(0)) - 1
+    """0-based index of a hold-time column in the report's header, -1 if
+    absent."""
+    return F.col("column_positions").getField(name)
 
 
 def field(record: Column, name: str) -> Column:

@@ -4,7 +4,7 @@ The whole chain is narrow: scan, decode, parse, validate, explode and cast
 run in one stage per input split, with no shuffle and no Python.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.text import replace_second_comma, week_text, whole_seconds
@@ -19,15 +19,16 @@ def validated_reports(envelopes: DataFrame, keep_body: bool = False, keep_text:
     return classify(parse_reports(decode_envelopes(envelopes), keep_text=keep_text, keep_body=keep_body))
 
 
-def report_records(reports: DataFrame, extra: list[str] | None = None) -> DataFrame:
+def report_records(reports: DataFrame, extra: list[str] | None = None, keep_empty: bool = False) -> DataFrame:
     """One row per record of each report row, numbered record_no 1, 2, ...,
     with the six hold-time fields as raw text (before null words) under
-    lower-case names.  Only keys and the fields cross the explode."""
-    keep = [c for c in ENVELOPE_KEYS + ["target_names"] + (extra or []) if c in reports.columns]
-    exploded = reports.select(*keep, F.posexplode_outer("records").alias("_pos", "_r")).where(
-        F.col("_r").isNotNull()
-    )
-    cols = [F.col(c) for c in keep if c != "target_names"]
+    lower-case names.  Only keys and the fields cross the explode.  With
+    keep_empty, a report without records keeps one row of null fields."""
+    keep = [c for c in ENVELOPE_KEYS + ["column_positions"] + (extra or []) if c in reports.columns]
+    exploded = reports.select(*keep, F.posexplode_outer("records").alias("_pos", "_r"))
+    if not keep_empty:
+        exploded = exploded.where(F.col("_r").isNotNull())
+    cols = [F.col(c) for c in keep if c != "column_positions"]
     return exploded.select(
         *cols,
         (F.col("_pos") + 1).cast("bigint").alias("record_no"),
@@ -45,16 +46,7 @@ def target_rows(records: DataFrame) -> DataFrame:
     name are dropped, the name's second comma becomes a space, the media type
     is '' and the stamps come from the run's clock reading."""
     agent = nulled(F.col("raw_agent_name"))
-    return records.where(agent.isNotNull()).select(
-        whole_seconds(F.col("run_ts")).alias("LOAD_DATE"),
-        week_text(F.col("run_ts")).alias("REPORT_START_DATE"),
-        replace_second_comma(agent).alias("AGENT_NAME"),
-        nulled(F.col("raw_direction")).alias("DIRECTION"),
-        F.lit("").alias("MEDIA_TYPE_NAME"),
-        nulled(F.col("raw_contact_id")).cast("bigint").alias("CONTACT_ID"),
-        nulled(F.col("raw_hold_time")).cast("double").alias("HOLD_TIME"),
-        nulled(F.col("raw_holds")).cast("bigint").alias("HOLDS"),
-    )
+    return records.where(agent.isNotNull()).select(*[expr.alias(name) for name, expr in target_rows_columns()])
 
 
 def split_load(envelopes: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -66,6 +58,58 @@ def split_load(envelopes: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows, quarantine
 
 
+LOAD_KIND = "kind"
+
+
+def write_load(envelopes: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Runs the load and the quarantine in one pass over the envelopes and
+    writes both to path; returns (rows, quarantine) as read back.
+
+    Each report is decoded and validated once: a loadable report yields its
+    target rows, any other report a single quarantine row with its keys,
+    status and body, and both kinds go to one table partitioned by kind.
+    The body travels only on quarantine rows, never on loaded records.
+    """
+    reports = validated_reports(envelopes, keep_body=True)
+    ok = F.col("status") == "ok"
+    keys = [c for c in ENVELOPE_KEYS if c in reports.columns]
+    prepared = reports.select(
+        *keys, "column_positions", "status",
+        F.when(~ok, F.col("body")).alias("body"),
+        F.when(ok, F.col("records")).alias("records"),
+    )
+    records = report_records(prepared, extra=["status", "body"], keep_empty=True)
+    agent = nulled(F.col("raw_agent_name"))
+    kept = records.where((F.col("status") != "ok") | agent.isNotNull())
+    is_row = F.col("status") == "ok"
+    target = target_rows_columns()
+    out = kept.select(
+        F.when(is_row, "load").otherwise("quarantine").alias(LOAD_KIND),
+        *[F.when(is_row, expr).alias(name) for name, expr in target],
+        *keys, "status", "body",
+    )
+    out.write.mode("errorifexists").partitionBy(LOAD_KIND).parquet(path)
+    stored = envelopes.sparkSession.read.parquet(path)
+    rows = conform(stored.where(F.col(LOAD_KIND) == "load"))
+    quarantine = stored.where(F.col(LOAD_KIND) == "quarantine").select(*keys, "status", "body")
+    return rows, quarantine
+
+
+def target_rows_columns() -> list[tuple[str, Column]]:
+    """The target columns of one parsed record, by name."""
+    agent = nulled(F.col("raw_agent_name"))
+    return [
+        ("LOAD_DATE", whole_seconds(F.col("run_ts"))),
+        ("REPORT_START_DATE", week_text(F.col("run_ts"))),
+        ("AGENT_NAME", replace_second_comma(agent)),
+        ("DIRECTION", nulled(F.col("raw_direction"))),
+        ("MEDIA_TYPE_NAME", F.lit("")),
+        ("CONTACT_ID", nulled(F.col("raw_contact_id")).cast("bigint")),
+        ("HOLD_TIME", nulled(F.col("raw_hold_time")).cast("double")),
+        ("HOLDS", nulled(F.col("raw_holds")).cast("bigint")),
+    ]
+
+
 def hold_time_load(envelopes: DataFrame) -> DataFrame:
     """Cleaned hold-time rows of every loadable envelope row; repeated rows and
     reruns load again.  Columns and types are those of HOLD_TIME_TARGET."""

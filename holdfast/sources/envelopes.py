@@ -100,10 +100,11 @@ MAX_BROADCAST_KEYS = 2_000_000
 def keep_keys(df: DataFrame, keys: DataFrame, on: list[str], broadcast_limit: int = MAX_BROADCAST_KEYS) -> DataFrame:
     """Rows of df whose key appears in keys.
 
-    The key set is counted first; within broadcast_limit it is broadcast, so
-    the large side stays where it is, and beyond it both sides are shuffled
-    on the key."""
-    keys = keys.select(*on).distinct()
+    The key set is checkpointed to the session's checkpoint folder, so the
+    work that chose it runs once, and counted; within broadcast_limit it is
+    broadcast, so the large side stays where it is, and beyond it both sides
+    are shuffled on the key."""
+    keys = keys.select(*on).distinct().checkpoint()
     if keys.count() <= broadcast_limit:
         return df.join(F.broadcast(keys), on, "left_semi")
     return df.join(keys, on, "left_semi")
