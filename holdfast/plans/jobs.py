@@ -1,10 +1,13 @@
 """Analytics over the reporting-API logs: job starts and status polls.
 
-The poll log is the largest table by rows.  Its copies (rows equal in
-job_id and poll_seq) are removed by one shuffle keyed on job_id alone;
-every per-job window and aggregate after it reuses that partitioning, so a
-poll crosses the network once.  A job's polls are bounded by how long it
-was watched, so no partition grows with the number of jobs.
+The poll log is the largest table by rows, and one busy-waiting job can
+hold a large share of it.  Copies (rows equal in job_id and poll_seq) are
+removed by an aggregate on both keys, which spreads one job's polls over
+many tasks.  Per-job results are then built from aggregates with partial
+(map-side) combining and from equi-joins back to the polls, which adaptive
+execution splits when one job's partition is much larger than the rest.
+Only the state-change log, which needs each poll's predecessor, uses a
+window per job.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,8 +22,8 @@ POLL_KEY = ["job_id", "poll_seq"]
 
 
 def distinct_polls(polls: DataFrame) -> DataFrame:
-    """The poll log with copies removed, hash-partitioned by job_id."""
-    return polls.repartition("job_id").dropDuplicates(POLL_KEY)
+    """The poll log with copies removed."""
+    return polls.dropDuplicates(POLL_KEY)
 
 
 def http_failed(status: Column) -> Column:
@@ -57,14 +60,25 @@ def _eligible(polls: DataFrame, timeout_s: int) -> DataFrame:
     """Distinct polls that the wait loop sees under a deadline of timeout_s
     seconds after each job's first poll: strictly before the deadline, the
     first poll always."""
-    by_job = Window.partitionBy("job_id")
-    framed = distinct_polls(polls).select(
-        "*",
-        F.min("polled_at").over(by_job).alias("_start"),
-        F.min("poll_seq").over(by_job).alias("_first"),
+    distinct = distinct_polls(polls)
+    starts = distinct.groupBy("job_id").agg(
+        F.min("polled_at").alias("_start"), F.min("poll_seq").alias("_first")
     )
     deadline = F.col("_start") + F.make_dt_interval(secs=F.lit(timeout_s))
-    return framed.where((F.col("polled_at") < deadline) | (F.col("poll_seq") == F.col("_first")))
+    return distinct.join(starts, "job_id").where(
+        (F.col("polled_at") < deadline) | (F.col("poll_seq") == F.col("_first"))
+    )
+
+
+def _polls_up_to(polls: DataFrame, marks: DataFrame, mark: str) -> DataFrame:
+    """Per job in marks, the number of polls whose poll_seq is at most the
+    job's mark column."""
+    return (
+        polls.select("job_id", "poll_seq")
+        .join(marks.select("job_id", mark), "job_id")
+        .groupBy("job_id")
+        .agg(F.count_if(F.col("poll_seq") <= F.col(mark)).cast("bigint").alias("polls"))
+    )
 
 
 def job_outcome(polls: DataFrame, timeout_s: int = 300) -> DataFrame:
@@ -72,21 +86,20 @@ def job_outcome(polls: DataFrame, timeout_s: int = 300) -> DataFrame:
     poll, else the last eligible poll; polls counts eligible polls up to and
     including it."""
     eligible = _eligible(polls, timeout_s)
-    numbered = eligible.withColumn("_n", F.row_number().over(Window.partitionBy("job_id").orderBy("poll_seq")))
-    poll = F.struct("poll_seq", "polled_at", "state", "_n")
-    per_job = numbered.groupBy("job_id").agg(
+    poll = F.struct("poll_seq", "polled_at", "state")
+    per_job = eligible.groupBy("job_id").agg(
         F.min_by(poll, F.when(F.col("state") == FINISHED, F.col("poll_seq"))).alias("_fin"),
         F.max_by(poll, F.col("poll_seq")).alias("_last"),
     )
     outcome = F.coalesce(F.col("_fin"), F.col("_last"))
-    return per_job.select(
+    chosen = per_job.select(
         "job_id",
         outcome.getField("poll_seq").alias("outcome_seq"),
         outcome.getField("polled_at").alias("outcome_at"),
         outcome.getField("state").alias("state"),
         F.col("_fin").isNotNull().alias("finished"),
-        outcome.getField("_n").cast("bigint").alias("polls"),
     )
+    return chosen.join(_polls_up_to(eligible, chosen, "outcome_seq"), "job_id")
 
 
 def job_state_changes(polls: DataFrame) -> DataFrame:
@@ -135,22 +148,21 @@ def timeout_sweep(polls: DataFrame, timeouts: list[int] = (60, 300, 900, 3600, 8
 def _first_finished(polls: DataFrame) -> DataFrame:
     """Per job with a Finished poll: its earliest Finished poll's time and
     response, and the number of distinct polls up to it."""
-    numbered = distinct_polls(polls).withColumn(
-        "_n", F.row_number().over(Window.partitionBy("job_id").orderBy("poll_seq"))
-    )
+    distinct = distinct_polls(polls)
     fin = F.when(F.col("state") == FINISHED, F.col("poll_seq"))
-    return (
-        numbered.groupBy("job_id")
-        .agg(F.min_by(F.struct("polled_at", "response", "_n", "report_id"), fin).alias("_f"))
+    first = (
+        distinct.groupBy("job_id")
+        .agg(F.min_by(F.struct("poll_seq", "polled_at", "response", "report_id"), fin).alias("_f"))
         .where(F.col("_f").isNotNull())
         .select(
             "job_id",
+            F.col("_f.poll_seq").alias("_fin_seq"),
             F.col("_f.polled_at").alias("finished_at"),
             F.col("_f.response").alias("_response"),
-            F.col("_f._n").cast("bigint").alias("polls"),
             F.col("_f.report_id").alias("_poll_report_id"),
         )
     )
+    return first.join(_polls_up_to(distinct, first, "_fin_seq"), "job_id")
 
 
 def job_latency(jobs: DataFrame, polls: DataFrame, envelopes: DataFrame) -> DataFrame:
