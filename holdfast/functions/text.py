@@ -25,7 +25,10 @@ def _col(c) -> Column:
 def base64_decode(c) -> Column:
     """Strict base64 text to bytes; line breaks (76-column wrapping) are removed
     first.  Returns null for text that is not valid padded base64."""
-    s = F.replace(F.replace(_col(c), F.lit("\n"), F.lit("")), F.lit("\r"), F.lit(""))
+    c = _col(c)
+    # Wrapped payloads are rare; the unwrapping copies are made only for them.
+    wrapped = (F.instr(c, "\n") > 0) | (F.instr(c, "\r") > 0)
+    s = F.when(wrapped, F.replace(F.replace(c, F.lit("\n"), F.lit("")), F.lit("\r"), F.lit(""))).otherwise(c)
     return F.when(F.length(s) % 4 == 0, F.try_to_binary(s, F.lit("base64")))
 
 

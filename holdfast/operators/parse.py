@@ -85,31 +85,33 @@ def normalized_name(raw: Column) -> Column:
     return F.upper(F.translate(raw, " ", "_"))
 
 
-def decode_envelopes(envelopes: DataFrame) -> DataFrame:
-    """Adds is_object, file_name, payload, payload_missing, bad_base64, text
-    and removed.
+def decode_envelopes(envelopes: DataFrame, keep_body: bool = True) -> DataFrame:
+    """Adds is_object, file_name, payload_missing, bad_base64, text and
+    removed.
 
     text is the payload with line breaks removed, base64-decoded, decoded as
     strict UTF-8 without one leading byte-order mark, with CRLF normalised and
     the footer line cut; removed is the cut suffix.  text is null when the
-    payload is missing, not base64 or not UTF-8; bad_base64 tells which.
+    payload is missing, not base64 or not UTF-8; the flags tell which.  Each
+    intermediate form (payload, bytes, uncut text) is dropped as soon as the
+    next is made, and the body too unless keep_body, so a report's bytes
+    are carried once per step.
     """
     scanned = envelope_scan(spread(envelopes))
-    keep = scanned.columns
-    binary = materialize(scanned, keep, _bin=base64_decode(F.col("payload")))
+    keep = [c for c in scanned.columns if c != "payload" and (keep_body or c != "body")]
+    binary = materialize(
+        scanned, keep, payload_missing=F.col("payload").isNull(), _bin=base64_decode(F.col("payload"))
+    )
+    keep = keep + ["payload_missing"]
     decoded = materialize(
         binary,
-        keep + ["_bin"],
+        keep,
+        bad_base64=F.col("_bin").isNull(),
         _text=normalize_newlines(utf8_bom_decode(F.col("_bin"))),
     )
-    footer = materialize(decoded, keep + ["_bin"], _footer=strip_footer(F.col("_text")))
-    return footer.select(
-        *keep,
-        F.col("payload").isNull().alias("payload_missing"),
-        F.col("_bin").isNull().alias("bad_base64"),
-        F.col("_footer.text").alias("text"),
-        F.col("_footer.removed").alias("removed"),
-    )
+    keep = keep + ["bad_base64"]
+    footer = materialize(decoded, keep, _footer=strip_footer(F.col("_text")))
+    return footer.select(*keep, F.col("_footer.text").alias("text"), F.col("_footer.removed").alias("removed"))
 
 
 def decode_files(files: DataFrame, content_col: str = "content") -> DataFrame:
@@ -139,7 +141,7 @@ def parse_reports(decoded: DataFrame, keep_text: bool = False, keep_body: bool =
     body, are dropped after parsing, so that only keys and parsed fields
     travel on.
     """
-    dropped = {"payload"} | ({"text"} if not keep_text else set()) | ({"body"} if not keep_body else set())
+    dropped = ({"text"} if not keep_text else set()) | ({"body"} if not keep_body else set())
     keep = [c for c in decoded.columns if c not in dropped]
     split = materialize(
         decoded, keep + (["text"] if "text" not in keep else []),

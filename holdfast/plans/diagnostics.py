@@ -51,7 +51,7 @@ def envelope_fields(envelopes: DataFrame) -> DataFrame:
 def report_text(envelopes: DataFrame) -> DataFrame:
     """Decoded CSV text of each distinct landing and the footer suffix cut
     from it."""
-    return decode_envelopes(distinct_landings(envelopes)).select(*LANDING_KEY, "text", "removed")
+    return decode_envelopes(distinct_landings(envelopes), keep_body=False).select(*LANDING_KEY, "text", "removed")
 
 
 def parsed_rows(envelopes: DataFrame) -> DataFrame:

@@ -16,7 +16,9 @@ ENVELOPE_KEYS = ["report_id", "business_unit", "job_id", "run_ts", "landed_at"]
 
 def validated_reports(envelopes: DataFrame, keep_body: bool = False, keep_text: bool = False) -> DataFrame:
     """Envelope rows with their parsed header, records and status."""
-    return classify(parse_reports(decode_envelopes(envelopes), keep_text=keep_text, keep_body=keep_body))
+    return classify(
+        parse_reports(decode_envelopes(envelopes, keep_body=keep_body), keep_text=keep_text, keep_body=keep_body)
+    )
 
 
 def report_records(reports: DataFrame, extra: list[str] | None = None, keep_empty: bool = False) -> DataFrame:
