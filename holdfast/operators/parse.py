@@ -144,30 +144,25 @@ def parse_reports(decoded: DataFrame, keep_text: bool = False, keep_body: bool =
     dropped = ({"text"} if not keep_text else set()) | ({"body"} if not keep_body else set())
     keep = [c for c in decoded.columns if c not in dropped]
     split = materialize(
-        decoded, keep + (["text"] if "text" not in keep else []),
-        has_text=F.col("text").isNotNull(),
-        _recs=split_records(F.col("text")),
-    ).drop(*([] if keep_text else ["text"]))
+        decoded, keep, has_text=F.col("text").isNotNull(), _recs=split_records(F.col("text"))
+    )
     keep = keep + ["has_text"]
-    parsed = materialize(
+    # The header and what depends on it alone (warehouse names, the position
+    # of each hold-time column) are small and computed once per report, in
+    # the same step as the records, so no later step copies the records.
+    header = F.get(F.transform(F.slice(F.col("_recs"), 1, 1), split_fields), 0)
+    names = F.transform(header, normalized_name)
+    positions = F.struct(*[
+        (F.coalesce(F.array_position(names, c), F.lit(0)) - 1).cast("int").alias(c) for c in TARGET_COLUMNS
+    ])
+    return materialize(
         split,
         keep,
-        header=F.get(F.transform(F.slice(F.col("_recs"), 1, 1), split_fields), 0),
+        header=header,
+        target_names=names,
+        column_positions=positions,
         records=F.transform(F.slice(F.col("_recs"), 2, 2147483646), split_fields),
     )
-    named = materialize(
-        parsed,
-        keep + ["header"],
-        target_names=F.transform(F.col("header"), normalized_name),
-        records=F.col("records"),
-    )
-    # The position of each hold-time column is fixed per report, so it is
-    # looked up once per report rather than once per record.
-    positions = F.struct(*[
-        (F.coalesce(F.array_position(F.col("target_names"), c), F.lit(0)) - 1).cast("int").alias(c)
-        for c in TARGET_COLUMNS
-    ])
-    return materialize(named, keep + ["header", "target_names"], column_positions=positions, records=F.col("records"))
 
 
 def column_index(name: str) -> Column:
