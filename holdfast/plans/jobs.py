@@ -102,13 +102,27 @@ def job_outcome(polls: DataFrame, timeout_s: int = 300) -> DataFrame:
     return chosen.join(_polls_up_to(eligible, chosen, "outcome_seq"), "job_id")
 
 
-def job_state_changes(polls: DataFrame) -> DataFrame:
+def job_state_changes(polls: DataFrame, bucket_size: int = 100_000) -> DataFrame:
     """Each poll whose state differs from the job's previous poll (the state
-    before the first poll is ''); null equals null and differs from text."""
-    w = Window.partitionBy("job_id").orderBy("poll_seq")
-    prev = F.lag("state", 1, "").over(w)
-    lagged = distinct_polls(polls).withColumn("_prev", prev)
-    return lagged.where(~F.col("state").eqNullSafe(F.col("_prev"))).select(
+    before the first poll is ''); null equals null and differs from text.
+
+    A job's polls are cut into buckets of bucket_size consecutive poll_seq
+    values, and the previous state is taken within the bucket by a window
+    over (job, bucket).  The first poll of a bucket takes the last state of
+    the job's nearest earlier bucket, from a small per-bucket summary, so a
+    job with very many polls is spread over many tasks."""
+    bucket = F.floor(F.col("poll_seq") / F.lit(bucket_size))
+    distinct = distinct_polls(polls).withColumn("_b", bucket)
+    w = Window.partitionBy("job_id", "_b").orderBy("poll_seq")
+    lagged = distinct.withColumn("_prev", F.lag("state").over(w)).withColumn(
+        "_first", F.row_number().over(w) == 1
+    )
+    ends = distinct.groupBy("job_id", "_b").agg(F.max_by("state", "poll_seq").alias("_end"))
+    carried = ends.select(
+        "job_id", "_b", F.lag("_end", 1, "").over(Window.partitionBy("job_id").orderBy("_b")).alias("_carry")
+    )
+    prev = F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_prev"))
+    return lagged.join(carried, ["job_id", "_b"]).where(~F.col("state").eqNullSafe(prev)).select(
         "job_id",
         "poll_seq",
         F.date_format("polled_at", "yyyy-MM-dd HH:mm:ss").alias("polled_at_text"),

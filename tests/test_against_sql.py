@@ -77,3 +77,12 @@ def test_matches_sql(spark, tables, name):
     expected = _rows(con.sql(CASES[name]).fetchall())
     got = _rows(tuple(r) for r in getattr(ep, name)(spark, folder).collect())
     assert got == expected
+
+
+@pytest.mark.parametrize("bucket_size", [1, 2, 3, 7])
+def test_state_changes_do_not_depend_on_buckets(spark, small, bucket_size):
+    from holdfast.sources.tables import read_table
+
+    polls = read_table(spark, small, "job_polls")
+    whole = _rows(tuple(r) for r in jobs.job_state_changes(polls).collect())
+    assert _rows(tuple(r) for r in jobs.job_state_changes(polls, bucket_size).collect()) == whole
