@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from holdfast.llm.language import identify_language, learn_profiles
 from holdfast.llm.quality import score_quality, train_quality
+from holdfast.llm.topk import search_top_k
+from holdfast.llm.toxicity import learn_examples, score_toxicity
 
 # From this score on, a document is given the label.
 ACCEPTED = 0.7
@@ -38,3 +40,19 @@ def document_language(spark: SparkSession, tables_dir: str) -> DataFrame:
     return identify_language(documents, profiles, keep=["doc_id"]).select(
         "doc_id", held_out.alias("held_out"), "lang_pred", "score"
     )
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The toxicity score of every document, with a third held out."""
+    documents, labels = (_table(spark, tables_dir, n) for n in ("documents", "labels"))
+    held_out = _held_out(3, 1)
+    index = learn_examples(documents.where(~held_out), labels.where(~held_out), documents)
+    return score_toxicity(documents, index, keep=["doc_id"]).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= ACCEPTED).cast("int").alias("predicted"),
+        "nearest_examples", "cosines",
+    )
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth vector."""
+    return search_top_k(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0)
