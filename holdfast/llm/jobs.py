@@ -3,10 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.llm.decontamination import benchmark_overlaps
 from holdfast.llm.language import identify_language, learn_profiles
+from holdfast.llm.mixing import mix_sources
 from holdfast.llm.quality import score_quality, train_quality
 from holdfast.llm.topk import search_top_k
 from holdfast.llm.toxicity import learn_examples, score_toxicity
+from holdfast.llm.warc import read_archives, write_archives
 
 # From this score on, a document is given the label.
 ACCEPTED = 0.7
@@ -56,3 +59,37 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten nearest vectors of every hundredth vector."""
     return search_top_k(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def benchmark_decontamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents that repeat a passage of a benchmark item."""
+    return benchmark_overlaps(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archives every page and lists the records of the archives."""
+    archives = write_archives(_table(spark, tables_dir, "pages"))
+    return read_archives(archives, payloads=False).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
+
+
+# Shares of the training mix.  Sources have no domain of their own in the table;
+# their number assigns one.
+DOMAINS = ("web", "books", "news", "forums")
+MIX_WEIGHTS = {
+    ("web",): 0.4, ("books",): 0.25, ("news",): 0.2, ("forums",): 0.15,
+    ("*", "en"): 0.55, ("*", "de"): 0.15, ("*", "fr"): 0.15, ("*", "es"): 0.15,
+}
+
+
+def mixed_corpus(documents: DataFrame) -> DataFrame:
+    """As many tokens as the documents hold, mixed to MIX_WEIGHTS."""
+    number = F.coalesce(F.regexp_extract("source", r"(\d+)$", 1).try_cast("int"), F.lit(0))
+    domain = F.element_at(F.array(*map(F.lit, DOMAINS)), (number % len(DOMAINS) + 1).cast("int"))
+    return mix_sources(documents.withColumn("domain", domain), ["domain", "lang", "source"], MIX_WEIGHTS)
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents of the training mix, once for each pass over them."""
+    return mixed_corpus(_table(spark, tables_dir, "documents")).select("doc_id", "domain", "lang", "source", "mix_tokens", "mix_epoch")
