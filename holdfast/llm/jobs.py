@@ -7,6 +7,7 @@ from holdfast.llm.decontamination import benchmark_overlaps
 from holdfast.llm.language import identify_language, learn_profiles
 from holdfast.llm.mixing import mix_sources
 from holdfast.llm.quality import score_quality, train_quality
+from holdfast.llm.similarity import similar_documents
 from holdfast.llm.topk import search_top_k
 from holdfast.llm.toxicity import learn_examples, score_toxicity
 from holdfast.llm.warc import read_archives, write_archives
@@ -93,3 +94,8 @@ def mixed_corpus(documents: DataFrame) -> DataFrame:
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The documents of the training mix, once for each pass over them."""
     return mixed_corpus(_table(spark, tables_dir, "documents")).select("doc_id", "domain", "lang", "source", "mix_tokens", "mix_epoch")
+
+
+def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The shingle count and the group of near copies of every document."""
+    return similar_documents(_table(spark, tables_dir, "documents"))
