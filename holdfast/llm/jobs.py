@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from holdfast.llm.decontamination import benchmark_overlaps
 from holdfast.llm.language import identify_language, learn_profiles
 from holdfast.llm.mixing import mix_sources
+from holdfast.llm.passages import repeated_passages
 from holdfast.llm.quality import score_quality, train_quality
 from holdfast.llm.similarity import similar_documents
 from holdfast.llm.topk import search_top_k
@@ -99,3 +100,8 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The shingle count and the group of near copies of every document."""
     return similar_documents(_table(spark, tables_dir, "documents"))
+
+
+def repeated_document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where documents repeat a passage of an earlier one."""
+    return repeated_passages(_table(spark, tables_dir, "documents")).drop("passage")
