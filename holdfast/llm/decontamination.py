@@ -73,6 +73,8 @@ def benchmark_overlaps(
 
 
 def without_benchmark(documents: DataFrame, benchmark: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents that repeat no passage of the benchmark."""
-    found = benchmark_overlaps(documents, benchmark, id=id, text=text).select(F.col(id).alias("overlapping")).distinct()
-    return documents.join(found, documents[id].eqNullSafe(found["overlapping"]), "left_anti")
+    """The documents that repeat no passage of the benchmark.  A row is judged by
+    its own text, also where its id is null or belongs to other texts too."""
+    row = F.xxhash64(F.col(id), F.col(text))
+    found = benchmark_overlaps(documents.select(row.alias("_row"), text), benchmark, id="_row", text=text).select("_row").distinct()
+    return documents.withColumn("_row", row).join(found, "_row", "left_anti").select(documents.columns)

@@ -1,10 +1,14 @@
 """One function per corpus job, taking the session and the tables' folder."""
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.llm.decontamination import benchmark_overlaps
 from holdfast.llm.language import identify_language, learn_profiles
+from holdfast.llm.lm_score import learn_language, score_language
 from holdfast.llm.mixing import mix_sources
 from holdfast.llm.passages import repeated_passages
 from holdfast.llm.quality import score_quality, train_quality
@@ -105,3 +109,15 @@ def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where documents repeat a passage of an earlier one."""
     return repeated_passages(_table(spark, tables_dir, "documents")).drop("passage")
+
+
+def document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language-model score of every document, with a fifth held out.  The
+    folder in TOKENIZER_DIR holds the tokenizer's ranks."""
+    documents = _table(spark, tables_dir, "documents")
+    held_out = _held_out(5, 1)
+    ranks = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken").read_bytes()
+    lm = learn_language(documents.where(~held_out), ranks)
+    return score_language(documents, lm).withColumn("held_out", held_out).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )

@@ -166,3 +166,13 @@ def similar_documents(
     smallest = grouped.groupBy("group").agg(F.min("least").alias("component_id"))
     found = indexed.select("id", "n", "set").join(grouped.select("set", "group").join(smallest, "group"), "set", "left")
     return found.select(F.col("id").alias(id), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"))
+
+
+def one_of_each_group(documents: DataFrame, id: str = "doc_id", text: str = "text", width: int = 4, percent: int = 85) -> DataFrame:
+    """The documents without near copies: of each group that similar_documents
+    finds, the one with the smallest id.  Documents without shingles stay, and
+    repeated rows stay once."""
+    groups = similar_documents(documents, id, text, width, percent)
+    first = groups.where(F.col("component_id").eqNullSafe(F.col(id))).select(F.col(id).alias("_kept"))
+    kept = documents.join(first, documents[id].eqNullSafe(first["_kept"]), "left_semi")
+    return kept.dropDuplicates([id, text])

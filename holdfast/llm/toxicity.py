@@ -189,6 +189,19 @@ def calibrated(index: ExampleIndex, without_terms: list[tuple[float, float]], k:
     return index._replace(curve=(float(curve[0]), float(curve[1])))
 
 
+def _scores(texts: pa.Array, index: ExampleIndex, k: int) -> tuple[list[float], list[np.ndarray], list[np.ndarray]]:
+    """Each text's score, nearest examples and their cosines."""
+    scores, ids, cosines = [], [], []
+    for terms in _terms(texts):
+        found, weights = _vector(terms, index.terms, index.idf)
+        near, cosine = nearest(index, found, weights, k) if len(found) else (np.empty(0, np.int64), np.empty(0))
+        odds = index.curve[0] + index.curve[1] * evidence(index, near, cosine, k)
+        scores.append(float(1 / (1 + np.exp(-np.clip(odds, -35, 35)))))
+        ids.append(index.ids[near])
+        cosines.append(cosine)
+    return scores, ids, cosines
+
+
 def score_toxicity(
     documents: DataFrame, index: ExampleIndex, text: str = "text", k: int = 8, keep: list[str] | None = None
 ) -> DataFrame:
@@ -199,14 +212,18 @@ def score_toxicity(
     shared = documents.sparkSession.sparkContext.broadcast(index)  # bounded by max_examples and max_terms
 
     def compute(texts: pa.Array) -> list[pa.Array]:
-        index, scores, ids, cosines = shared.value, [], [], []
-        for terms in _terms(texts):
-            found, weights = _vector(terms, index.terms, index.idf)
-            near, cosine = nearest(index, found, weights, k) if len(found) else (np.empty(0, np.int64), np.empty(0))
-            odds = index.curve[0] + index.curve[1] * evidence(index, near, cosine, k)
-            scores.append(1 / (1 + np.exp(-np.clip(odds, -35, 35))))
-            ids.append(index.ids[near])
-            cosines.append(cosine)
+        scores, ids, cosines = _scores(texts, shared.value, k)
         return [pa.array(scores, pa.float64()), pa.array(ids, pa.list_(pa.int64())), pa.array(cosines, pa.list_(pa.float64()))]
 
     return with_text_columns(documents, compute, "score double, nearest_examples array<long>, cosines array<double>", text, keep)
+
+
+def without_toxic(documents: DataFrame, index: ExampleIndex, text: str = "text", k: int = 8, rejected: float = 0.7) -> DataFrame:
+    """The documents with a score below `rejected`, unchanged."""
+    shared = documents.sparkSession.sparkContext.broadcast(index)  # bounded by max_examples and max_terms
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array([s < rejected for s in _scores(batch.column(text), shared.value, k)[0]], pa.bool_()))
+
+    return documents.mapInArrow(keep, documents.schema)
