@@ -2,7 +2,8 @@
 
 Documents with equal sets are one node.  Two sets that are similar enough
 share one of the first shingles of both in any common order, so only those are
-indexed; shingles that many documents hold come last in the order.  An index
+indexed.  The order is by hashed document counts, so that shingles which many
+documents hold come last.  An index
 list is cut into blocks by set size, and a set skips the blocks and positions
 from which the overlap can't be reached.
 
@@ -24,7 +25,7 @@ from holdfast.llm.components import connected_components
 from holdfast.llm.store import saved
 from holdfast.llm.words import blocks, mix, shingles, tokenize
 
-# Hashed counters that find frequent shingles, and how they are dealt out.
+# Hashed counters that order the shingles, and how they are dealt out.
 COUNTERS = 1 << 20
 _SLICE = 1 << 14
 
@@ -105,16 +106,14 @@ def similar_documents(
     """
     rows = documents.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"))
     counts = _summed(rows, lambda batch: shingle_sets(batch.column("text"), width))
-    usual = counts.mean()
-    frequent = rows.sparkSession.sparkContext.broadcast(counts > usual + 6 * np.sqrt(usual) + 16)
+    frequency = rows.sparkSession.sparkContext.broadcast(counts)  # a fixed number of counters
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = {"id": batch.column("id"), "n": [], "set": [], "first": []}
             for found in shingle_sets(batch.column("text"), width):
                 n = len(found)
-                late = frequent.value[(found & np.uint64(COUNTERS - 1)).astype(np.int64)]
-                order = np.concatenate([found[~late], found[late]])
+                order = found[np.argsort(frequency.value[(found & np.uint64(COUNTERS - 1)).astype(np.int64)], kind="stable")]
                 out["n"].append(n)
                 out["set"].append(_set_id(found) if n else None)
                 out["first"].append(order[: n - -(-n * percent // 100) + 1].view(np.int64) if n else [])
@@ -126,11 +125,13 @@ def similar_documents(
 
     # Lists that only one set is in can't link anything.
     entries = indexed.select("set", "n", F.posexplode("first").alias("at", "shingle"))
-    lists = entries.groupBy("shingle").agg(F.min("set").alias("leader"), F.max("set").alias("last"), F.min_by("n", "set").alias("leader_n")).where("leader != last").drop("last")
+    lists = entries.groupBy("shingle").agg(F.min("set").alias("leader"), F.max("set").alias("last")).where("leader != last").drop("last")
     entries = saved(entries.join(lists, "shingle").distinct(), "shingle-lists")
 
-    leads = entries.where((F.col("set") != F.col("leader")) & _alike(F.col("n"), F.col("leader_n"), percent))
-    leads = leads.groupBy("set", "leader").count().groupBy("set").agg(F.max_by("leader", F.struct("count", "leader")).alias("b"))
+    leads = entries.where("set != leader")
+    leads = leads.groupBy("set", "n", "leader").count()
+    # A leader of few of its lists is hardly alike; the second step finds it if it is.
+    leads = leads.where(F.col("count") * 400 >= F.col("n") * (100 - percent)).groupBy("set").agg(F.max_by("leader", F.struct("count", "leader")).alias("b"))
     active = _summed(entries.select("set").distinct(), lambda batch: [batch.column("set").to_numpy().view(np.uint64)]) > 0
     in_lists = rows.sparkSession.sparkContext.broadcast(active)
 
@@ -146,7 +147,7 @@ def similar_documents(
 
     links = saved(_compared(leads.select(F.col("set").alias("a"), "b"), texts, width, percent), "set-links")
     groups = connected_components(links).select(F.col("node").alias("set"), F.col("component").alias("group"))
-    entries = entries.drop("leader", "leader_n").join(groups, "set", "left").withColumn("group", F.coalesce("group", "set"))
+    entries = entries.drop("leader").join(groups, "set", "left").withColumn("group", F.coalesce("group", "set"))
     mixed = entries.groupBy("shingle").agg(F.min("group").alias("one"), F.max("group").alias("other")).where("one != other")
     size_block = F.floor(F.log("n") / float(np.log(100 / percent)))
     open_ = saved(entries.join(mixed.select("shingle"), "shingle", "left_semi").withColumn("block", size_block), "open-lists")
