@@ -113,23 +113,37 @@ def _local_end(a: np.ndarray, b: np.ndarray) -> tuple[int, int]:
     return end
 
 
-def align(a: list[str], b: list[str], shift: int | None) -> tuple[int, int, float]:
-    """The part of a that b repeats: its word range, and the share of its words
-    that are equal.  shift is where b's first word lies in a, if the chain has a
-    single one; otherwise words may be added or missing."""
+def align(a: list[str], b: list[str], chain: tuple[int, int, int, int], least_equal: float) -> tuple[int, int, float]:
+    """The part of a that b repeats, around a chain's word ranges in both: its
+    word range, and the share of its words that are equal.
+
+    A chain without shift is compared word by word.  Otherwise the words beyond
+    its first and last seed are aligned, or all words if too few are equal."""
     numbers: dict[str, int] = {}
     x, y = (np.array([numbers.setdefault(w.lower(), len(numbers)) for w in words], np.int64) for words in (a, b))
-    if shift is not None:
+    a_from, a_to, b_from, b_to = chain
+    shift = a_from - b_from
+    if shift == a_to - b_to:
         start = max(0, shift)
         length = max(0, min(len(x), len(y) + shift) - start)
         same = x[start : start + length] == y[start - shift : start - shift + length]
         s, e = _best_run(np.where(same, 1.0, -MISMATCH))
         return start + s, start + e, float(same[s:e].mean()) if e > s else 0.0
+
+    def between(start: int, end: int, other_start: int, other_end: int) -> tuple[int, int, float]:
+        shared = np.isin(x[start:end], y[other_start:other_end])
+        return start, end, float(shared.mean()) if end > start else 0.0
+
+    more, other_more = _local_end(x[a_to - SEED_WORDS :], y[b_to - SEED_WORDS :])
+    back, other_back = _local_end(x[: a_from + SEED_WORDS][::-1], y[: b_from + SEED_WORDS][::-1])
+    found = between(
+        a_from + SEED_WORDS - back, a_to - SEED_WORDS + more, b_from + SEED_WORDS - other_back, b_to - SEED_WORDS + other_more
+    )
+    if found[2] >= least_equal:
+        return found
     end, other = _local_end(x, y)
     back, other_back = _local_end(x[:end][::-1], y[:other][::-1])
-    start = end - back
-    shared = np.isin(x[start:end], y[other - other_back : other])
-    return start, end, float(shared.mean()) if end > start else 0.0
+    return between(end - back, end, other - other_back, other)
 
 
 def repeated_passages(
@@ -187,9 +201,8 @@ def repeated_passages(
         for batch in batches:
             out = []
             for r in batch.to_pylist():
-                straight = r["a_from"] - r["b_from"] == r["a_to"] - r["b_to"]
-                shift = (r["a_from"] - r["a_start"]) - (r["b_from"] - r["b_start"]) if straight else None
-                s, e, equal = align(r["a_words"], r["b_words"], shift)
+                chain = tuple(r[f"{side}_{end}"] - r[f"{side}_start"] for side in "ab" for end in ("from", "to"))
+                s, e, equal = align(r["a_words"], r["b_words"], chain, least_equal)
                 if e - s >= least_words and equal >= least_equal:
                     out.append((r["doc"], r["source"], r["a_start"] + s, e - s, equal, " ".join(r["a_words"][s:e])))
             kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.string())
