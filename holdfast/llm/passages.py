@@ -22,7 +22,7 @@ SEED_WORDS = 8
 WINDOW = 16  # every run of SEED_WORDS + WINDOW - 1 words holds a seed
 GAP_COST = 0.2  # for each word skipped in either document
 LONGEST_GAP = 60
-MARGIN = SEED_WORDS + WINDOW  # words beyond a chain that may still belong to it
+MARGIN = SEED_WORDS + 2 * WINDOW  # words beyond a chain that may still belong to it
 MISMATCH = 2.0
 
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -113,12 +113,13 @@ def _local_end(a: np.ndarray, b: np.ndarray) -> tuple[int, int]:
     return end
 
 
-def align(a: list[str], b: list[str], chain: tuple[int, int, int, int], least_equal: float) -> tuple[int, int, float]:
+def align(a: list[str], b: list[str], chain: tuple[int, int, int, int], least_words: int, least_equal: float) -> tuple[int, int, float]:
     """The part of a that b repeats, around a chain's word ranges in both: its
     word range, and the share of its words that are equal.
 
-    A chain without shift is compared word by word.  Otherwise the words beyond
-    its first and last seed are aligned, or all words if too few are equal."""
+    A chain without shift is compared word by word.  If it has one, or that gives
+    less than least_words, the words beyond its first and last seed are aligned,
+    or all words if too few are equal."""
     numbers: dict[str, int] = {}
     x, y = (np.array([numbers.setdefault(w.lower(), len(numbers)) for w in words], np.int64) for words in (a, b))
     a_from, a_to, b_from, b_to = chain
@@ -128,7 +129,8 @@ def align(a: list[str], b: list[str], chain: tuple[int, int, int, int], least_eq
         length = max(0, min(len(x), len(y) + shift) - start)
         same = x[start : start + length] == y[start - shift : start - shift + length]
         s, e = _best_run(np.where(same, 1.0, -MISMATCH))
-        return start + s, start + e, float(same[s:e].mean()) if e > s else 0.0
+        if e - s >= least_words:
+            return start + s, start + e, float(same[s:e].mean())
 
     def between(start: int, end: int, other_start: int, other_end: int) -> tuple[int, int, float]:
         shared = np.isin(x[start:end], y[other_start:other_end])
@@ -202,7 +204,7 @@ def repeated_passages(
             out = []
             for r in batch.to_pylist():
                 chain = tuple(r[f"{side}_{end}"] - r[f"{side}_start"] for side in "ab" for end in ("from", "to"))
-                s, e, equal = align(r["a_words"], r["b_words"], chain, least_equal)
+                s, e, equal = align(r["a_words"], r["b_words"], chain, least_words, least_equal)
                 if e - s >= least_words and equal >= least_equal:
                     out.append((r["doc"], r["source"], r["a_start"] + s, e - s, equal, " ".join(r["a_words"][s:e])))
             kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.string())
