@@ -168,7 +168,15 @@ def report_rows_parsed(spark, tables_dir):
 
 
 def envelope_validation(spark, tables_dir):
-    return diag.envelope_validation(_t(spark, tables_dir, "envelopes"))
+    """The status of each landing.  The other ones than 'ok' are written to a
+    quarantine with their bodies."""
+    validated = diag.write_validation(_t(spark, tables_dir, "envelopes"), run_folder(spark, "validation"))
+    return validated.select("job_id", "landed_at", "report_id", "status")
+
+
+def quarantine_summary(spark, tables_dir):
+    """What the quarantine holds for each week, status, report and tenant."""
+    return diag.quarantine_summary(diag.write_validation(_t(spark, tables_dir, "envelopes"), run_folder(spark, "validation")))
 
 
 def report_headers(spark, tables_dir):

@@ -29,7 +29,7 @@ def base64_decode(c) -> Column:
     # Wrapped payloads are rare; the unwrapping copies are made only for them.
     wrapped = (F.instr(c, "\n") > 0) | (F.instr(c, "\r") > 0)
     s = F.when(wrapped, F.replace(F.replace(c, F.lit("\n"), F.lit("")), F.lit("\r"), F.lit(""))).otherwise(c)
-    return F.when(F.length(s) % 4 == 0, F.try_to_binary(s, F.lit("base64")))
+    return F.when((F.length(s) % 4 == 0) & ~s.rlike(r"\s"), F.try_to_binary(s, F.lit("base64")))
 
 
 def utf8_bom_decode(c) -> Column:

@@ -37,10 +37,10 @@ REQUIRED_COLUMNS = ["AGENT_NAME", "DIRECTION", "CONTACT_ID", "HOLD_TIME", "HOLDS
 
 # Value tests.  Integers and decimals are tested untrimmed for loading; type
 # inference allows the edge spaces that number parsing skips.
-_INTEGER = r"^[+-]?[0-9]+$"
-_DECIMAL = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)$"
-_SPACED_INTEGER = r"^ *[+-]?[0-9]+ *$"
-_SPACED_NUMBER = r"^ *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *$"
+_INTEGER = r"^[+-]?[0-9]+\z"
+_DECIMAL = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)\z"
+_SPACED_INTEGER = r"^ *[+-]?[0-9]+ *\z"
+_SPACED_NUMBER = r"^ *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z"
 BOOLEAN_WORDS = ["True", "TRUE", "true", "False", "FALSE", "false"]
 
 

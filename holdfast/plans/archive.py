@@ -5,10 +5,12 @@ its report week.  The archive keeps the report's own columns, with spaces
 in names turned into '_', drops the columns that are empty in every
 record, puts Report_Start_Date first, and writes values by the type
 inferred for their column.  The file content of a report is built on the
-report's own row, so the archive needs no shuffle of report data; when
-several jobs map to one name, the latest run wins, chosen on keys alone.
+report's own row.  Business units and report templates have folders of their own, so
+equal names do not clash; when several jobs of one report map to one name, the
+latest run wins, whatever order they are archived in.
 """
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,9 +18,10 @@ from holdfast.functions.text import dated_file_name, underscore_file_name, week_
 from holdfast.operators.parse import is_null_word
 from holdfast.plans.diagnostics import column_stats
 from holdfast.plans.hold_time import validated_reports
-from holdfast.sources.envelopes import LANDING_KEY, distinct_landings, keep_keys
+from holdfast.sources.envelopes import LANDING_KEY, distinct_landings
 
 ARCHIVE_NAME = "archive_name"
+ARCHIVE_KEY = ["business_unit", "report_id", ARCHIVE_NAME]
 
 
 def csv_field(v: Column) -> Column:
@@ -28,13 +31,28 @@ def csv_field(v: Column) -> Column:
     return F.when(needs, F.concat(F.lit('"'), F.replace(v, F.lit('"'), F.lit('""')), F.lit('"'))).otherwise(v)
 
 
+def double_text(t: Column) -> Column:
+    """A number's shortest decimal that reads back as the same double: 2.0,
+    61000183242.0, and an exponent (1e+16, 1e-05) only from 1e16 or below
+    0.0001."""
+    d = t.try_cast("double")
+    short = d.cast("string")
+    plain = F.regexp_replace(short.try_cast("decimal(38,21)").cast("string"), r"(\.\d+?)0*$", "$1")
+    digits = F.regexp_replace(F.substring_index(short, "E", 1), r"\.0$", "")
+    power = F.substring_index(short, "E", -1).try_cast("int")
+    exponent = F.format_string("%s%02d", F.when(power < 0, "-").otherwise("+"), F.abs(power))
+    return F.when((d == 0) | ~short.contains("E"), short).when(
+        (F.abs(d) >= 1e-4) & (F.abs(d) < 1e16), plain
+    ).otherwise(F.concat(digits, F.lit("e"), exponent))
+
+
 def _format(v: Column, kind: Column) -> Column:
     """A field's text in the archive by its column's inferred type; missing
     values are empty."""
     t = F.trim(v)
     text = (
         F.when(kind == "bigint", t.try_cast("bigint").cast("string"))
-        .when(kind == "double", t.try_cast("double").cast("string"))
+        .when(kind == "double", double_text(t))
         .when(kind == "boolean", F.when(F.lower(v) == "true", "True").otherwise("False"))
         .otherwise(v)
     )
@@ -42,11 +60,10 @@ def _format(v: Column, kind: Column) -> Column:
 
 
 def archive_files(envelopes: DataFrame) -> DataFrame:
-    """One row per report with text and a file name: keys, run_ts,
-    archive_name and the archive file's content."""
-    reports = validated_reports(distinct_landings(envelopes)).where(
-        F.col("has_text") & F.col("file_name").isNotNull() & ~F.col("duplicate_header")
-    )
+    """One row per report with text and a file name: keys, archive_name and the
+    archive file's content, or the reason why it is refused: no_header,
+    duplicate_column or long_row."""
+    reports = validated_reports(distinct_landings(envelopes)).where(F.col("has_text") & F.col("file_name").isNotNull())
     week = week_text(F.col("run_ts"))
     named = reports.withColumn(
         ARCHIVE_NAME, dated_file_name(underscore_file_name(F.col("file_name")), week)
@@ -64,37 +81,50 @@ def archive_files(envelopes: DataFrame) -> DataFrame:
         kept, lambda c: csv_field(F.translate(F.get(F.col("header"), c.getField("position") - 1), " ", "_"))
     )
     header = F.array_join(F.concat(F.array(F.lit("Report_Start_Date")), header_names), ",")
-    lines = F.concat(F.array(header), F.transform("records", line))
-    content = F.concat(F.array_join(lines, "\n"), F.lit("\n"))
-    return joined.select(*LANDING_KEY, "run_ts", ARCHIVE_NAME, content.alias("content"))
+    lines = F.array_join(F.concat(F.array(header), F.transform("records", line)), "\n")
+    refused = (
+        F.when(F.col("_cols").isNull(), "no_header")
+        .when(F.col("duplicate_header"), "duplicate_column")
+        .when(F.col("long_row"), "long_row")
+    )
+    return joined.select(*ARCHIVE_KEY, *LANDING_KEY, "run_ts", refused.alias("refused"), F.when(refused.isNull(), lines).alias("content"))
 
 
-def latest_per_name(files: DataFrame) -> DataFrame:
-    """Of the files sharing an archive name, the one of the latest run (then
-    the latest landing): the file a sequence of writes would leave."""
-    winners = files.groupBy(ARCHIVE_NAME).agg(
-        F.max_by(F.struct(*LANDING_KEY), F.struct("run_ts", "landed_at", "job_id")).alias("_w")
-    ).select("_w.*")
-    return keep_keys(files, winners, LANDING_KEY)
+def _order() -> Column:
+    return F.struct("run_ts", F.col("job_id").try_cast("decimal(38,0)"), "landed_at")
 
 
 def write_archive(files: DataFrame, path: str) -> None:
-    """Writes each file's content under `<path>/archive_name=<name>/`,
-    replacing only the names written, as a rerun of the weekly archive
-    replaces its file."""
-    (
-        latest_per_name(files)
-        .select(ARCHIVE_NAME, "content")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(ARCHIVE_NAME)
-        .text(path)
-    )
+    """Writes the latest run of each report and name under `<path>/files`, each
+    into a folder of its own landing, and the refused reports with their reason
+    under `<path>/refused`.  A rerun replaces only what it writes itself."""
+    files = files.persist(StorageLevel.DISK_ONLY)
+    try:
+        latest = files.where("refused is null").groupBy(*ARCHIVE_KEY).agg(F.max_by(F.struct(*LANDING_KEY), _order()).alias("w")).select(*ARCHIVE_KEY, "w.*")
+        landing = F.concat_ws("|", F.col("run_ts").cast("string"), "job_id", F.col("landed_at").cast("string"))
+        # The text writer ends the last line.
+        (
+            files.join(latest, [*ARCHIVE_KEY, *LANDING_KEY], "left_semi").select(*ARCHIVE_KEY, landing.alias("landing"), "content")
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*ARCHIVE_KEY, "landing").text(f"{path}/files")
+        )
+        files.where("refused is not null").drop("content").write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic"
+        ).partitionBy("job_id").parquet(f"{path}/refused")
+    finally:
+        files.unpersist()
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """The archive as one row per name with the file's full text."""
-    return spark.read.text(path, wholetext=True).select(ARCHIVE_NAME, F.col("value").alias("content"))
+    """The archive as one row per business unit, report and name: the landing of
+    the latest run and its file's full text."""
+    kinds = "value string, business_unit bigint, report_id string, archive_name string, landing string"
+    part = F.split("landing", r"\|")
+    files = spark.read.schema(kinds).text(f"{path}/files", wholetext=True).select(
+        *ARCHIVE_KEY, F.get(part, 0).cast("timestamp_ntz").alias("run_ts"), F.get(part, 1).alias("job_id"),
+        F.get(part, 2).cast("timestamp_ntz").alias("landed_at"), F.col("value").alias("content"),
+    )
+    latest = files.groupBy(*ARCHIVE_KEY).agg(F.max_by(F.struct("job_id", "landed_at", "content"), _order()).alias("w"))
+    return latest.select(*ARCHIVE_KEY, "w.*")
 
 
 def incremental_archive(
@@ -102,9 +132,9 @@ def incremental_archive(
 ):
     """Archives envelopes as their files land in landing_dir, on the
     availableNow trigger.  Each micro-batch writes the archive files of its
-    reports and replaces only those names; a restart resumes after the last
-    committed batch, so files already written are neither lost nor written
-    again, and a replayed batch writes the same content."""
+    reports beside those of earlier batches, and readers take the latest run,
+    so a late older run replaces nothing; a restart resumes after the last
+    committed batch, and a replayed batch writes the same files."""
     from holdfast.schemas import ENVELOPES
 
     reader = spark.readStream.schema(ENVELOPES)

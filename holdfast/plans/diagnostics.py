@@ -67,8 +67,27 @@ def parsed_rows(envelopes: DataFrame) -> DataFrame:
     )
 
 
-def envelope_validation(envelopes: DataFrame) -> DataFrame:
-    return landing_status(envelopes)
+def write_validation(envelopes: DataFrame, path: str) -> DataFrame:
+    """Writes the status of each distinct landing, with the body unless it is
+    'ok', and returns what was written.  The quarantine is the part of the table
+    with loadable = false."""
+    reports = validated_reports(distinct_landings(envelopes), keep_body=True)
+    ok = F.col("status") == "ok"
+    rows = reports.select(*ENVELOPE_KEYS, "status", F.when(~ok, F.col("body")).alias("body"), ok.alias("loadable"))
+    rows.write.partitionBy("loadable").parquet(path)
+    return envelopes.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def quarantine_summary(validated: DataFrame) -> DataFrame:
+    """Quarantined landings per report week, status, report and business unit;
+    open_jobs counts those jobs that have no loadable landing at all."""
+    loaded = validated.where("loadable").select("job_id").distinct().withColumn("loaded", F.lit(True))
+    rows = validated.where("not loadable").drop("body").join(loaded, "job_id", "left")
+    return rows.groupBy(week_text(F.col("run_ts")).alias("report_start_date"), "status", "report_id", "business_unit").agg(
+        F.count("*").alias("envelopes"),
+        F.count_distinct(F.when(F.col("loaded").isNull(), F.col("job_id"))).alias("open_jobs"),
+        F.max("landed_at").alias("last_landed_at"),
+    )
 
 
 def report_headers(envelopes: DataFrame) -> DataFrame:
@@ -347,7 +366,7 @@ def expired_downloads(envelopes: DataFrame, jobs: DataFrame, report_defs: DataFr
     defs = report_defs.select("report_id", "delete_after_days")
     expired = (
         keys.join(started, "job_id")
-        .join(F.broadcast(defs), "report_id")
+        .join(defs, "report_id")
         .where(F.col("landed_at") > F.col("started_at") + F.make_dt_interval(days=F.col("delete_after_days")))
     )
     late = envelopes.join(expired.select(*LANDING_KEY), LANDING_KEY, "left_semi")

@@ -336,7 +336,7 @@ def missed_weekly_runs(jobs: DataFrame, report_defs: DataFrame) -> DataFrame:
     """
     stamped = jobs.withColumn("_week", F.to_date(week_text(F.col("run_ts"))))
     active = report_defs.where(F.col("active")).select("report_id")
-    pairs = stamped.select("business_unit", "report_id").distinct().join(F.broadcast(active), "report_id")
+    pairs = stamped.select("business_unit", "report_id").distinct().join(active, "report_id")
     lo = stamped.select(F.min("_week")).scalar()
     hi = stamped.select(F.max("_week")).scalar()
     calendar = F.sequence(lo, hi, F.expr("INTERVAL 7 DAYS"))

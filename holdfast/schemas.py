@@ -81,7 +81,6 @@ ENVELOPE_DOC = StructType([
         StructField("fileName", StringType()),
         StructField("file", StringType()),
     ])),
-    StructField("_corrupt", StringType()),
 ])
 
 # Job status response: {"jobResult": {"jobId", "state", "fileName", "resultFileURL"}}.

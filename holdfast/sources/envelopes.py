@@ -1,8 +1,9 @@
 """Envelope scanning (file name and payload out of the JSON document) and
 de-duplication of repeated landings."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from holdfast.operators.materialize import materialize
 from holdfast.schemas import ENVELOPE_DOC
@@ -17,24 +18,25 @@ MAX_BROADCAST_DUPLICATE_KEYS = 200_000
 def envelope_scan(df: DataFrame, body_col: str = "body") -> DataFrame:
     """Adds is_object, file_name and payload parsed from the JSON envelope.
 
-    is_object is false when the body is not a JSON object.  file_name and
-    payload are the strings at files.fileName and files.file, exactly as
+    is_object is false when the body is not exactly one JSON object.  file_name
+    and payload are the strings at files.fileName and files.file, exactly as
     stored; they are null when the body is not an object or the field is
-    missing or null.
+    missing or not a string.
     """
-    doc = F.from_json(F.col(body_col), ENVELOPE_DOC, {"columnNameOfCorruptRecord": "_corrupt"})
-    scanned = materialize(df, df.columns, _doc=doc)
-    # A corrupt record is either no JSON object at all, or an object whose
-    # files member is not an object; json_object_keys tells them apart and
-    # only runs on those rare rows.
-    is_object = F.when(F.col("_doc._corrupt").isNull(), F.lit(True)).otherwise(
-        F.json_object_keys(F.col(body_col)).isNotNull()
-    )
+    # As the only element of an array, a document with anything after it fails.
+    body = F.col(body_col)
+    docs = F.from_json(F.concat(F.lit("["), body, F.lit("]")), ArrayType(ENVELOPE_DOC), {"allowSingleQuotes": "false"})
+    scanned = materialize(df, df.columns, _docs=docs)
+    doc = F.get("_docs", 0)
+
+    def text(name: str) -> Column:
+        return F.when(body.rlike(rf'"{name}"\s*:\s*"') & (F.size("_docs") == 1), doc.getField("files").getField(name))
+
     return (
-        scanned.withColumn("is_object", is_object)
-        .withColumn("file_name", F.col("_doc.files.fileName"))
-        .withColumn("payload", F.col("_doc.files.file"))
-        .drop("_doc")
+        scanned.withColumn("is_object", F.coalesce((F.size("_docs") == 1) & doc.isNotNull(), F.lit(False)))
+        .withColumn("file_name", text("fileName"))
+        .withColumn("payload", text("file"))
+        .drop("_docs")
     )
 
 
