@@ -24,6 +24,7 @@ from holdfast.llm.words import LETTERS, blocks, tokenize
 
 STEM_BYTES = (4, 5, 6)
 BLOCK = 32
+TOGETHER = 8  # blocks whose lists are read at once
 
 
 def _terms(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -67,16 +68,22 @@ def nearest(index: ExampleIndex, found: np.ndarray, weights: np.ndarray, k: int)
     """The k examples with the highest positive cosine, and the cosines; ties go
     to the earlier example."""
     bounds = weights @ index.largest[found]
+    blocks = np.argsort(-bounds, kind="stable")
+    blocks = blocks[: np.count_nonzero(bounds > 0)]
     best_ids, best = np.empty(0, np.int64), np.empty(0)
-    for b in np.argsort(-bounds, kind="stable"):
-        if bounds[b] <= 0 or len(best) == k and bounds[b] < best[-1] - 1e-9:
+    for first in range(0, len(blocks), TOGETHER):
+        some = blocks[first : first + TOGETHER]
+        if len(best) == k and bounds[some[0]] < best[-1] - 1e-9:
             break
-        scores = np.zeros(BLOCK)
-        for t, w in zip(found, weights):
-            s, e = index.starts[t, b], index.starts[t, b + 1]
-            scores[index.examples[s:e] - b * BLOCK] += w * index.weights[s:e]
+        starts = index.starts[found[:, None], some].ravel()
+        sizes = index.starts[found[:, None], some + 1].ravel() - starts
+        ends = sizes.cumsum()
+        at = np.arange(ends[-1]) + np.repeat(starts - ends + sizes, sizes)
+        rows = np.repeat(np.tile(np.arange(len(some)) * BLOCK - some * BLOCK, len(found)), sizes) + index.examples[at]
+        scores = np.bincount(rows, np.repeat(np.repeat(weights, len(some)), sizes) * index.weights[at], len(some) * BLOCK)
         hit = np.flatnonzero(scores)
-        ids, values = np.concatenate([best_ids, hit + b * BLOCK]), np.concatenate([best, scores[hit]])
+        ids = np.concatenate([best_ids, some[hit // BLOCK] * BLOCK + hit % BLOCK])
+        values = np.concatenate([best, scores[hit]])
         order = np.lexsort((ids, -values.round(9)))[:k]
         best_ids, best = ids[order], values[order]
     return best_ids, best
