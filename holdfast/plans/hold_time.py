@@ -135,19 +135,16 @@ def hold_time_backfill(envelopes: DataFrame, first_week: str, last_week: str) ->
     return hold_time_load(chosen)
 
 
-def plain_csv_hold_time_load(files: DataFrame, manifest: DataFrame, broadcast_limit: int = 2_000_000) -> DataFrame:
+def plain_csv_hold_time_load(files: DataFrame, manifest: DataFrame) -> DataFrame:
     """The hold-time load of reports landed as plain CSV files.
 
     files has one row per file (path, content) as the binaryFile source
     reads it; manifest maps each file name to its job_id and run_ts.  The
-    manifest is joined on the file name, broadcast when its size is within
-    broadcast_limit and shuffled otherwise; then the files go through the
-    same decoding, validation and cleaning as envelopes.
+    manifest is joined on the file name; then the files go through the same
+    decoding, validation and cleaning as envelopes.
     """
     named = files.select(F.regexp_extract("path", r"([^/]*)$", 1).alias("file_name"), "content")
-    small = manifest.count() <= broadcast_limit
-    right = F.broadcast(manifest) if small else manifest
-    landed = named.join(right, "file_name")
+    landed = named.join(manifest, "file_name")
     reports = classify(parse_reports(decode_files(landed)))
     return conform(target_rows(report_records(reports.where(F.col("status") == "ok"))))
 

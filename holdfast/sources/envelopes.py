@@ -94,19 +94,10 @@ def spread(df: DataFrame, keys: list[str] = LANDING_KEY) -> DataFrame:
     return df.repartition(cores * 2, *keys)
 
 
-# Largest number of chosen keys that is broadcast to select rows without a
-# shuffle of the bodies; beyond it, a shuffle join on the keys is used.
-MAX_BROADCAST_KEYS = 2_000_000
-
-
-def keep_keys(df: DataFrame, keys: DataFrame, on: list[str], broadcast_limit: int = MAX_BROADCAST_KEYS) -> DataFrame:
+def keep_keys(df: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:
     """Rows of df whose key appears in keys.
 
     The key set is checkpointed to the session's checkpoint folder, so the
-    work that chose it runs once, and counted; within broadcast_limit it is
-    broadcast, so the large side stays where it is, and beyond it both sides
-    are shuffled on the key."""
+    work that chose it runs once."""
     keys = keys.select(*on).distinct().checkpoint()
-    if keys.count() <= broadcast_limit:
-        return df.join(F.broadcast(keys), on, "left_semi")
     return df.join(keys, on, "left_semi")
