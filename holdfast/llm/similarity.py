@@ -124,11 +124,15 @@ def similar_documents(
     sets = indexed.where("n > 0").groupBy("set").agg(F.min("id").alias("least"))
 
     # Lists that only one set is in can't link anything.
-    entries = indexed.select("set", "n", F.posexplode("first").alias("at", "shingle"))
-    lists = entries.groupBy("shingle").agg(F.min("set").alias("leader"), F.max("set").alias("last")).where("leader != last").drop("last")
+    entries = indexed.select("set", "n", F.size("first").alias("indexed"), F.posexplode("first").alias("at", "shingle"))
+    lists = entries.groupBy("shingle").agg(F.min("set").alias("least"), F.max("set").alias("last")).where("least != last").select("shingle")
     entries = saved(entries.join(lists, "shingle").distinct(), "shingle-lists")
 
-    leads = entries.where("set != leader")
+    # An original shares all its shingles with its copies, while each copy has
+    # some of its own.  So the set that shares most of those it is indexed by leads.
+    shares = entries.groupBy("set").agg((F.count("*") / F.first("indexed")).alias("share"))
+    leaders = entries.join(shares, "set").groupBy("shingle").agg(F.max_by("set", F.struct("share", "set")).alias("leader"))
+    leads = entries.join(leaders, "shingle").where("set != leader")
     leads = leads.groupBy("set", "n", "leader").count()
     # A leader of few of its lists is hardly alike; the second step finds it if it is.
     leads = leads.where(F.col("count") * 400 >= F.col("n") * (100 - percent)).groupBy("set").agg(F.max_by("leader", F.struct("count", "leader")).alias("b"))
@@ -147,7 +151,7 @@ def similar_documents(
 
     links = saved(_compared(leads.select(F.col("set").alias("a"), "b"), texts, width, percent), "set-links")
     groups = connected_components(links).select(F.col("node").alias("set"), F.col("component").alias("group"))
-    entries = entries.drop("leader").join(groups, "set", "left").withColumn("group", F.coalesce("group", "set"))
+    entries = entries.drop("indexed").join(groups, "set", "left").withColumn("group", F.coalesce("group", "set"))
     mixed = entries.groupBy("shingle").agg(F.min("group").alias("one"), F.max("group").alias("other")).where("one != other")
     size_block = F.floor(F.log("n") / float(np.log(100 / percent)))
     open_ = saved(entries.join(mixed.select("shingle"), "shingle", "left_semi").withColumn("block", size_block), "open-lists")
