@@ -77,8 +77,27 @@ def _alike(a: Column, b: Column, percent: int) -> Column:
     return F.least(a, b) * 100 >= F.greatest(a, b) * percent
 
 
-def _compared(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+def _set_texts(rows: DataFrame, sets: DataFrame, pairs: DataFrame, width: int) -> DataFrame:
+    """One text for each set that the pairs name.  The sets' smallest ids find the
+    rows, so that other texts are neither hashed again nor, while the ids are few,
+    moved; as an id may have several texts, each row's set is checked."""
+    named = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
+    wanted = saved(named.join(sets, "set").select("set", F.coalesce("least", F.lit(0)).alias("key")), "compared-sets")
+    found = rows.withColumn("key", F.coalesce("id", F.lit(0))).join(wanted.select("key").distinct(), "key", "left_semi")
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbers = [_set_id(found) if len(found) else None for found in shingle_sets(batch.column("text"), width)]
+            yield pa.RecordBatch.from_arrays([pa.array(numbers, pa.int64()), batch.column("text")], names=["set", "text"])
+
+    texts = found.select("text").mapInArrow(number, "set long, text string")
+    return saved(texts.join(wanted.select("set"), "set", "left_semi").dropDuplicates(["set"]), "set-texts")
+
+
+def _compared(pairs: DataFrame, rows: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (a, b) of sets that reach the similarity."""
+    pairs = saved(pairs, "set-pairs")
+    texts = _set_texts(rows, sets, pairs, width)
     both = pairs.join(texts.select(F.col("set").alias("a"), F.col("text").alias("text_a")), "a")
     both = both.join(texts.select(F.col("set").alias("b"), F.col("text").alias("text_b")), "b").select("a", "b", "text_a", "text_b")
 
@@ -136,20 +155,7 @@ def similar_documents(
     leads = leads.groupBy("set", "n", "leader").count()
     # A leader of few of its lists is hardly alike; the second step finds it if it is.
     leads = leads.where(F.col("count") * 400 >= F.col("n") * (100 - percent)).groupBy("set").agg(F.max_by("leader", F.struct("count", "leader")).alias("b"))
-    active = _summed(entries.select("set").distinct(), lambda batch: [batch.column("set").to_numpy().view(np.uint64)]) > 0
-    in_lists = rows.sparkSession.sparkContext.broadcast(active)
-
-    def only_active(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbers = [_set_id(found) if len(found) else -1 for found in shingle_sets(batch.column("text"), width)]
-            keep = pa.array([s >= 0 and bool(in_lists.value[s & (COUNTERS - 1)]) for s in numbers], pa.bool_())
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(numbers, pa.int64()), batch.column("text")], names=["id", "set", "text"]).filter(keep)
-
-    # One text stands for all that have its set.
-    texts = rows.mapInArrow(only_active, "id long, set long, text string")
-    texts = saved(texts.join(sets.withColumnRenamed("least", "id"), ["set", "id"]).dropDuplicates(["set"]).select("set", "text"), "set-texts")
-
-    links = saved(_compared(leads.select(F.col("set").alias("a"), "b"), texts, width, percent), "set-links")
+    links = saved(_compared(leads.select(F.col("set").alias("a"), "b"), rows, sets, width, percent), "set-links")
     groups = connected_components(links).select(F.col("node").alias("set"), F.col("component").alias("group"))
     entries = entries.drop("indexed").join(groups, "set", "left").withColumn("group", F.coalesce("group", "set"))
     mixed = entries.groupBy("shingle").agg(F.min("group").alias("one"), F.max("group").alias("other")).where("one != other")
@@ -163,7 +169,7 @@ def similar_documents(
     reachable = F.least(F.col("n") - F.col("at"), F.col("n_a") - F.col("at_a")) >= needed
     larger = (F.col("n_a") < F.col("n")) | (F.col("n_a") == F.col("n")) & (F.col("a") < F.col("set"))
     pairs = probes.join(open_, ["shingle", "block"]).where(larger & (F.col("group_a") != F.col("group")) & _alike(F.col("n"), F.col("n_a"), percent) & reachable)
-    more = _compared(pairs.select("a", F.col("set").alias("b")).distinct(), texts, width, percent)
+    more = _compared(pairs.select("a", F.col("set").alias("b")).distinct(), rows, sets, width, percent)
 
     links = saved(links.unionByName(more), "all-links")
     groups = connected_components(links).select(F.col("node").alias("set"), F.col("component").alias("group"))
