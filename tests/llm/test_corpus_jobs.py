@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from holdfast.llm import attention, mixing, passages, toxicity
 from holdfast.llm.components import connected_components
 from holdfast.llm.decontamination import benchmark_overlaps, without_benchmark
@@ -155,6 +156,13 @@ def test_similar_documents_equal_brute_force(spark):
     assert similar_documents(docs.limit(0)).count() == 0
 
 
+def test_the_corpus_keeps_one_of_texts_that_share_most_runs_of_five_words(spark):
+    words = prose(50, 8).split()
+    changed = [*words[:25], "other", *words[26:]]  # shares 41 of 51 runs of five words, 43 of 51 of four
+    docs = table(spark, [(1, " ".join(words)), (2, " ".join(changed)), (3, prose(50, 9))])
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()) == [1, 3]
+
+
 def test_components_of_a_long_path(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(30)] + [(50, 40), (40, 50)], "a long, b long")
     assert {r.node: r.component for r in connected_components(links).collect()} == {i: 0 for i in range(1, 31)} | {50: 40}
