@@ -47,8 +47,8 @@ def benchmark_overlaps(
     document and item: their ids, `first_word` (the passage's first word in the
     document) and `equal_words`.
 
-    Around each seed hit, up to `window` aligned words are compared, as far as
-    both texts go; least_equal of them, and least_words, must be equal.  Texts
+    Around each seed hit, the aligned run of up to `window` words with the most
+    equal ones is taken; least_equal of its words, and least_words, must be equal.  Texts
     below least_words (also null and empty ones) never overlap.  Repeated rows
     count once, and null ids are kept as an id of their own.
     """
@@ -59,16 +59,28 @@ def benchmark_overlaps(
     texts = documents.select(F.col(id).alias("doc"), F.inline(F.array(F.struct(_words(F.col(text)).alias("doc_words")))))
     found = texts.select("*", _positions("doc_words").alias("doc_at")).select("*", _seeds("doc_words", "doc_at")).join(seeds, ["mask", "seed"])
 
-    before = F.least(F.lit((window - SPAN) // 2), "doc_at", "item_at")
+    before = F.least(F.lit(window - SPAN), "doc_at", "item_at")
     doc_from, item_from = F.col("doc_at") - before, F.col("item_at") - before
-    length = F.least(F.lit(window), F.size("doc_words") - doc_from, F.size("item_words") - item_from)
+    length = F.least(before + window, F.size("doc_words") - doc_from, F.size("item_words") - item_from)
     pairs = F.zip_with(F.slice("doc_words", doc_from + 1, length), F.slice("item_words", item_from + 1, length), lambda a, b: a == b)
     # A generator keeps the comparison out of the join, which then runs in
     # generated code and copies a text's words for hits only.
-    compared = found.select("doc", "item", F.inline(F.array(F.struct(
-        doc_from.alias("first_word"), length.alias("length"), F.size(F.filter(pairs, lambda same: same)).alias("equal_words")
-    ))))
-    real = compared.where((F.col("equal_words") >= least_words) & (F.col("equal_words") >= least_equal * F.col("length")))
+    compared = found.select("doc", "item", F.inline(F.array(F.struct(doc_from.alias("doc_from"), before.alias("before"), pairs.alias("pairs")))))
+    compared = compared.where(F.size(F.filter("pairs", lambda same: same)) >= least_words)
+    # The number of equal words before each place.
+    sums = F.transform(F.sequence(F.lit(0), F.size("pairs")), lambda end: F.size(F.filter(F.slice("pairs", F.lit(1), end), lambda same: same)))
+    compared = compared.select("doc", "item", "doc_from", "before", F.inline(F.array(F.struct(sums.alias("sums")))))
+
+    def runs_from(start: Column) -> Column:
+        ends = F.sequence(F.col("before") + SPAN, F.least(F.size("sums") - 1, start + window))
+        return F.transform(ends, lambda end: F.struct(
+            (F.get("sums", end) - F.get("sums", start)).alias("equal_words"), (start - end).alias("shorter"), (-start).alias("earlier")
+        ))
+
+    runs = F.flatten(F.transform(F.sequence(F.lit(0), F.col("before")), runs_from))
+    enough = F.filter(runs, lambda r: (r["equal_words"] >= least_words) & (r["equal_words"] >= -least_equal * r["shorter"]))
+    best = compared.select("doc", "item", "doc_from", F.inline(F.array(F.struct(F.array_max(enough).alias("run"))))).where("run IS NOT NULL")
+    real = best.select("doc", "item", (F.col("doc_from") - F.col("run.earlier")).alias("first_word"), "run.equal_words")
     return real.groupBy(F.col("doc").alias(id), F.col("item").alias(item)).agg(F.min("first_word").alias("first_word"), F.max("equal_words").alias("equal_words"))
 
 

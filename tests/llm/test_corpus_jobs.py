@@ -198,6 +198,16 @@ def test_benchmark_copies_with_changed_words_are_found(spark):
     assert clean.columns == docs.columns and clean.count() == len(texts) + len(ODD) - 2
 
 
+def test_short_benchmark_excerpts_inside_other_text_are_found(spark):
+    item = prose(60, 51).split()
+    changed = [*item[20:28], "other", *item[29:36]]
+    excerpts = [item[20:33], item[20:35], changed, item[20:32]]
+    texts = [(i, " ".join([*prose(30, i + 60).split(), *words, *prose(30, i + 70).split()])) for i, words in enumerate(excerpts)]
+    benchmark = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    found = {r.doc_id: (r.first_word, r.equal_words) for r in benchmark_overlaps(table(spark, texts), benchmark).collect()}
+    assert found == {0: (30, 13), 1: (30, 15), 2: (30, 15)}
+
+
 def test_budgets_go_to_siblings_before_ancestors():
     supply = {("a", "x"): 10, ("a", "y"): 1000, ("b", "x"): 1000}
     budgets = mixing.plan_budgets(supply, {("a",): 1, ("b",): 1}, 400, 2)
