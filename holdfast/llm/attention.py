@@ -66,13 +66,17 @@ def log_probabilities(model: Model, ids: np.ndarray, targets: np.ndarray, scored
 
 
 def _gradients(model: Model, ids: np.ndarray, targets: np.ndarray) -> Model:
-    count = np.float32(ids.size)
+    """Gradients of the mean loss.  Negative ids fill up a window's end and count
+    for nothing."""
+    ids, padding = np.maximum(ids, 0), targets.ravel() < 0
+    count = np.float32(max(1, ids.size - padding.sum()))
     weights, hidden = _attend(model, ids)
     h, t = hidden.reshape(-1, WIDTH), targets.ravel()
     kind, place = t // PLACES, t % PLACES
     g = {n: np.zeros_like(v) for n, v in model.items()}
     error = _softmax(h @ model["classes"] + model["class_bias"])
     error[np.arange(len(t)), kind] -= 1
+    error[padding] = 0
     g["classes"], g["class_bias"] = h.T @ error, error.sum(axis=0)
     dh = error @ model["classes"].T
     for c in range(CLASSES):

@@ -28,8 +28,7 @@ OTHER = attention.IDS  # model id of all subwords without one of their own
 # A word with at least this share of all tokens is looked up in memory; there can
 # be only 1 / FREQUENT of them.
 FREQUENT = 5e-6
-WINDOWS_PER_SHARD = 16_384
-WINDOWS_PER_TEXT = 2
+WINDOWS_PER_SHARD = 32_768
 LEAST_STEPS = 500  # training steps of a shard in each round
 
 _WORD, _SUBWORD, _TEXT = 0, 1, 2
@@ -82,6 +81,18 @@ def _sequences(block: _Block, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return out, edges + 2 * np.arange(len(edges))
 
 
+def _training_windows(flat: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Consecutive windows of texts' model ids, in which each id but a text's
+    first is predicted once: the windows, filled up with -1, and the text and
+    the number in it of each."""
+    count = -(-(np.diff(edges) - 1) // attention.CONTEXT)
+    row = np.repeat(np.arange(len(count)), count)
+    number = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
+    at = (edges[row] + number * attention.CONTEXT)[:, None] + np.arange(attention.CONTEXT + 1)
+    end = edges[row + 1][:, None]
+    return np.where(at < end, flat[np.minimum(at, end - 1)], -1).astype(np.int16), row, number
+
+
 class LanguageModel(NamedTuple):
     """What scoring needs: word counts as a table, the rest in memory."""
 
@@ -133,14 +144,15 @@ def _count(ranks: bytes):
 def learn_language(
     documents: DataFrame, ranks: bytes, id: str = "doc_id", text: str = "text", rounds: int = 2, rate: float = 0.01
 ) -> LanguageModel:
-    """Counts all words of the documents and trains the model on WINDOWS_PER_TEXT
-    windows of each, at places drawn by the text's hash, in shards of about WINDOWS_PER_SHARD.
+    """Counts all words of the documents and trains the model on all their
+    subwords, in shards of about WINDOWS_PER_SHARD windows.
 
     ranks is the content of a .tiktoken file.  Null texts count as empty.
     Without documents every count is 0 and the model stays as it starts.
     """
     spark = documents.sparkSession
     texts = documents.select(F.col(text).alias("text"))
+    drawn = documents.select(F.col(text).alias("text"), F.xxhash64(id, text).alias("draw"))
     file = spark.sparkContext.broadcast(ranks)  # a tokenizer's file, below 2 MB
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,19 +176,14 @@ def learn_language(
     known = spark.sparkContext.broadcast(ids)
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        length = attention.CONTEXT + 1
         for batch in batches:
             for first, part in blocks(batch.column("text")):
-                flat, edges = _sequences(_block(part, file.value), known.value)
+                windows, row, number = _training_windows(*_sequences(_block(part, file.value), known.value))
                 draws = batch.column("draw").to_numpy()[first : first + len(part)]
-                long = np.flatnonzero(np.diff(edges) >= length)
-                for turn in range(WINDOWS_PER_TEXT):
-                    own = (draws[long] >> turn) + turn
-                    at = edges[long] + own % (np.diff(edges)[long] - length + 1)
-                    windows = flat[at[:, None] + np.arange(length)].astype(np.int16)
-                    yield pa.RecordBatch.from_arrays([pa.array(own), pa.array([w.tobytes() for w in windows], pa.binary())], names=["draw", "window"])
-
-    drawn = texts.withColumn("draw", F.shiftrightunsigned(F.xxhash64("text"), 1))
+                for s in range(0, len(windows), 65_536):  # a long text has many
+                    own = draws[row[s : s + 65_536]] + number[s : s + 65_536]
+                    yield pa.RecordBatch.from_arrays([pa.array(own), pa.array([w.tobytes() for w in windows[s : s + 65_536]], pa.binary())], names=["draw", "window"])
+
     windows = saved(drawn.mapInArrow(draw, "draw long, window binary"), "training-windows")
     shards = max(1, -(-windows.count() // WINDOWS_PER_SHARD))
     model_counts = np.bincount(ids[list(subwords)], weights=list(subwords.values()), minlength=attention.IDS + 1) if subwords else np.zeros(attention.IDS + 1)
@@ -188,7 +195,8 @@ def learn_language(
         def improve(rows: pa.Table) -> pa.Table:
             data = np.sort(np.array(rows.column("window").to_pylist(), f"S{2 * attention.CONTEXT + 2}"))
             own = np.frombuffer(data.tobytes(), np.int16).reshape(-1, attention.CONTEXT + 1).astype(np.int64)
-            better = attention.train(attention.unpack(start), own, max(1, 16 * LEAST_STEPS // len(own)), rate / (1 + 3 * step), seed=step)
+            size = min(64, max(16, len(own) // LEAST_STEPS))
+            better = attention.train(attention.unpack(start), own, max(1, size * LEAST_STEPS // len(own)), rate / (1 + 3 * step), size, seed=step)
             return pa.table({"shard": rows.column("shard")[:1], "n": [1], "model": [attention.pack(better)]})
 
         def average(rows: pa.Table) -> pa.Table:

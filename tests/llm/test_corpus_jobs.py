@@ -2,8 +2,10 @@
 trips or held-out texts.  The odd rows hold nulls, empty texts and repeats."""
 
 import itertools
+import os
 import random
 import re
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from holdfast.llm import attention, mixing, passages, toxicity
+from holdfast.llm import attention, lm_score, mixing, passages, toxicity
 from holdfast.llm.components import connected_components
 from holdfast.llm.decontamination import benchmark_overlaps, without_benchmark
 from holdfast.llm.language import identify_language, learn_profiles
@@ -245,10 +247,30 @@ def test_attention_gradients_and_windows():
     assert sorted(at[scored].tolist()) == list(range(200))
 
 
-def test_likelihoods_count_every_word(spark):
-    import os
-    from pathlib import Path
+def test_training_windows_predict_every_id_once():
+    lengths = [2, 3, 33, 34, 65, 500]
+    flat, edges = np.arange(sum(lengths)), np.append(0, np.cumsum(lengths))
+    windows, row, _ = lm_score._training_windows(flat, edges)
+    targets = windows[:, 1:]
+    assert sorted(targets[targets >= 0].tolist()) == sorted(set(flat.tolist()) - set(edges.tolist()))
+    assert np.bincount(row).tolist() == [1, 1, 1, 2, 2, 16]
+    model = attention.new_model()
+    short = np.array([[5, 9, 7]])
+    filled = np.append(np.tile(short, (3, 1)), np.full((3, attention.CONTEXT - 2), -1), axis=1)
+    trained = attention.train(model, filled, 50, 0.01)
+    ids, targets = (np.maximum(part, 0) for part in (filled[:1, :-1], filled[:1, 1:]))
+    old, new = (attention.log_probabilities(m, ids, targets, filled[:1, 1:] >= 0).sum() for m in (model, trained))
+    assert new > old + 5
+
+
+def test_language_is_learnt_from_short_texts(spark):
+    ranks = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken").read_bytes()
+    docs = table(spark, [(i, "the cat sat on my mat") for i in range(40)] + [(50, "mat my on sat cat the")])
+    rows = {r.doc_id: r.score for r in score_language(docs, learn_language(docs.where("doc_id < 40"), ranks)).collect()}
+    assert rows[0] > rows[50] + 2
+
 
+def test_likelihoods_count_every_word(spark):
     ranks = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken").read_bytes()
     docs = table(spark, [(i, "the cat sat on the mat " * 20 + prose(5, i)) for i in range(60)] + ODD)
     rows = score_language(docs, learn_language(docs.where("doc_id < 50"), ranks)).collect()
