@@ -5,6 +5,10 @@ seed is joined with its first document only, so that a passage in many documents
 gives one match for each of them.  Ordered matches between two documents are
 chained with gap costs through a Fenwick tree, and the words around a chain are
 aligned to find the whole passage, with substituted, added or missing words.
+
+The seeds of one passage can have different first documents, each with a part of
+it.  So whole runs of the least length are joined with their first document too,
+where their seeds are shared; this finds every passage repeated word for word.
 """
 
 import re
@@ -50,6 +54,60 @@ def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def _whole_runs(least_words: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The runs of least_words words of which every seed is in other documents too."""
+        windows = max(1, least_words - SEED_WORDS - WINDOW + 2)  # that lie in a run
+        for batch in batches:
+            shared = batch.column("seeds")
+            for first, texts in blocks(batch.column("text")):
+                tokens = tokenize(texts)
+                hashes = tokens.hashes()
+                seeds, whole = shingles(hashes, SEED_WORDS), shingles(hashes, least_words)
+                out = [[np.empty(0, np.uint64)], [np.empty(0, np.int64)], [np.empty(0, np.int64)]]
+                for i, (s, e) in enumerate(zip(tokens.texts[:-1], tokens.texts[1:])):
+                    if e - s < max(least_words, SEED_WORDS + WINDOW - 1):
+                        continue
+                    lowest = np.lib.stride_tricks.sliding_window_view(seeds[s : e - SEED_WORDS + 1], WINDOW).min(axis=1)
+                    known = np.isin(lowest, shared[first + i].values.to_numpy().view(np.uint64))
+                    sums = np.append(0, np.cumsum(known))
+                    at = np.flatnonzero(sums[windows:] - sums[:-windows] == windows)
+                    out[0].append(whole[s + at])
+                    out[1].append(np.full(len(at), first + i))
+                    out[2].append(at)
+                found, row, at = map(np.concatenate, out)
+                row = pa.array(row)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(found.view(np.int64)), batch.column("doc").take(row), batch.column("row").take(row), pa.array(at)], names=["run", "doc", "row", "at"]
+                )
+
+    return run
+
+
+def _exact_passages(rows: DataFrame, shared: DataFrame, least_words: int) -> DataFrame:
+    """Where documents repeat least_words or more words of an earlier one without
+    a change: doc, row (the text's hash), source, from and to.  `shared` has the
+    seeds that several documents have, with their documents."""
+    known = shared.groupBy("doc").agg(F.collect_set("seed").alias("seeds"))
+    runs = saved(rows.withColumn("row", F.xxhash64("text")).join(known, "doc").mapInArrow(_whole_runs(least_words), "run long, doc long, row long, at long"), "passage-runs")
+    first = runs.groupBy("run").agg(F.min("doc").alias("source"), F.max("doc").alias("last")).where("source != last")
+    places = runs.join(first, "run").where("doc != source").groupBy("doc", "row", "source").agg(F.collect_set("at").alias("places"))
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            row, start, end = [], [], []
+            for i, places in enumerate(batch.column("places")):
+                at = np.sort(places.values.to_numpy())
+                gap = np.flatnonzero(np.diff(at) > 1)
+                start += at[np.append(0, gap + 1)].tolist()
+                end += (at[np.append(gap, len(at) - 1)] + least_words).tolist()
+                row += [i] * (len(gap) + 1)
+            kept = [batch.column(c).take(pa.array(row, pa.int64())) for c in ("doc", "row", "source")]
+            yield pa.RecordBatch.from_arrays([*kept, pa.array(start, pa.int64()), pa.array(end, pa.int64())], names=["doc", "row", "source", "from", "to"])
+
+    return places.mapInArrow(merge, "doc long, row long, source long, from long, to long")
+
+
 def chains(matches: list[tuple[int, int]]) -> list[tuple[int, int, int, int]]:
     """Chains of two or more matches (word in one document, word in the other),
     each as its word ranges in both.
@@ -163,7 +221,8 @@ def repeated_passages(
     rows = documents.select(F.col(id).cast("long").alias("doc"), F.col(text).alias("text")).dropna()
     seeds = saved(rows.mapInArrow(_seeds, "seed long, doc long, at long"), "passage-seeds")
     first = seeds.groupBy("seed").agg(F.min(F.struct("doc", "at")).alias("first"), F.max("doc").alias("last")).where("first.doc != last")
-    matches = seeds.join(first, "seed").where("doc != first.doc")
+    shared = seeds.join(first, "seed")
+    matches = shared.where("doc != first.doc")
     matches = matches.groupBy("doc", F.col("first.doc").alias("source")).agg(F.collect_list(F.struct("at", F.col("first.at").alias("source_at"))).alias("matches"))
 
     def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -212,7 +271,20 @@ def repeated_passages(
             yield pa.RecordBatch.from_arrays([pa.array([o[i] for o in out], k) for i, k in enumerate(kinds)], names=names)
 
     kinds = "doc long, source_id long, first_word long, n_words long, equal_words double, passage string"
-    return both.mapInArrow(compare, kinds).distinct().withColumnRenamed("doc", id)
+    aligned = saved(both.mapInArrow(compare, kinds).distinct(), "passages-aligned")
+    covered = aligned.select("doc", F.col("first_word").alias("start"), (F.col("first_word") + F.col("n_words")).alias("end"))
+    exact = _exact_passages(rows, shared, least_words)
+    exact = exact.join(covered, (exact["doc"] == covered["doc"]) & (F.col("start") <= F.col("from")) & (F.col("end") >= F.col("to")), "left_anti")
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            passages = [" ".join(_WORD.findall(t)[s:e]) for t, s, e in zip(*(batch.column(c).to_pylist() for c in ("text", "from", "to")))]
+            lengths = [e - s for s, e in zip(*(batch.column(c).to_pylist() for c in ("from", "to")))]
+            columns = [batch.column("doc"), batch.column("source"), batch.column("from"), pa.array(lengths, pa.int64()), pa.array([1.0] * len(lengths), pa.float64()), pa.array(passages, pa.string())]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc", "source_id", "first_word", "n_words", "equal_words", "passage"])
+
+    more = exact.join(rows.withColumn("row", F.xxhash64("text")), ["doc", "row"]).mapInArrow(read, kinds).distinct()
+    return aligned.unionByName(more).withColumnRenamed("doc", id)
 
 
 def _without(text: str, passages: list[dict]) -> str:

@@ -189,6 +189,14 @@ def test_repeated_passages_with_changed_words_are_found_and_cut(spark):
     assert 5 not in rows and rows[1].text == texts[0][1] and rows[4].text == texts[3][1] and 900 in rows and 901 in rows
 
 
+def test_exact_passages_are_found_whose_parts_stand_in_earlier_documents(spark):
+    shared = prose(50, 98).split()
+    parts = [shared[:25], shared[25:], shared, shared, ["no"] * 60, ["no"] * 70]
+    texts = [(i, " ".join([*prose(30, i + 80).split(), *words, *prose(30, i + 90).split()])) for i, words in enumerate(parts)]
+    found = {(r.doc_id, r.source_id, r.first_word, r.n_words, r.passage) for r in repeated_passages(table(spark, texts + ODD)).collect()}
+    assert found == {(3, 2, 30, 50, " ".join(shared)), (5, 4, 30, 70, " ".join(parts[5]))}
+
+
 def test_benchmark_copies_with_changed_words_are_found(spark):
     item = prose(30, 50)
     changed = item.split()
