@@ -10,12 +10,14 @@ from holdfast.llm.decontamination import benchmark_overlaps
 from holdfast.llm.language import identify_language, learn_profiles
 from holdfast.llm.lm_score import learn_language, score_language
 from holdfast.llm.mixing import mix_sources
+from holdfast.llm.packing import pack_documents
 from holdfast.llm.passages import repeated_passages
 from holdfast.llm.quality import score_quality, train_quality
 from holdfast.llm.similarity import similar_documents
 from holdfast.llm.topk import search_top_k
 from holdfast.llm.toxicity import learn_examples, score_toxicity
 from holdfast.llm.warc import read_archives, write_archives
+from holdfast.llm.whitening import whiten_vectors
 
 # From this score on, a document is given the label.
 ACCEPTED = 0.7
@@ -121,3 +123,27 @@ def document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
     return score_language(documents, lm).withColumn("held_out", held_out).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each piece of every document lies in the training sequences.  The
+    folder in TOKENIZER_DIR holds the tokenizer."""
+    tokenizer = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text()
+    packed = pack_documents(_table(spark, tables_dir, "documents"), tokenizer, end=1, keep=["doc_id"])
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+# Embeddings are whitened as whole numbers: so many steps to a unit, and far from
+# zero, as counts would be.  Entries beyond the limit count as the limit.
+STEPS, ORIGIN, LARGEST_ENTRY = 1024, 100_000, 2.0**40
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each embedding's first eight principal components, whitened."""
+    numbers = F.transform("embedding", lambda c: c.cast("double"))
+    finite = F.forall(numbers, lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) < float("inf")))
+    steps = F.transform(
+        numbers, lambda c: F.floor(F.greatest(F.least(c * STEPS, F.lit(LARGEST_ENTRY)), F.lit(-LARGEST_ENTRY))) + ORIGIN
+    )
+    rows = _table(spark, tables_dir, "embeddings").where(F.coalesce(finite, F.lit(False))).select("vec_id", steps.alias("vector"))
+    return whiten_vectors(rows)
