@@ -63,7 +63,7 @@ def split_load(envelopes: DataFrame) -> tuple[DataFrame, DataFrame]:
 LOAD_KIND = "kind"
 
 
-def write_load(envelopes: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+def write_load(envelopes: DataFrame, path: str, mode: str = "errorifexists") -> tuple[DataFrame, DataFrame]:
     """Runs the load and the quarantine in one pass over the envelopes and
     writes both to path; returns (rows, quarantine) as read back.
 
@@ -90,8 +90,8 @@ def write_load(envelopes: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
         *[F.when(is_row, expr).alias(name) for name, expr in target],
         *keys, "status", "body",
     )
-    out.write.mode("errorifexists").partitionBy(LOAD_KIND).parquet(path)
-    stored = envelopes.sparkSession.read.parquet(path)
+    out.write.mode(mode).partitionBy(LOAD_KIND).parquet(path)
+    stored = envelopes.sparkSession.read.schema(out.schema).parquet(path)
     rows = conform(stored.where(F.col(LOAD_KIND) == "load"))
     quarantine = stored.where(F.col(LOAD_KIND) == "quarantine").select(*keys, "status", "body")
     return rows, quarantine

@@ -1,159 +1,65 @@
-"""Incremental runs of the load and of the job-log analytics as
-Structured Streaming queries over folders of landed files.
+"""The hold-time load as a stream over a folder of landed envelopes.
 
-Every query reads its folder with a declared schema, runs on the
-availableNow trigger (all files present, then stop) or on a processing-time
-trigger, and keeps its progress in a checkpoint folder, so a restart
-resumes after the last committed batch.  Writes are keyed by batch id and
-overwrite their own folder, so a batch that is replayed after a failure
-replaces what it wrote before instead of adding to it.
+The query reads its folder with a declared schema, runs on the availableNow
+trigger (all files present, then stop) or on a processing-time trigger, and keeps
+its progress in a checkpoint folder, so a restart resumes after the last
+committed batch.
 """
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
-
-from holdfast.plans.hold_time import conform, split_load
-from holdfast.plans.jobs import job_outcome, job_state_changes
-from holdfast.schemas import ENVELOPES, HOLD_TIME_TARGET, JOB_POLLS
-
-BATCH = "batch"
-BUCKET = "bucket"
-
 
-def _run(query: StreamingQuery) -> StreamingQuery:
-    query.awaitTermination()
-    return query
+from holdfast.plans.hold_time import LOAD_KIND, conform, write_load
+from holdfast.schemas import ENVELOPES, HOLD_TIME_TARGET
 
 
 def incremental_hold_time_load(
     spark: SparkSession,
     landing_dir: str,
-    sink_dir: str,
-    quarantine_dir: str,
+    table_dir: str,
     checkpoint_dir: str,
     available_now: bool = True,
     files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Runs the hold-time load on envelope files as they land in landing_dir.
 
-    The load keeps no state between rows, so each micro-batch is the batch
-    load of its new rows: loadable rows are written to sink_dir and the
-    other envelopes, with status and body, to quarantine_dir, each under a
-    `batch=<id>` folder that a replay overwrites.  With available_now the
-    call returns once every file present has been loaded.
+    The load keeps no state between rows, so each micro-batch is the batch load of
+    its new rows.  It decodes them once and writes loadable rows and the quarantine
+    to table_dir, under a folder named by checkpoint and batch: a replayed batch
+    replaces what it wrote before, and a new checkpoint replaces nothing.  With
+    available_now the call returns once every file present has been loaded.
     """
     reader = spark.readStream.schema(ENVELOPES)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    stream = reader.parquet(landing_dir)
+    origin = hashlib.sha256(checkpoint_dir.encode()).hexdigest()[:12]
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        rows, quarantine = split_load(batch)
-        conform(rows).write.mode("overwrite").parquet(f"{sink_dir}/{BATCH}={batch_id}")
-        quarantine.write.mode("overwrite").parquet(f"{quarantine_dir}/{BATCH}={batch_id}")
+        write_load(batch, f"{table_dir}/batch={origin}-{batch_id}", mode="overwrite")
 
-    writer = stream.writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint_dir)
+    writer = reader.parquet(landing_dir).writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     query = writer.start()
-    return _run(query) if available_now else query
-
-
-def read_loaded(spark: SparkSession, sink_dir: str) -> DataFrame:
-    """The rows an incremental load has written so far."""
-    schema = StructType(HOLD_TIME_TARGET.fields + [StructField(BATCH, LongType())])
-    return conform(spark.read.schema(schema).parquet(sink_dir))
-
-
-def _bucket(buckets: int):
-    return F.pmod(F.xxhash64(F.col("job_id")), F.lit(buckets)).cast("int")
-
-
-def _per_job_stream(
-    spark: SparkSession,
-    polls_dir: str,
-    store_dir: str,
-    out_dir: str,
-    checkpoint_dir: str,
-    compute,
-    buckets: int,
-    available_now: bool,
-) -> StreamingQuery:
-    """A stream whose result is a per-job function of all polls seen so far.
-
-    New polls are appended to a poll store partitioned by job bucket and
-    batch.  The jobs of a batch fall into some buckets; each of them is then
-    recomputed from the store with the batch function and overwrites its own
-    bucket of the result.  Late and repeated polls therefore correct earlier
-    rows, a replayed batch rewrites the same folders, and the final result
-    equals the batch function over all polls.
-    """
-    stream = spark.readStream.schema(JOB_POLLS).parquet(polls_dir)
-    store_schema = StructType(JOB_POLLS.fields + [StructField(BUCKET, IntegerType()), StructField(BATCH, LongType())])
+    if available_now:
+        query.awaitTermination()
+    return query
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        tagged = batch.withColumn(BUCKET, _bucket(buckets)).withColumn(BATCH, F.lit(batch_id).cast("long"))
-        (
-            tagged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET, BATCH)
-            .parquet(store_dir)
-        )
-        # At most `buckets` small integers reach the driver.
-        touched = [r[BUCKET] for r in tagged.select(BUCKET).distinct().collect()]
-        if not touched:
-            return
-        polls = spark.read.schema(store_schema).parquet(store_dir).where(F.col(BUCKET).isin(touched))
-        result = compute(polls.drop(BUCKET, BATCH)).withColumn(BUCKET, _bucket(buckets))
-        (
-            result.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET)
-            .parquet(out_dir)
-        )
 
-    writer = stream.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint_dir)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    query = writer.start()
-    return _run(query) if available_now else query
+def _written(spark: SparkSession, table_dir: str, kind: str, columns: str) -> DataFrame:
+    """The quarantine's columns have other names than the target's."""
+    return spark.read.schema(f"{columns}, {LOAD_KIND} string").parquet(table_dir).where(F.col(LOAD_KIND) == kind).drop(LOAD_KIND)
 
 
-def incremental_job_outcomes(
-    spark: SparkSession,
-    polls_dir: str,
-    store_dir: str,
-    out_dir: str,
-    checkpoint_dir: str,
-    timeout_s: int = 300,
-    buckets: int = 256,
-    available_now: bool = True,
-) -> StreamingQuery:
-    """Keeps the table of job outcomes at out_dir up to date as poll files
-    land in polls_dir; a job's row is replaced whenever its polls change."""
-    return _per_job_stream(
-        spark, polls_dir, store_dir, out_dir, checkpoint_dir,
-        lambda polls: job_outcome(polls, timeout_s), buckets, available_now,
-    )
-
-
-def incremental_state_changes(
-    spark: SparkSession,
-    polls_dir: str,
-    store_dir: str,
-    out_dir: str,
-    checkpoint_dir: str,
-    buckets: int = 256,
-    available_now: bool = True,
-) -> StreamingQuery:
-    """Keeps the table of job state changes at out_dir up to date as poll
-    files land; a change row that a late poll invalidates is replaced with
-    the rest of its job's rows."""
-    return _per_job_stream(
-        spark, polls_dir, store_dir, out_dir, checkpoint_dir, job_state_changes, buckets, available_now,
-    )
+def read_loaded(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The rows an incremental load has written so far."""
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in HOLD_TIME_TARGET.fields)
+    return conform(_written(spark, table_dir, "load", columns))
 
 
-def read_per_job(spark: SparkSession, out_dir: str, columns: list[str]) -> DataFrame:
-    """The current rows of a per-job result table."""
-    return spark.read.parquet(out_dir).select(*columns)
+def read_quarantined(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The envelopes that an incremental load has set aside so far."""
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in ENVELOPES.fields)
+    return _written(spark, table_dir, "quarantine", f"{columns}, status string")
