@@ -18,6 +18,7 @@ from holdfast.plans import jobs as joblog
 from holdfast.plans import merge
 from holdfast.plans import warehouse as wh
 from holdfast.sources.tables import read_table
+from holdfast.sources.week_table import create_week_table
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -280,15 +281,25 @@ def warehouse_append(spark, tables_dir):
     it and returns the table as read back."""
     table = run_folder(spark, "warehouse")
     _t(spark, tables_dir, "hold_time_warehouse").write.mode("errorifexists").parquet(table)
-    return merge.warehouse_append(load.hold_time_load(_t(spark, tables_dir, "envelopes")), table)
+    return merge.warehouse_append(load.hold_time_load(_t(spark, tables_dir, "envelopes")), path=table)
 
 
-def week_replace_merge(spark, tables_dir):
-    """Copies the warehouse into a fresh week-partitioned table and replaces
-    the weeks of the deduplicated load in it."""
+def _warehouse_copy(spark: SparkSession, tables_dir: str) -> str:
     table = run_folder(spark, "warehouse")
-    merge.week_partitioned_copy(_t(spark, tables_dir, "hold_time_warehouse"), table)
-    return merge.week_replace_merge(merge.dedup_hold_time_load(_t(spark, tables_dir, "envelopes")), table)
+    create_week_table(_t(spark, tables_dir, "hold_time_warehouse"), table)
+    return table
+
+
+def week_replace_merge(spark, tables_dir):
+    """Copies the warehouse into a fresh week table and replaces the weeks of the
+    deduplicated load in it."""
+    return merge.week_replace_merge(merge.dedup_hold_time_load(_t(spark, tables_dir, "envelopes")), _warehouse_copy(spark, tables_dir))
+
+
+def warehouse_rerun_cleanup(spark, tables_dir):
+    """Copies the warehouse into a fresh week table and removes the rows that
+    reruns doubled from it."""
+    return merge.warehouse_rerun_cleanup(spark, _warehouse_copy(spark, tables_dir))
 
 
 def hold_time_archive(spark, tables_dir):

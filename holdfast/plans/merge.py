@@ -1,5 +1,6 @@
 """Loads that choose envelopes or change the warehouse: the deduplicated
-load, the plain append and the idempotent week replacement."""
+load, the plain append, the idempotent week replacement and the cleanup of
+reruns."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,8 +9,7 @@ from holdfast.functions.text import week_text
 from holdfast.plans.hold_time import conform, hold_time_load, validated_reports
 from holdfast.schemas import HOLD_TIME_TARGET
 from holdfast.sources.envelopes import LANDING_KEY, distinct_landings, keep_keys
-
-WEEK = "REPORT_START_DATE"
+from holdfast.sources.week_table import WEEK, read_week_table, replace_weeks
 
 
 def _ordering_key(job_id):
@@ -46,37 +46,47 @@ def dedup_hold_time_load(envelopes: DataFrame) -> DataFrame:
     return hold_time_load(keep_keys(distinct_landings(envelopes), chosen, LANDING_KEY))
 
 
-def warehouse_append(rows: DataFrame, table_path: str, format: str = "parquet", **options) -> DataFrame:
-    """Appends rows to the warehouse table at table_path without
-    de-duplication and returns the table as read back.  Options pass through
-    to the writer unchanged; nothing truncates the table."""
-    conform(rows).write.format(format).options(**options).mode("append").save(table_path)
-    return conform(rows.sparkSession.read.format(format).schema(HOLD_TIME_TARGET).load(table_path))
-
-
-def week_partitioned_copy(warehouse: DataFrame, table_path: str) -> None:
-    """Writes the warehouse as a table partitioned by report week, the layout
-    that week_replace_merge replaces weeks in."""
-    conform(warehouse).write.mode("errorifexists").partitionBy(WEEK).parquet(table_path)
-
-
-def read_week_partitioned(spark: SparkSession, table_path: str) -> DataFrame:
-    return conform(spark.read.option("basePath", table_path).parquet(table_path))
-
-
-def week_replace_merge(new_rows: DataFrame, table_path: str) -> DataFrame:
-    """Replaces every week present in new_rows in the week-partitioned table
-    at table_path with new_rows' rows of that week; other weeks are kept.
-
-    Dynamic partition overwrite commits the new week folders in one job, so
-    each replaced week switches whole, and a rerun with the same rows gives
-    the same table."""
-    (
-        conform(new_rows)
-        .repartition(WEEK)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(WEEK)
-        .parquet(table_path)
+def warehouse_append(rows: DataFrame, format: str = "parquet", path: str | None = None, **options) -> DataFrame:
+    """Appends rows to a warehouse table without de-duplication and returns the
+    table as read back.  The target is a path or, for a connector, what its options
+    name.  They reach the writer and the reader unchanged; nothing truncates the
+    table."""
+    conform(rows).write.format(format).options(**options).mode("append").save(path)
+    reader = rows.sparkSession.read.format(format).options(**options)
+    if path is not None:  # connectors know their columns
+        reader = reader.schema(HOLD_TIME_TARGET)
+    return conform(reader.load(path))
+
+
+def week_replace_merge(new_rows: DataFrame, path: str) -> DataFrame:
+    """Replaces every week present in new_rows in the week table at path with
+    new_rows' rows of that week; other weeks are kept.  All weeks switch at once,
+    and a rerun with the same rows gives the same table."""
+    replace_weeks(conform(new_rows), path)
+    return read_week_table(new_rows.sparkSession, path)
+
+
+def warehouse_rerun_cleanup(spark: SparkSession, path: str) -> DataFrame:
+    """Removes the rows that reruns doubled from the week table at path and
+    returns the table as read back.
+
+    Of each week and contact, the rows of the latest load stay.  Rows without a
+    contact all stay, as nothing shows that two of them are the same.  Only weeks
+    that lose rows are written again, so a second run changes nothing."""
+    table = read_week_table(spark, path)
+    loads = table.where("CONTACT_ID IS NOT NULL").groupBy(WEEK, "CONTACT_ID").agg(
+        F.min("LOAD_DATE").alias("first"), F.max("LOAD_DATE").alias("latest")
     )
-    return read_week_partitioned(new_rows.sparkSession, table_path)
+    doubled = loads.where("first < latest").select(WEEK, "CONTACT_ID", "latest").checkpoint()
+    weeks = [r[0] for r in doubled.select(WEEK).distinct().collect()]
+    if weeks:
+        rows = table.where(F.col(WEEK).isin(weeks)).join(doubled, [WEEK, "CONTACT_ID"], "left")
+        replace_weeks(rows.where("latest IS NULL OR LOAD_DATE = latest"), path)
+    return read_week_table(spark, path)
+
+
+WAREHOUSE_RERUN_CLEANUP_SQL = """
+SELECT * FROM hold_time_warehouse
+QUALIFY CONTACT_ID IS NULL
+    OR LOAD_DATE = max(LOAD_DATE) OVER (PARTITION BY REPORT_START_DATE, CONTACT_ID)
+"""
