@@ -114,22 +114,10 @@ def decode_envelopes(envelopes: DataFrame, keep_body: bool = True) -> DataFrame:
     return footer.select(*keep, F.col("_footer.text").alias("text"), F.col("_footer.removed").alias("removed"))
 
 
-def decode_files(files: DataFrame, content_col: str = "content") -> DataFrame:
-    """decode_envelopes for reports landed as plain files: the binary
-    content column is decoded as strict UTF-8 with one leading byte-order
-    mark removed, CRLF normalised and the footer cut.  Adds the same status
-    columns as decode_envelopes, so the same parsing and validation apply."""
-    keep = [c for c in files.columns if c != content_col]
-    decoded = materialize(files, keep, _text=normalize_newlines(utf8_bom_decode(F.col(content_col))))
-    footer = materialize(decoded, keep, _footer=strip_footer(F.col("_text")))
-    return footer.select(
-        *keep,
-        F.lit(True).alias("is_object"),
-        F.lit(False).alias("payload_missing"),
-        F.lit(False).alias("bad_base64"),
-        F.col("_footer.text").alias("text"),
-        F.col("_footer.removed").alias("removed"),
-    )
+def decoded_text(reports: DataFrame) -> DataFrame:
+    """Adds the status columns of decode_envelopes to reports that come as text, so
+    that the same parsing and validation apply."""
+    return reports.select("*", F.lit(True).alias("is_object"), F.lit(False).alias("payload_missing"), F.lit(False).alias("bad_base64"))
 
 
 def parse_reports(decoded: DataFrame, keep_text: bool = False, keep_body: bool = False) -> DataFrame:

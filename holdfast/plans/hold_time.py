@@ -4,12 +4,13 @@ The whole chain is narrow: scan, decode, parse, validate, explode and cast
 run in one stage per input split, with no shuffle and no Python.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.text import replace_second_comma, week_text, whole_seconds
-from holdfast.operators.parse import classify, decode_envelopes, decode_files, field, nulled, parse_reports
+from holdfast.operators.parse import classify, decode_envelopes, decoded_text, field, nulled, parse_reports
 from holdfast.schemas import HOLD_TIME_TARGET
+from holdfast.sources.csv_parts import read_csv_parts
 
 ENVELOPE_KEYS = ["report_id", "business_unit", "job_id", "run_ts", "landed_at"]
 
@@ -135,22 +136,22 @@ def hold_time_backfill(envelopes: DataFrame, first_week: str, last_week: str) ->
     return hold_time_load(chosen)
 
 
-def plain_csv_hold_time_load(files: DataFrame, manifest: DataFrame) -> DataFrame:
+def plain_csv_hold_time_load(parts: DataFrame, manifest: DataFrame) -> DataFrame:
     """The hold-time load of reports landed as plain CSV files.
 
-    files has one row per file (path, content) as the binaryFile source
-    reads it; manifest maps each file name to its job_id and run_ts.  The
-    manifest is joined on the file name; then the files go through the same
-    decoding, validation and cleaning as envelopes.
+    parts has the files' text as read_csv_parts gives it; manifest maps each file
+    name to its job_id and run_ts.  Parts are parsed, validated and cleaned like the
+    reports in envelopes, each in its own task; a defect in one part refuses the
+    whole file.  Only small columns and loaded rows meet the manifest.
     """
-    named = files.select(F.regexp_extract("path", r"([^/]*)$", 1).alias("file_name"), "content")
-    landed = named.join(manifest, "file_name")
-    reports = classify(parse_reports(decode_files(landed)))
-    return conform(target_rows(report_records(reports.where(F.col("status") == "ok"))))
+    reports = classify(parse_reports(decoded_text(parts)))
+    refused = reports.where(F.col("status") != "ok").select("file_name").distinct()
+    chosen = manifest.join(refused, "file_name", "left_anti")
+    records = report_records(reports.where(F.col("status") == "ok"), extra=["file_name"])
+    return conform(target_rows(records.join(chosen, "file_name")))
 
 
-def read_plain_csv_landing(spark, folder: str, manifest_path: str) -> DataFrame:
+def read_plain_csv_landing(spark: SparkSession, folder: str, manifest_path: str) -> DataFrame:
     """Reads a plain CSV landing folder and its manifest and loads it."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(folder).select("path", "content")
     manifest = spark.read.parquet(manifest_path).select("file_name", "job_id", "run_ts")
-    return plain_csv_hold_time_load(files, manifest)
+    return plain_csv_hold_time_load(read_csv_parts(spark, folder), manifest)
