@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from holdfast.plans import diagnostics as diag
 from holdfast.plans import hold_time as load
 from holdfast.plans import jobs as joblog
-from holdfast.plans import merge
+from holdfast.plans import merge, recovery
 from holdfast.plans import warehouse as wh
 from holdfast.sources.tables import read_table
 from holdfast.sources.week_table import create_week_table
@@ -258,6 +258,23 @@ def orphan_envelopes(spark, tables_dir):
     )
 
 
+# Faults of the loads
+
+
+def cross_week_reruns(spark, tables_dir):
+    return recovery.cross_week_reruns(_t(spark, tables_dir, "envelopes"))
+
+
+def lost_last_rows(spark, tables_dir):
+    return recovery.lost_last_rows(_t(spark, tables_dir, "envelopes"))
+
+
+def report_recovery_list(spark, tables_dir):
+    return recovery.report_recovery_list(
+        *[_t(spark, tables_dir, name) for name in ("report_defs", "report_jobs", "job_polls", "envelopes")]
+    )
+
+
 # Loads
 
 

@@ -339,10 +339,17 @@ def _job_flags(polls: DataFrame, envelopes: DataFrame) -> DataFrame:
     return finished.join(landed, "job_id", "full")
 
 
+def with_jobs(starts: DataFrame, facts: DataFrame) -> DataFrame:
+    """Job starts with what is known of their jobs.  Failed starts have no job and
+    stay out of the join, where their nulls would all meet in one task."""
+    started = starts.where(F.col("job_id").isNotNull()).join(facts, "job_id", "left")
+    return started.unionByName(starts.where(F.col("job_id").isNull()), allowMissingColumns=True)
+
+
 def weekly_run_status(jobs: DataFrame, polls: DataFrame, envelopes: DataFrame) -> DataFrame:
     """Per business unit, report and week: how far its runs got."""
     stamped = jobs.withColumn("report_start_date", week_text(F.col("run_ts")))
-    flagged = stamped.join(_job_flags(polls, envelopes), "job_id", "left")
+    flagged = with_jobs(stamped, _job_flags(polls, envelopes))
 
     def jobs_with(flag: str) -> Column:
         return F.countDistinct(F.when(F.coalesce(F.col(flag), F.lit(False)), F.col("job_id")))

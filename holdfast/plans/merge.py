@@ -12,7 +12,7 @@ from holdfast.sources.envelopes import LANDING_KEY, distinct_landings, keep_keys
 from holdfast.sources.week_table import WEEK, read_week_table, replace_weeks
 
 
-def _ordering_key(job_id):
+def job_order(job_id):
     """Sort key that orders digit strings as integers, at any length."""
     digits = F.regexp_replace(job_id, r"^0+(?=.)", "")
     return F.struct(F.length(digits).alias("_len"), digits.alias("_digits"))
@@ -28,7 +28,7 @@ def latest_envelope_per_report_week(envelopes: DataFrame) -> DataFrame:
         F.min("run_ts").alias("run_ts"), F.min("landed_at").alias("landed_at")
     ).withColumn("report_start_date", week_text(F.col("run_ts")))
     choice = F.struct("job_id", "landed_at", "run_ts")
-    order = F.struct(F.col("run_ts"), _ordering_key(F.col("job_id")))
+    order = F.struct(F.col("run_ts"), job_order(F.col("job_id")))
     grouped = per_job.groupBy("business_unit", "report_id", "report_start_date").agg(
         F.max_by(choice, order).alias("_c"), F.count(F.lit(1)).alias("candidate_jobs")
     )
