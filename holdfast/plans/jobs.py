@@ -1,13 +1,10 @@
 """Analytics over the reporting-API logs: job starts and status polls.
 
 The poll log is the largest table by rows, and one busy-waiting job can
-hold a large share of it.  Copies (rows equal in job_id and poll_seq) are
-removed by an aggregate on both keys, which spreads one job's polls over
-many tasks.  Per-job results are then built from aggregates with partial
-(map-side) combining and from equi-joins back to the polls, which adaptive
-execution splits when one job's partition is much larger than the rest.
-Only the state-change log, which needs each poll's predecessor, uses a
-window per job.
+hold a large share of it.  Results that depend on the order of a job's polls
+are therefore built in two steps: buckets of consecutive polls, which are
+spread over tasks, are reduced to a row each, and then a job's buckets meet.
+Plain counts per job combine before the shuffle.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -56,53 +53,62 @@ def result_url_hosts(polls: DataFrame) -> DataFrame:
     return hosts.groupBy("domain").agg(F.countDistinct("job_id").alias("jobs"))
 
 
-def _eligible(polls: DataFrame, timeout_s: int) -> DataFrame:
-    """Distinct polls that the wait loop sees under a deadline of timeout_s
-    seconds after each job's first poll: strictly before the deadline, the
-    first poll always."""
-    distinct = distinct_polls(polls)
-    starts = distinct.groupBy("job_id").agg(
-        F.min("polled_at").alias("_start"), F.min("poll_seq").alias("_first")
+# A job's polls are handled in buckets of so many consecutive numbers, so that one
+# with a large share of all polls is spread over tasks.
+BUCKET_SIZE = 100_000
+
+
+def bucketed_polls(polls: DataFrame, bucket_size: int = BUCKET_SIZE) -> DataFrame:
+    """The poll log with copies removed, partitioned by job and bucket."""
+    bucket = F.floor(F.col("poll_seq") / F.lit(bucket_size))
+    return polls.withColumn("bucket", bucket).repartition("job_id", "bucket").dropDuplicates(["job_id", "bucket", "poll_seq"])
+
+
+def _before_deadline(polls: DataFrame, timeout_s: int) -> DataFrame:
+    """Bucketed polls that the wait loop sees under a deadline of timeout_s seconds
+    after each job's first poll: strictly before the deadline, the first poll always."""
+    job = Window.partitionBy("job_id")
+    starts = polls.groupBy("job_id", "bucket").agg(F.min("polled_at").alias("at"), F.min("poll_seq").alias("seq")).select(
+        "job_id", "bucket", F.min("at").over(job).alias("_start"), F.min("seq").over(job).alias("_first")
     )
     deadline = F.col("_start") + F.make_dt_interval(secs=F.lit(timeout_s))
-    return distinct.join(starts, "job_id").where(
-        (F.col("polled_at") < deadline) | (F.col("poll_seq") == F.col("_first"))
+    return polls.join(starts, ["job_id", "bucket"]).where((F.col("polled_at") < deadline) | (F.col("poll_seq") == F.col("_first")))
+
+
+def _first_finished_or_last(polls: DataFrame, columns: list[str]) -> DataFrame:
+    """Per job of bucketed polls: the given columns of its first Finished poll, or
+    else of its last poll, as `poll`; whether it is Finished; and the number of polls
+    up to it.  Each bucket is reduced to one row before a job's buckets meet."""
+    is_finished = F.when(F.col("state") == FINISHED, F.col("poll_seq"))
+    in_bucket = Window.partitionBy("job_id", "bucket")
+    poll = F.struct("poll_seq", *columns)
+    buckets = polls.withColumn("_finish", F.min(is_finished).over(in_bucket)).groupBy("job_id", "bucket").agg(
+        F.min_by(poll, is_finished).alias("finish"), F.max_by(poll, "poll_seq").alias("last"),
+        F.count("*").alias("polls"), F.count_if(F.col("poll_seq") <= F.col("_finish")).alias("polls_to_finish"),
     )
-
-
-def _polls_up_to(polls: DataFrame, marks: DataFrame, mark: str) -> DataFrame:
-    """Per job in marks, the number of polls whose poll_seq is at most the
-    job's mark column."""
-    return (
-        polls.select("job_id", "poll_seq")
-        .join(marks.select("job_id", mark), "job_id")
-        .groupBy("job_id")
-        .agg(F.count_if(F.col("poll_seq") <= F.col(mark)).cast("bigint").alias("polls"))
+    with_finish = F.when(F.col("finish").isNotNull(), F.col("bucket"))
+    jobs = buckets.groupBy("job_id").agg(
+        F.min_by(F.struct("bucket", "finish", "polls_to_finish"), with_finish).alias("first"), F.max_by("last", "bucket").alias("last"),
+        F.collect_list(F.struct("bucket", "polls")).alias("counts"),
     )
+    finished = F.col("first").isNotNull()
+    whole = F.filter("counts", lambda c: ~finished | (c["bucket"] < F.col("first.bucket")))
+    up_to = F.aggregate(whole, F.coalesce(F.col("first.polls_to_finish"), F.lit(0).cast("long")), lambda n, c: n + c["polls"])
+    return jobs.select("job_id", F.coalesce("first.finish", "last").alias("poll"), finished.alias("finished"), up_to.alias("polls"))
 
 
-def job_outcome(polls: DataFrame, timeout_s: int = 300) -> DataFrame:
+def job_outcome(polls: DataFrame, timeout_s: int = 300, bucket_size: int = BUCKET_SIZE) -> DataFrame:
     """Per job, the poll the wait loop returns: the first eligible Finished
     poll, else the last eligible poll; polls counts eligible polls up to and
     including it."""
-    eligible = _eligible(polls, timeout_s)
-    poll = F.struct("poll_seq", "polled_at", "state")
-    per_job = eligible.groupBy("job_id").agg(
-        F.min_by(poll, F.when(F.col("state") == FINISHED, F.col("poll_seq"))).alias("_fin"),
-        F.max_by(poll, F.col("poll_seq")).alias("_last"),
-    )
-    outcome = F.coalesce(F.col("_fin"), F.col("_last"))
-    chosen = per_job.select(
-        "job_id",
-        outcome.getField("poll_seq").alias("outcome_seq"),
-        outcome.getField("polled_at").alias("outcome_at"),
-        outcome.getField("state").alias("state"),
-        F.col("_fin").isNotNull().alias("finished"),
+    narrow = polls.select("job_id", "poll_seq", "polled_at", "state")
+    eligible = _before_deadline(bucketed_polls(narrow, bucket_size), timeout_s)
+    return _first_finished_or_last(eligible, ["polled_at", "state"]).select(
+        "job_id", F.col("poll.poll_seq").alias("outcome_seq"), F.col("poll.polled_at").alias("outcome_at"), "poll.state", "finished", "polls"
     )
-    return chosen.join(_polls_up_to(eligible, chosen, "outcome_seq"), "job_id")
 
 
-def job_state_changes(polls: DataFrame, bucket_size: int = 100_000) -> DataFrame:
+def job_state_changes(polls: DataFrame, bucket_size: int = BUCKET_SIZE) -> DataFrame:
     """Each poll whose state differs from the job's previous poll (the state
     before the first poll is ''); null equals null and differs from text.
 
@@ -159,24 +165,16 @@ def timeout_sweep(polls: DataFrame, timeouts: list[int] = (60, 300, 900, 3600, 8
     )
 
 
-def _first_finished(polls: DataFrame) -> DataFrame:
+def _first_finished(polls: DataFrame, bucket_size: int = BUCKET_SIZE) -> DataFrame:
     """Per job with a Finished poll: its earliest Finished poll's time and
     response, and the number of distinct polls up to it."""
-    distinct = distinct_polls(polls)
-    fin = F.when(F.col("state") == FINISHED, F.col("poll_seq"))
-    first = (
-        distinct.groupBy("job_id")
-        .agg(F.min_by(F.struct("poll_seq", "polled_at", "response", "report_id"), fin).alias("_f"))
-        .where(F.col("_f").isNotNull())
-        .select(
-            "job_id",
-            F.col("_f.poll_seq").alias("_fin_seq"),
-            F.col("_f.polled_at").alias("finished_at"),
-            F.col("_f.response").alias("_response"),
-            F.col("_f.report_id").alias("_poll_report_id"),
-        )
+    response = F.when(F.col("state") == FINISHED, F.col("response")).alias("response")
+    narrow = polls.select("job_id", "poll_seq", "polled_at", "state", response, "report_id")
+    found = _first_finished_or_last(bucketed_polls(narrow, bucket_size), ["polled_at", "response", "report_id"])
+    return found.where("finished").select(
+        "job_id", F.col("poll.polled_at").alias("finished_at"), F.col("poll.response").alias("_response"),
+        F.col("poll.report_id").alias("_poll_report_id"), "polls",
     )
-    return first.join(_polls_up_to(distinct, first, "_fin_seq"), "job_id")
 
 
 def job_latency(jobs: DataFrame, polls: DataFrame, envelopes: DataFrame) -> DataFrame:

@@ -5,9 +5,11 @@ import math
 import duckdb
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from holdfast import entrypoints as ep
 from holdfast.plans import diagnostics, jobs, warehouse
+from holdfast.sources.tables import read_table
 
 TABLES = ["envelopes", "job_polls", "report_jobs", "hold_time_warehouse", "report_defs"]
 
@@ -81,8 +83,30 @@ def test_matches_sql(spark, tables, name):
 
 @pytest.mark.parametrize("bucket_size", [1, 2, 3, 7])
 def test_state_changes_do_not_depend_on_buckets(spark, small, bucket_size):
-    from holdfast.sources.tables import read_table
-
     polls = read_table(spark, small, "job_polls")
     whole = _rows(tuple(r) for r in jobs.job_state_changes(polls).collect())
     assert _rows(tuple(r) for r in jobs.job_state_changes(polls, bucket_size).collect()) == whole
+
+
+@pytest.mark.parametrize("bucket_size", [1, 3, 50])
+def test_job_outcomes_do_not_depend_on_buckets(spark, tables, bucket_size):
+    folder, con = tables
+    polls = read_table(spark, folder, "job_polls")
+    assert _rows(tuple(r) for r in jobs.job_outcome(polls, 300, bucket_size).collect()) == _rows(con.sql(jobs.JOB_OUTCOME_SQL).fetchall())
+    finished = con.sql("SELECT job_id, min(polled_at), count(*) FROM (SELECT DISTINCT job_id, poll_seq, polled_at, state, "
+                       "min(CASE WHEN state = 'Finished' THEN poll_seq END) OVER (PARTITION BY job_id) AS f FROM job_polls) "
+                       "WHERE poll_seq <= f GROUP BY 1").fetchall()
+    found = jobs._first_finished(polls, bucket_size).select("job_id", "polls").collect()
+    assert _rows(tuple(r) for r in found) == _rows((r[0], r[2]) for r in finished)
+
+
+def test_a_job_with_most_polls_is_spread_over_tasks(spark):
+    # Made-up polls: job 0 has as many as all others together.
+    polls = spark.range(40_000).selectExpr("IF(id % 2 = 0, '0', CAST(id % 500 AS STRING)) AS job_id", "id AS poll_seq")
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"  # small partitions would be merged
+    spark.conf.set(merging, "false")
+    try:
+        tasks = jobs.bucketed_polls(polls, 1000).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.unset(merging)
+    assert max(r["count"] for r in tasks) < 10_000 and sum(r["count"] for r in tasks) == 40_000
