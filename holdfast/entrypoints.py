@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from holdfast.plans import diagnostics as diag
 from holdfast.plans import hold_time as load
 from holdfast.plans import jobs as joblog
-from holdfast.plans import merge, recovery
+from holdfast.plans import ingest, merge, recovery
 from holdfast.plans import warehouse as wh
 from holdfast.sources.tables import read_table
 from holdfast.sources.week_table import create_week_table
@@ -293,11 +293,27 @@ def dedup_hold_time_load(spark, tables_dir):
     return merge.dedup_hold_time_load(_t(spark, tables_dir, "envelopes"))
 
 
+def _plain_warehouse_copy(spark: SparkSession, tables_dir: str) -> str:
+    table = run_folder(spark, "warehouse")
+    _t(spark, tables_dir, "hold_time_warehouse").write.mode("errorifexists").parquet(table)
+    return table
+
+
+def report_fetch(spark, tables_dir):
+    return ingest.logged_fetches(*[_t(spark, tables_dir, name) for name in ("report_jobs", "job_polls", "envelopes")])
+
+
+def weekly_hold_time_ingest(spark, tables_dir):
+    """Copies the warehouse into a fresh table and appends the reports of the latest
+    week to it, as far as its jobs finished in time."""
+    logs = [_t(spark, tables_dir, name) for name in ("report_jobs", "job_polls", "envelopes")]
+    return ingest.weekly_hold_time_ingest(*logs, _plain_warehouse_copy(spark, tables_dir))
+
+
 def warehouse_append(spark, tables_dir):
     """Copies the warehouse into a fresh table, appends the hold-time load to
     it and returns the table as read back."""
-    table = run_folder(spark, "warehouse")
-    _t(spark, tables_dir, "hold_time_warehouse").write.mode("errorifexists").parquet(table)
+    table = _plain_warehouse_copy(spark, tables_dir)
     return merge.warehouse_append(load.hold_time_load(_t(spark, tables_dir, "envelopes")), path=table)
 
 

@@ -3,8 +3,9 @@
 A read with format "report_api" starts one report job per requested
 (report, business unit), polls its state until it is Finished, Failed or
 Cancelled or the deadline passes, and downloads the finished result file.
-Each request is its own input partition, so the waits of many reports run
-in parallel on executors instead of one after another on a single machine.
+A task handles hundreds of requests at once: it keeps their jobs in a queue by
+the time of their next poll, so one core waits for all of them, with a pause
+between the polls of each.
 
 The API is reached through a transport object, built on the executor from
 the JSON in `transport_options` by a class that is either named by import
@@ -19,15 +20,17 @@ the job.  It has three methods, one for each request the job makes:
 - download(url) -> dict with landed_at and the envelope body (None when
   the download failed).
 
-A retried task starts another remote job, so land the result once (for
+A retried task starts its remote jobs again, so land the result once (for
 example to a Parquet table) and keep speculation off.
 """
 
 import base64
+import heapq
 import importlib
 import json
 import sys
 import time
+from collections.abc import Generator, Iterator
 from datetime import datetime, timedelta
 
 from pyspark import cloudpickle
@@ -69,13 +72,14 @@ def _load_transport(o: dict):
     return factory(**json.loads(o.get("transport_options") or "{}"))
 
 
-def fetch_one(transport, request: dict, timeout_s: float, backoff_s: float, max_backoff_s: float) -> tuple:
-    """Starts, waits for and downloads one report; returns one FETCH_SCHEMA row.
+def fetch_one(transport, request: dict, timeout_s: float, pause_s: float, max_pause_s: float) -> Generator[float, None, tuple]:
+    """Starts, waits for and downloads one report; yields the seconds to wait before
+    each further poll and returns one FETCH_SCHEMA row.
 
     The deadline counts from the first poll, on the clock the transport
-    reports, and a poll is made only strictly before it.  HTTP errors on a
-    poll do not end the wait; the delay between polls doubles up to
-    max_backoff_s.
+    reports, and a poll counts only strictly before it.  HTTP errors on a
+    poll do not end the wait; the pause between polls doubles up to
+    max_pause_s.
     """
     run_ts = datetime.fromisoformat(request["run_ts"])
     started = transport.start(request)
@@ -83,7 +87,7 @@ def fetch_one(transport, request: dict, timeout_s: float, backoff_s: float, max_
     base = (request["report_id"], int(request["business_unit"]), job_id, run_ts, started.get("http_status"))
     if job_id is None:
         return base + (None, False, 0, None, None, None)
-    polls, state, last, deadline, result, delay = 0, None, None, None, None, backoff_s
+    polls, state, last, deadline, result = 0, None, None, None, None
     while True:
         status = transport.status(job_id)
         now = status.get("polled_at") or datetime.now()
@@ -96,34 +100,38 @@ def fetch_one(transport, request: dict, timeout_s: float, backoff_s: float, max_
             state = status["state"]
         if status.get("state") in FINAL_STATES:
             break
-        if delay:
-            time.sleep(delay)
-            delay = min(delay * 2, max_backoff_s)
-    finished = state == "Finished" and result is not None and result.get("state") == "Finished"
-    if not finished:
+        yield pause_s
+        pause_s = min(pause_s * 2, max_pause_s)
+    if result.get("state") != "Finished":
         return base + (state, False, polls, last, None, None)
     landed = transport.download(result.get("result_url"))
     return base + (state, True, polls, last, landed.get("landed_at"), landed.get("body"))
 
 
+def fetch_all(transport, requests: list[dict], timeout_s: float, pause_s: float, max_pause_s: float) -> Iterator[tuple]:
+    """Fetches all requests together; each row comes when its report is there."""
+    due = [(0.0, number, fetch_one(transport, r, timeout_s, pause_s, max_pause_s)) for number, r in enumerate(requests)]
+    while due:
+        at, number, fetch = heapq.heappop(due)
+        time.sleep(max(0.0, at - time.monotonic()))
+        try:
+            heapq.heappush(due, (next(fetch) + time.monotonic(), number, fetch))
+        except StopIteration as done:
+            yield done.value
+
+
 class ReportApiReader(DataSourceReader):
     def __init__(self, options: dict):
         self.options = options
 
     def partitions(self):
-        requests = json.loads(self.options["requests"])
-        return [InputPartition(json.dumps(r)) for r in requests]
+        requests, together = json.loads(self.options["requests"]), int(self.options.get("requests_per_task", "200"))
+        return [InputPartition(json.dumps(requests[i : i + together])) for i in range(0, len(requests), together)]
 
     def read(self, partition):
         o = self.options
-        transport = _load_transport(o)
-        yield fetch_one(
-            transport,
-            json.loads(partition.value),
-            float(o.get("timeout_s", "300")),
-            float(o.get("backoff_s", "0")),
-            float(o.get("max_backoff_s", "30")),
-        )
+        limits = [float(o.get(name, default)) for name, default in (("timeout_s", "300"), ("pause_s", "1"), ("max_pause_s", "30"))]
+        return fetch_all(_load_transport(o), json.loads(partition.value), *limits)
 
 
 class ReportApiSource(DataSource):
@@ -146,7 +154,8 @@ def fetch_reports(
     transport,
     transport_options: dict | None = None,
     timeout_s: float = 300,
-    backoff_s: float = 0,
+    pause_s: float = 1,
+    requests_per_task: int = 200,
 ) -> DataFrame:
     """Fetches one report per row of requests (report_id, business_unit,
     form_body, run_ts).
@@ -155,8 +164,8 @@ def fetch_reports(
     "module:Class"; a class is shipped with the job, so executors need not
     have its module installed.  The request list is the control-plane list
     of report templates and tenants to run, one small row each; it is
-    handed to the source, which spreads the fetches over executors, one
-    partition per request.
+    handed to the source, which spreads the fetches over executors.  pause_s is
+    the first pause between two polls of a report.
     """
     # Ship this module's source and reader classes by value, so executors
     # run them without the package installed.
@@ -178,7 +187,8 @@ def fetch_reports(
         .option("requests", json.dumps(rows))
         .option("transport_options", json.dumps(transport_options or {}))
         .option("timeout_s", str(timeout_s))
-        .option("backoff_s", str(backoff_s))
+        .option("pause_s", str(pause_s))
+        .option("requests_per_task", str(requests_per_task))
         .load()
     )
 
