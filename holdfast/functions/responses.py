@@ -3,14 +3,15 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from holdfast.schemas import JOB_START_DOC, JOB_STATUS_DOC
+from holdfast.functions.documents import json_documents, only_object
 
 
 def job_response_fields(c) -> Column:
     """Struct of job id, state, file name and result URL from a raw status
     response; all null when the response is not a JSON object."""
     c = F.col(c) if isinstance(c, str) else c
-    r = F.from_json(c, JOB_STATUS_DOC).getField("jobResult")
+    fields = "jobResult: struct<jobId: string, state: string, fileName: string, resultFileURL: string>"
+    r = only_object(json_documents(c, fields), c).getField("jobResult")
     return F.struct(
         r.getField("jobId").alias("response_job_id"),
         r.getField("state").alias("state"),
@@ -22,4 +23,4 @@ def job_response_fields(c) -> Column:
 def job_start_fields(c) -> Column:
     """The jobId of a raw job-start response, or null."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.from_json(c, JOB_START_DOC).getField("jobId")
+    return only_object(json_documents(c, "jobId: string"), c).getField("jobId")

@@ -4,6 +4,8 @@ All of them are compositions of built-in expressions, so they stay inside
 whole-stage code generation and never leave the JVM.
 """
 
+from datetime import date, datetime, time, timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -109,7 +111,23 @@ def null_word(c) -> Column:
     return F.when(~c.isin(NULL_WORDS), c)
 
 
+def seconds_text(c) -> Column:
+    """A TIMESTAMP_NTZ as yyyy-MM-dd HH:mm:ss text.  Its own text form is used, as
+    date_format would shift hours that the session's time zone skips."""
+    return F.substring(_col(c).cast("string"), 1, 19)
+
+
 def whole_seconds(c) -> Column:
-    """A TIMESTAMP_NTZ truncated to whole seconds, with no time-zone shift
-    whatever the session time zone."""
-    return F.to_timestamp_ntz(F.date_format(_col(c), "yyyy-MM-dd HH:mm:ss"), F.lit("yyyy-MM-dd HH:mm:ss"))
+    """A TIMESTAMP_NTZ truncated to whole seconds, in any session time zone."""
+    return seconds_text(c).cast("timestamp_ntz")
+
+
+def week_range(first_week: date, last_week: date) -> tuple[datetime, datetime]:
+    """The inverse of previous_week_start: the times, from the first and before the
+    second, whose week lies between first_week and last_week, both included."""
+    sunday_after = first_week + timedelta(days=-first_week.isoweekday() % 7)
+    sunday_before = last_week - timedelta(days=last_week.isoweekday() % 7)
+    return (
+        datetime.combine(sunday_after + timedelta(days=7), time()),
+        datetime.combine(sunday_before + timedelta(days=14), time()),
+    )

@@ -21,6 +21,7 @@ from holdfast.functions.text import (
 )
 from holdfast.operators.parse import (
     BOOLEAN_WORDS,
+    TARGET_COLUMNS,
     _SPACED_INTEGER,
     _SPACED_NUMBER,
     decode_envelopes,
@@ -231,19 +232,20 @@ def archive_name_collisions(envelopes: DataFrame) -> DataFrame:
 def null_word_counts(envelopes: DataFrame) -> DataFrame:
     """Per report template, hold-time column and null word: fields holding it.
 
-    Each report emits only its null fields, as (column, word) pairs, and the
-    counts are combined map-side before the shuffle."""
+    Fields count under every header with the column's name.  Each report emits
+    only its null fields, as (column, word) pairs, and the counts are combined
+    map-side before the shuffle."""
     reports = validated_reports(distinct_landings(envelopes)).where(F.col("has_text"))
-    targets = ["AGENT_NAME", "DIRECTION", "MEDIA_TYPE_NAME", "CONTACT_ID", "HOLD_TIME", "HOLDS"]
 
-    def words(name: str) -> Column:
-        raw = F.transform("records", lambda r: F.coalesce(field(r, name), F.lit("")))
-        hits = F.filter(raw, lambda v: v.isin(NULL_WORDS))
-        present = F.array_contains("target_names", name)
-        return F.when(present, F.transform(hits, lambda v: F.struct(F.lit(name).alias("column"), v.alias("word"))))
+    def name(at: Column) -> Column:
+        return F.get("target_names", at)
 
-    pairs = F.flatten(F.array(*[F.coalesce(words(c), F.array().cast("array<struct<column:string,word:string>>")) for c in targets]))
-    exploded = reports.select("report_id", F.inline(pairs))
+    def pairs(at: Column) -> Column:
+        words = F.transform("records", lambda r: F.coalesce(F.get(r, at), F.lit("")))
+        return F.transform(F.filter(words, lambda w: w.isin(NULL_WORDS)), lambda w: F.struct(name(at).alias("column"), w.alias("word")))
+
+    positions = F.filter(F.sequence(F.lit(0), F.size("target_names")), lambda at: name(at).isin(TARGET_COLUMNS))
+    exploded = reports.select("report_id", F.inline(F.flatten(F.transform(positions, pairs))))
     return exploded.groupBy("report_id", "column", "word").agg(F.count(F.lit(1)).alias("fields"))
 
 

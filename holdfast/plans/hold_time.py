@@ -4,10 +4,12 @@ The whole chain is narrow: scan, decode, parse, validate, explode and cast
 run in one stage per input split, with no shuffle and no Python.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.functions.text import replace_second_comma, week_text, whole_seconds
+from holdfast.functions.text import replace_second_comma, week_range, week_text, whole_seconds
 from holdfast.operators.parse import classify, decode_envelopes, decoded_text, field, nulled, parse_reports
 from holdfast.schemas import HOLD_TIME_TARGET
 from holdfast.sources.csv_parts import read_csv_parts
@@ -128,12 +130,12 @@ def conform(rows: DataFrame) -> DataFrame:
 def hold_time_backfill(envelopes: DataFrame, first_week: str, last_week: str) -> DataFrame:
     """The load rows of report weeks first_week to last_week, both included.
 
-    The week is a function of run_ts alone, so the range is applied to the
-    envelope rows before any decoding: reports outside it are never parsed.
+    The week is a function of run_ts alone, so the range becomes bounds on it, which
+    the file scan applies: most reports outside them are never read.
     """
-    week = F.to_date(week_text(F.col("run_ts")))
-    chosen = envelopes.where(week.between(F.to_date(F.lit(first_week)), F.to_date(F.lit(last_week))))
-    return hold_time_load(chosen)
+    start, end = week_range(date.fromisoformat(first_week), date.fromisoformat(last_week))
+    run_ts = F.col("run_ts")
+    return hold_time_load(envelopes.where((run_ts >= F.lit(start).cast("timestamp_ntz")) & (run_ts < F.lit(end).cast("timestamp_ntz"))))
 
 
 def plain_csv_hold_time_load(parts: DataFrame, manifest: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.responses import job_response_fields as response_fields
-from holdfast.functions.text import week_text
+from holdfast.functions.text import seconds_text, week_text
 from holdfast.functions.urls import split_url
 
 FINISHED = "Finished"
@@ -131,7 +131,7 @@ def job_state_changes(polls: DataFrame, bucket_size: int = BUCKET_SIZE) -> DataF
     return lagged.join(carried, ["job_id", "_b"]).where(~F.col("state").eqNullSafe(prev)).select(
         "job_id",
         "poll_seq",
-        F.date_format("polled_at", "yyyy-MM-dd HH:mm:ss").alias("polled_at_text"),
+        seconds_text("polled_at").alias("polled_at_text"),
         "http_status",
         "state",
     )

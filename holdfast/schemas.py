@@ -1,7 +1,6 @@
 """Declared schemas of the landed tables and of the hold-time target."""
 
 from pyspark.sql.types import (
-    ArrayType,
     BooleanType,
     DoubleType,
     IntegerType,
@@ -73,28 +72,3 @@ TABLES = {
     "envelopes": ENVELOPES,
     "hold_time_warehouse": HOLD_TIME_TARGET,
 }
-
-# Envelope document: {"files": {"fileName": ..., "file": <base64>}}; the
-# corrupt-record field receives bodies that do not parse as an object.
-ENVELOPE_DOC = StructType([
-    StructField("files", StructType([
-        StructField("fileName", StringType()),
-        StructField("file", StringType()),
-    ])),
-])
-
-# Job status response: {"jobResult": {"jobId", "state", "fileName", "resultFileURL"}}.
-JOB_STATUS_DOC = StructType([
-    StructField("jobResult", StructType([
-        StructField("jobId", StringType()),
-        StructField("state", StringType()),
-        StructField("fileName", StringType()),
-        StructField("resultFileURL", StringType()),
-        StructField("reportId", StringType()),
-    ])),
-])
-
-# Job start response: {"jobId": ...}.
-JOB_START_DOC = StructType([StructField("jobId", StringType())])
-
-STRING_ARRAY = ArrayType(StringType())

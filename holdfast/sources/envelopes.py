@@ -1,12 +1,12 @@
 """Envelope scanning (file name and payload out of the JSON document) and
 de-duplication of repeated landings."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
+from holdfast.functions.documents import json_documents, json_string, only_object
 from holdfast.operators.materialize import materialize
-from holdfast.schemas import ENVELOPE_DOC
 
 LANDING_KEY = ["job_id", "landed_at"]
 
@@ -23,20 +23,13 @@ def envelope_scan(df: DataFrame, body_col: str = "body") -> DataFrame:
     stored; they are null when the body is not an object or the field is
     missing or not a string.
     """
-    # As the only element of an array, a document with anything after it fails.
     body = F.col(body_col)
-    docs = F.from_json(F.concat(F.lit("["), body, F.lit("]")), ArrayType(ENVELOPE_DOC), {"allowSingleQuotes": "false"})
-    scanned = materialize(df, df.columns, _docs=docs)
-    doc = F.get("_docs", 0)
-
-    def text(name: str) -> Column:
-        return F.when(body.rlike(rf'"{name}"\s*:\s*"') & (F.size("_docs") == 1), doc.getField("files").getField(name))
-
-    return (
-        scanned.withColumn("is_object", F.coalesce((F.size("_docs") == 1) & doc.isNotNull(), F.lit(False)))
-        .withColumn("file_name", text("fileName"))
-        .withColumn("payload", text("file"))
-        .drop("_docs")
+    documents = json_documents(body, "files: struct<fileName: variant, file: variant>")
+    scanned = materialize(df, df.columns, _doc=only_object(documents, body))
+    files = F.col("_doc").getField("files")
+    return scanned.select(
+        *df.columns, F.col("_doc").isNotNull().alias("is_object"),
+        json_string(files.getField("fileName")).alias("file_name"), json_string(files.getField("file")).alias("payload"),
     )
 
 
@@ -57,7 +50,7 @@ def distinct_landings(envelopes: DataFrame, broadcast_limit: int = MAX_BROADCAST
             F.col("_metadata.row_index").alias("_row"),
         )
         _ = located.schema
-    except Exception:
+    except AnalysisException:  # not a file scan
         return envelopes.dropDuplicates(LANDING_KEY)
     repeated = (
         located.groupBy(*LANDING_KEY)
@@ -78,22 +71,6 @@ def distinct_landings(envelopes: DataFrame, broadcast_limit: int = MAX_BROADCAST
     )
 
 
-def spread(df: DataFrame, keys: list[str] = LANDING_KEY) -> DataFrame:
-    """Spreads rows over the cluster's cores when the scan yields fewer input
-    splits than there are cores.
-
-    A landing table written as a few large files can come back as one split
-    per file, which would put all report decoding into a few tasks.  Hashing
-    on the landing key balances the rows without a sort.  A table that
-    already has enough splits, as any large one does, is returned unchanged,
-    so no shuffle is added at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores * 2, *keys)
-
-
 def keep_keys(df: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:
     """Rows of df whose key appears in keys.
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
+from holdfast.functions.text import seconds_text
 from holdfast.plans.jobs import FINISHED
 from holdfast.schemas import JOB_POLLS
 
@@ -176,7 +177,7 @@ def incremental_state_changes(
     polls = spark.readStream.schema(JOB_POLLS).parquet(polls_dir)
     keyed = polls.select(
         "job_id", F.floor(F.col("poll_seq") / bucket_size).alias("bucket"), "poll_seq",
-        F.date_format("polled_at", "yyyy-MM-dd HH:mm:ss").alias("polled_at_text"), "http_status", "state",
+        seconds_text("polled_at").alias("polled_at_text"), "http_status", "state",
     )
     rows = keyed.groupBy("job_id", "bucket").transformWithState(ChangeProcessor(), CHANGE, "Update", "None")
     return _start(spark, rows, table_dir, checkpoint_dir, every)
