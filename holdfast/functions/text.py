@@ -17,31 +17,33 @@ NULL_WORDS = [
     "null",
 ]
 
-_BOM = "﻿"
+_BOM = "﻿".encode()
 
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def unwrapped(c) -> Column:
+    """Base64 text without line breaks (76-column wrapping)."""
+    c = _col(c)
+    # Wrapped payloads are rare; the unwrapping copy is made only for them.
+    return F.when(c.rlike("[\r\n]"), F.translate(c, "\r\n", "")).otherwise(c)
+
+
 def base64_decode(c) -> Column:
-    """Strict base64 text to bytes; line breaks (76-column wrapping) are removed
-    first.  Returns null for text that is not valid padded base64."""
+    """Strict base64 text in one line to bytes; null for text that is not valid
+    padded base64."""
     c = _col(c)
-    # Wrapped payloads are rare; the unwrapping copies are made only for them.
-    wrapped = (F.instr(c, "\n") > 0) | (F.instr(c, "\r") > 0)
-    s = F.when(wrapped, F.replace(F.replace(c, F.lit("\n"), F.lit("")), F.lit("\r"), F.lit(""))).otherwise(c)
-    return F.when((F.length(s) % 4 == 0) & ~s.rlike(r"\s"), F.try_to_binary(s, F.lit("base64")))
+    return F.when((F.octet_length(c) % 4 == 0) & ~c.rlike(r"\s"), F.try_to_binary(c, F.lit("base64")))
 
 
 def utf8_bom_decode(c) -> Column:
     """Strict UTF-8 decode of a binary column with one leading byte-order mark
     removed; null when the bytes are not valid UTF-8."""
-    s = _col(c).cast("string")
-    return F.when(
-        F.call_function("is_valid_utf8", s),
-        F.when(s.startswith(_BOM), s.substr(F.lit(2), F.length(s))).otherwise(s),
-    )
+    c = _col(c)
+    text = F.when(F.substring(c, 1, 3) == F.lit(_BOM), F.substring(c, F.lit(4), F.octet_length(c))).otherwise(c).cast("string")
+    return F.when(F.call_function("is_valid_utf8", text), text)
 
 
 def normalize_newlines(c) -> Column:
@@ -50,27 +52,25 @@ def normalize_newlines(c) -> Column:
     return F.replace(F.replace(_col(c), F.lit("\r\n\r\n"), F.lit("\r\n")), F.lit("\r\n"), F.lit("\n"))
 
 
-def _footer_cut(c) -> Column:
-    """1-based position of the last LF in the text without its last character,
-    or 0 when there is none."""
-    t = _col(c)
-    head = t.substr(F.lit(1), F.length(t) - 1)
-    return F.when(
-        F.instr(head, "\n") > 0,
-        F.length(head) - F.length(F.substring_index(head, "\n", -1)),
-    ).otherwise(F.lit(0))
+def footer(c) -> Column:
+    """Everything from the last LF before the text's final character; empty when
+    there is no such LF."""
+    # The last line with its own LF, or without one if it isn't empty.
+    return F.regexp_extract(_col(c), r"\n(?:[^\n]*+\n|[^\n]++)\z", 0)
+
+
+def without_end(c, end) -> Column:
+    """A text without the suffix `end`.  Bytes are cut, as finding a character's
+    place means counting all before it."""
+    kept = F.octet_length(_col(c)) - F.octet_length(_col(end))
+    return F.substring(_col(c).cast("binary"), F.lit(1), kept).cast("string")
 
 
 def strip_footer(c) -> Column:
-    """Struct of (text, removed): the text with everything from the last LF
-    before its final character removed, and that removed suffix (null when the
-    text had no such LF and stays unchanged)."""
-    t = _col(c)
-    cut = _footer_cut(t)
-    return F.struct(
-        F.when(cut > 0, t.substr(F.lit(1), cut - 1)).otherwise(t).alias("text"),
-        F.when(cut > 0, t.substr(cut, F.length(t))).alias("removed"),
-    )
+    """Struct of (text, removed): the text without its footer, and the footer (null
+    when there is none and the text stays unchanged)."""
+    removed = footer(c)
+    return F.struct(without_end(c, removed).alias("text"), F.when(removed != "", removed).alias("removed"))
 
 
 def previous_week_start(c) -> Column:

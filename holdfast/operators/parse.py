@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 from holdfast.functions.text import (
     NULL_WORDS,
     base64_decode,
+    footer,
     normalize_newlines,
-    strip_footer,
+    unwrapped,
     utf8_bom_decode,
+    without_end,
 )
 from holdfast.operators.materialize import materialize
 from holdfast.sources.envelopes import envelope_scan
@@ -99,19 +101,15 @@ def decode_envelopes(envelopes: DataFrame, keep_body: bool = True) -> DataFrame:
     """
     scanned = envelope_scan(envelopes)
     keep = [c for c in scanned.columns if c != "payload" and (keep_body or c != "body")]
-    binary = materialize(
-        scanned, keep, payload_missing=F.col("payload").isNull(), _bin=base64_decode(F.col("payload"))
-    )
+    # Each step's result is used more than once by the next.
+    unwrapped_payload = materialize(scanned, keep, payload_missing=F.col("payload").isNull(), _base64=unwrapped("payload"))
     keep = keep + ["payload_missing"]
-    decoded = materialize(
-        binary,
-        keep,
-        bad_base64=F.col("_bin").isNull(),
-        _text=normalize_newlines(utf8_bom_decode(F.col("_bin"))),
-    )
+    binary = materialize(unwrapped_payload, keep, _bin=base64_decode("_base64"))
+    decoded = materialize(binary, keep, bad_base64=F.col("_bin").isNull(), _text=normalize_newlines(utf8_bom_decode("_bin")))
     keep = keep + ["bad_base64"]
-    footer = materialize(decoded, keep, _footer=strip_footer(F.col("_text")))
-    return footer.select(*keep, F.col("_footer.text").alias("text"), F.col("_footer.removed").alias("removed"))
+    cut = materialize(decoded, [*keep, "_text"], _footer=footer("_text"))
+    removed = F.when(F.col("_footer") != "", F.col("_footer"))
+    return cut.select(*keep, without_end("_text", "_footer").alias("text"), removed.alias("removed"))
 
 
 def decoded_text(reports: DataFrame) -> DataFrame:

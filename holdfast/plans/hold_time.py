@@ -24,12 +24,22 @@ def validated_reports(envelopes: DataFrame, keep_body: bool = False, keep_text:
     )
 
 
+STAMPS = ["_load_date", "_week"]
+
+
+def stamped(runs: DataFrame) -> DataFrame:
+    """Adds the stamps of a run's rows, which depend on its clock reading alone."""
+    return runs.withColumns(dict(zip(STAMPS, [whole_seconds("run_ts"), week_text("run_ts")])))
+
+
 def report_records(reports: DataFrame, extra: list[str] | None = None, keep_empty: bool = False) -> DataFrame:
     """One row per record of each report row, numbered record_no 1, 2, ...,
     with the six hold-time fields as raw text (before null words) under
     lower-case names.  Only keys and the fields cross the explode.  With
     keep_empty, a report without records keeps one row of null fields."""
-    keep = [c for c in ENVELOPE_KEYS + ["column_positions"] + (extra or []) if c in reports.columns]
+    if "run_ts" in reports.columns:  # once for a report, not for each record
+        reports = stamped(reports)
+    keep = [c for c in ENVELOPE_KEYS + STAMPS + ["column_positions"] + (extra or []) if c in reports.columns]
     exploded = reports.select(*keep, F.posexplode_outer("records").alias("_pos", "_r"))
     if not keep_empty:
         exploded = exploded.where(F.col("_r").isNotNull())
@@ -104,8 +114,8 @@ def target_rows_columns() -> list[tuple[str, Column]]:
     """The target columns of one parsed record, by name."""
     agent = nulled(F.col("raw_agent_name"))
     return [
-        ("LOAD_DATE", whole_seconds(F.col("run_ts"))),
-        ("REPORT_START_DATE", week_text(F.col("run_ts"))),
+        ("LOAD_DATE", F.col("_load_date")),
+        ("REPORT_START_DATE", F.col("_week")),
         ("AGENT_NAME", replace_second_comma(agent)),
         ("DIRECTION", nulled(F.col("raw_direction"))),
         ("MEDIA_TYPE_NAME", F.lit("")),
@@ -150,7 +160,7 @@ def plain_csv_hold_time_load(parts: DataFrame, manifest: DataFrame) -> DataFrame
     refused = reports.where(F.col("status") != "ok").select("file_name").distinct()
     chosen = manifest.join(refused, "file_name", "left_anti")
     records = report_records(reports.where(F.col("status") == "ok"), extra=["file_name"])
-    return conform(target_rows(records.join(chosen, "file_name")))
+    return conform(target_rows(records.join(stamped(chosen), "file_name")))
 
 
 def read_plain_csv_landing(spark: SparkSession, folder: str, manifest_path: str) -> DataFrame:
