@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from holdfast.plans import diagnostics as diag
 from holdfast.plans import hold_time as load
 from holdfast.plans import jobs as joblog
-from holdfast.plans import ingest, merge, recovery
+from holdfast.plans import history, ingest, merge, recovery
 from holdfast.plans import warehouse as wh
 from holdfast.sources.tables import read_table
 from holdfast.sources.week_table import create_week_table
@@ -343,3 +343,10 @@ def hold_time_archive(spark, tables_dir):
     folder = run_folder(spark, "archive")
     archive.write_archive(archive.archive_files(_t(spark, tables_dir, "envelopes")), folder)
     return archive.read_archive(spark, folder)
+
+
+def report_history_tables(spark, tables_dir):
+    """Writes one typed table per report template and returns what each column holds."""
+    return history.write_report_tables(
+        _t(spark, tables_dir, "envelopes"), _t(spark, tables_dir, "report_defs"), run_folder(spark, "history")
+    )

@@ -59,16 +59,30 @@ def _format(v: Column, kind: Column) -> Column:
     return F.when(is_null_word(v), F.lit("")).otherwise(csv_field(text))
 
 
+def _named_reports(envelopes: DataFrame) -> DataFrame:
+    """Parsed reports with text and a file name, with their archive_name and, if they
+    are refused, the reason."""
+    reports = validated_reports(distinct_landings(envelopes)).where(F.col("has_text") & F.col("file_name").isNotNull())
+    refused = (
+        F.when(F.coalesce(F.size("header"), F.lit(0)) < 1, "no_header")
+        .when(F.col("duplicate_header"), "duplicate_column")
+        .when(F.col("long_row"), "long_row")
+    )
+    name = dated_file_name(underscore_file_name(F.col("file_name")), week_text(F.col("run_ts")))
+    return reports.withColumn(ARCHIVE_NAME, name).withColumn("refused", refused)
+
+
+def archived_landings(envelopes: DataFrame) -> DataFrame:
+    """The landings whose files the archive holds: job_id and landed_at."""
+    winner = F.max_by(F.struct(*LANDING_KEY), _order()).alias("winner")
+    return _named_reports(envelopes).where("refused IS NULL").groupBy(*ARCHIVE_KEY).agg(winner).select("winner.*")
+
+
 def archive_files(envelopes: DataFrame) -> DataFrame:
     """One row per report with text and a file name: keys, archive_name and the
     archive file's content, or the reason why it is refused: no_header,
     duplicate_column or long_row."""
-    reports = validated_reports(distinct_landings(envelopes)).where(F.col("has_text") & F.col("file_name").isNotNull())
-    week = week_text(F.col("run_ts"))
-    named = reports.withColumn(
-        ARCHIVE_NAME, dated_file_name(underscore_file_name(F.col("file_name")), week)
-    ).withColumn("_week", week)
-    joined = named.withColumn("_cols", column_stats())
+    joined = _named_reports(envelopes).withColumn("_week", week_text(F.col("run_ts"))).withColumn("_cols", column_stats())
     kept = F.filter("_cols", lambda c: c.getField("non_null") > 0)
 
     def line(r: Column) -> Column:
@@ -82,12 +96,7 @@ def archive_files(envelopes: DataFrame) -> DataFrame:
     )
     header = F.array_join(F.concat(F.array(F.lit("Report_Start_Date")), header_names), ",")
     lines = F.array_join(F.concat(F.array(header), F.transform("records", line)), "\n")
-    refused = (
-        F.when(F.col("_cols").isNull(), "no_header")
-        .when(F.col("duplicate_header"), "duplicate_column")
-        .when(F.col("long_row"), "long_row")
-    )
-    return joined.select(*ARCHIVE_KEY, *LANDING_KEY, "run_ts", refused.alias("refused"), F.when(refused.isNull(), lines).alias("content"))
+    return joined.select(*ARCHIVE_KEY, *LANDING_KEY, "run_ts", "refused", F.when(F.col("refused").isNull(), lines).alias("content"))
 
 
 def _order() -> Column:
