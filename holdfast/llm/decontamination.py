@@ -14,7 +14,11 @@ from pyspark.sql import functions as F
 MASKS = ("1110111011", "1101101111", "1011110111")
 SPAN = len(MASKS[0])
 
-# More seeds than this (about 100 MB) are not sent whole to every executor.
+# Texts are compared in parts with this many positions, so that no row carries a
+# long text.
+PART = 256
+
+# The benchmark is sent whole to every executor up to this many seeds (about 150 MB).
 BROADCAST_SEEDS = 2_000_000
 
 
@@ -24,24 +28,34 @@ def _words(text: Column) -> Column:
     return F.coalesce(F.transform(words, lambda w: F.xxhash64(w)), F.array().cast("array<bigint>"))
 
 
-def _seeds(words: str, at: str) -> Column:
-    """One row for each mask: its number and the seed at a position."""
-    return F.inline(F.array(*[
-        F.struct(
-            F.lit(m).alias("mask"),
-            F.xxhash64(*[F.get(F.col(words), F.col(at) + i) for i, kept in enumerate(mask) if kept == "1"]).alias("seed"),
-        )
-        for m, mask in enumerate(MASKS)
-    ]))
+def parts_of(texts: DataFrame, text: str, keep: list[str], window: int) -> DataFrame:
+    """The columns in keep with `first`, `skipped` and `words` of each part of a
+    text: its first word's number, the words before its own positions and all its
+    words, which hold the window around each of its positions."""
+    split = texts.select(*keep, F.inline(F.array(F.struct(_words(F.col(text)).alias("_all")))))
+
+    def part(start: Column) -> Column:
+        skipped = F.least(start, F.lit(window - SPAN))
+        words = F.slice("_all", start - skipped + 1, skipped + PART + window - 1)
+        return F.struct((start - skipped).alias("first"), skipped.alias("skipped"), words.alias("words"))
 
+    starts = F.when(F.size("_all") >= SPAN, F.sequence(F.lit(0), F.size("_all") - SPAN, F.lit(PART)))
+    return split.select(*keep, F.inline(F.transform(starts, part)))
 
-def _positions(words: str) -> Column:
-    return F.explode(F.when(F.size(words) >= SPAN, F.sequence(F.lit(0), F.size(words) - SPAN)))
+
+def seeds_of(parts: DataFrame, keep: list[str], at: str) -> DataFrame:
+    """The columns in keep with each position of a part and its seed by each mask."""
+    last = F.least(F.col("skipped") + PART - 1, F.size("words") - SPAN)
+    placed = parts.select(*dict.fromkeys([*keep, "words"]), F.explode(F.sequence("skipped", last)).alias(at))
+    return placed.select(*keep, at, F.explode(F.array(*[
+        F.xxhash64(F.lit(m), *[F.get("words", F.col(at) + i) for i, kept in enumerate(mask) if kept == "1"])
+        for m, mask in enumerate(MASKS)
+    ])).alias("seed"))
 
 
 def benchmark_overlaps(
     documents: DataFrame, benchmark: DataFrame, id: str = "doc_id", item: str = "item_id", text: str = "text",
-    window: int = 20, least_words: int = 13, least_equal: float = 0.8,
+    window: int = 20, least_words: int = 13, least_equal: float = 0.8, broadcast_seeds: int = BROADCAST_SEEDS,
 ) -> DataFrame:
     """The documents that repeat a passage of a benchmark item, a row for each
     document and item: their ids, `first_word` (the passage's first word in the
@@ -51,13 +65,26 @@ def benchmark_overlaps(
     equal ones is taken; least_equal of its words, and least_words, must be equal.  Texts
     below least_words (also null and empty ones) never overlap.  Repeated rows
     count once, and null ids are kept as an id of their own.
+
+    Seeds carry no words.  A benchmark of up to broadcast_seeds seeds is broadcast;
+    for a larger one, the documents' seeds are shuffled and the words fetched for hits.
     """
-    items = benchmark.select(F.col(item).alias("item"), _words(F.col(text)).alias("item_words")).distinct()
-    seeds = items.select("*", _positions("item_words").alias("item_at")).select("*", _seeds("item_words", "item_at"))
-    if seeds.count() <= BROADCAST_SEEDS:
-        seeds = F.broadcast(seeds)
-    texts = documents.select(F.col(id).alias("doc"), F.inline(F.array(F.struct(_words(F.col(text)).alias("doc_words")))))
-    found = texts.select("*", _positions("doc_words").alias("doc_at")).select("*", _seeds("doc_words", "doc_at")).join(seeds, ["mask", "seed"])
+    items = parts_of(benchmark.select(F.col(item).alias("item"), F.col(text).alias("text")), "text", ["item"], window)
+    items = items.select("item", "skipped", "words", F.xxhash64("skipped", "words").alias("content")).distinct()
+    # Items with equal words are compared once.
+    contents = items.dropDuplicates(["content"])
+    seeds = seeds_of(contents, ["content"], "item_at")
+    contents, owners = contents.select("content", F.col("words").alias("item_words")), items.select("content", "item")
+    texts = parts_of(documents.select(F.col(id).alias("doc"), F.col(text).alias("text")), "text", ["doc"], window)
+    positions = items.agg(F.sum(F.size("words") - F.col("skipped"))).first()[0] or 0
+    if positions * len(MASKS) <= broadcast_seeds:
+        seeds, contents, owners = map(F.broadcast, (seeds, contents, owners))
+        found = seeds_of(texts, ["doc", "first", "words"], "doc_at").join(seeds, "seed").join(contents, "content")
+    else:
+        texts = texts.withColumn("part", F.xxhash64("doc", "first", "words"))
+        hits = seeds_of(texts, ["part"], "doc_at").join(seeds, "seed").drop("seed").distinct()
+        found = hits.join(contents, "content").join(texts.dropDuplicates(["part"]), "part")
+    found = found.withColumnRenamed("words", "doc_words")
 
     before = F.least(F.lit(window - SPAN), "doc_at", "item_at")
     doc_from, item_from = F.col("doc_at") - before, F.col("item_at") - before
@@ -65,11 +92,11 @@ def benchmark_overlaps(
     pairs = F.zip_with(F.slice("doc_words", doc_from + 1, length), F.slice("item_words", item_from + 1, length), lambda a, b: a == b)
     # A generator keeps the comparison out of the join, which then runs in
     # generated code and copies a text's words for hits only.
-    compared = found.select("doc", "item", F.inline(F.array(F.struct(doc_from.alias("doc_from"), before.alias("before"), pairs.alias("pairs")))))
+    compared = found.select("doc", "first", "content", F.inline(F.array(F.struct(doc_from.alias("doc_from"), before.alias("before"), pairs.alias("pairs")))))
     compared = compared.where(F.size(F.filter("pairs", lambda same: same)) >= least_words)
     # The number of equal words before each place.
     sums = F.transform(F.sequence(F.lit(0), F.size("pairs")), lambda end: F.size(F.filter(F.slice("pairs", F.lit(1), end), lambda same: same)))
-    compared = compared.select("doc", "item", "doc_from", "before", F.inline(F.array(F.struct(sums.alias("sums")))))
+    compared = compared.select("doc", "first", "content", "doc_from", "before", F.inline(F.array(F.struct(sums.alias("sums")))))
 
     def runs_from(start: Column) -> Column:
         ends = F.sequence(F.col("before") + SPAN, F.least(F.size("sums") - 1, start + window))
@@ -79,9 +106,11 @@ def benchmark_overlaps(
 
     runs = F.flatten(F.transform(F.sequence(F.lit(0), F.col("before")), runs_from))
     enough = F.filter(runs, lambda r: (r["equal_words"] >= least_words) & (r["equal_words"] >= -least_equal * r["shorter"]))
-    best = compared.select("doc", "item", "doc_from", F.inline(F.array(F.struct(F.array_max(enough).alias("run"))))).where("run IS NOT NULL")
-    real = best.select("doc", "item", (F.col("doc_from") - F.col("run.earlier")).alias("first_word"), "run.equal_words")
-    return real.groupBy(F.col("doc").alias(id), F.col("item").alias(item)).agg(F.min("first_word").alias("first_word"), F.max("equal_words").alias("equal_words"))
+    best = compared.select("doc", "content", (F.col("first") + F.col("doc_from")).alias("doc_from"), F.inline(F.array(F.struct(F.array_max(enough).alias("run"))))).where("run IS NOT NULL")
+    real = best.select("doc", "content", (F.col("doc_from") - F.col("run.earlier")).alias("first_word"), "run.equal_words")
+    longest = [F.min("first_word").alias("first_word"), F.max("equal_words").alias("equal_words")]
+    real = real.groupBy("doc", "content").agg(*longest).join(owners, "content")
+    return real.groupBy(F.col("doc").alias(id), F.col("item").alias(item)).agg(*longest)
 
 
 def without_benchmark(documents: DataFrame, benchmark: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:

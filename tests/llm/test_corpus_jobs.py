@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from holdfast.llm import attention, lm_score, mixing, passages, toxicity
 from holdfast.llm.components import connected_components
-from holdfast.llm.decontamination import benchmark_overlaps, without_benchmark
+from holdfast.llm.decontamination import benchmark_overlaps, parts_of, seeds_of, without_benchmark
 from holdfast.llm.language import identify_language, learn_profiles
 from holdfast.llm.lm_score import learn_language, score_language
 from holdfast.llm.passages import repeated_passages, without_repeated_passages
@@ -218,6 +218,25 @@ def test_short_benchmark_excerpts_inside_other_text_are_found(spark):
     assert found == {0: (30, 13), 1: (30, 15), 2: (30, 15)}
 
 
+def test_a_benchmark_too_large_to_broadcast_gives_the_same_overlaps(spark):
+    items = [prose(30, 50 + i) for i in range(4)]
+    texts = [(i, f"{prose(20, i)} {items[i % 4]} {prose(20, i + 7)} {items[(i + 1) % 3]}") for i in range(12)]
+    texts += [texts[3], (None, items[1]), (None, items[2]), (5, items[3])]
+    benchmark = spark.createDataFrame([*enumerate(items), (8, items[0]), (8, items[0]), (None, items[2])], "item_id long, text string")
+    found = [sorted(map(str, benchmark_overlaps(table(spark, texts + ODD), benchmark, broadcast_seeds=n).collect())) for n in (0, 10**6)]
+    assert found[0] == found[1] and len(found[0]) == len(set(found[0])) > 24
+
+
+def test_no_seed_or_part_carries_a_long_text(spark):
+    texts = spark.createDataFrame([(1, prose(5000, 1)), (2, prose(9, 2)), (3, prose(10, 3))], "id long, text string")
+    parts = parts_of(texts, "text", ["id"], 20)
+    assert max(len(r.words) for r in parts.collect()) < 300
+    seeds = seeds_of(parts, ["id", "first"], "at")
+    assert seeds.columns == ["id", "first", "at", "seed"]
+    places = sorted((r.id, r.first + r["at"]) for r in seeds.collect())
+    assert places == sorted([*((1, i) for i in range(4991)), (3, 0)] * 3)
+
+
 def test_budgets_go_to_siblings_before_ancestors():
     supply = {("a", "x"): 10, ("a", "y"): 1000, ("b", "x"): 1000}
     budgets = mixing.plan_budgets(supply, {("a",): 1, ("b",): 1}, 400, 2)
