@@ -4,6 +4,9 @@ Two words are near each other if one edit turns one into the other.  To find suc
 pairs, each letter is mapped to one of a few symbols.  All strings within one edit
 of such a reduced word are few enough to list; those that are reduced words
 themselves lead to the candidates, which are compared letter by letter.
+
+A vocabulary is small on disk and large in memory, so its joins sort and merge: Spark
+would judge it by its size on disk and collect it on the driver to broadcast it.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -41,11 +44,11 @@ def _near_words(words: DataFrame, symbols: int) -> DataFrame:
     """All ordered pairs of words (word, near, near_n) that are one edit apart."""
     reduced = words.select(_reduced(F.col("word"), symbols).alias("reduced")).distinct()
     edits = reduced.select(F.xxhash64("reduced").alias("own"), F.explode(_within_one_edit(F.col("reduced"), symbols)).alias("other"))
-    joined = saved(edits.join(reduced.select(F.xxhash64("reduced").alias("other")), "other"), "reduced-words")
+    joined = saved(edits.join(reduced.select(F.xxhash64("reduced").alias("other")).hint("merge"), "other"), "reduced-words")
     keyed = words.select("word", "n", F.xxhash64(_reduced(F.col("word"), symbols)).alias("own"))
     others = keyed.select(F.col("own").alias("other"), F.col("word").alias("near"), F.col("n").alias("near_n"))
     one_edit = F.levenshtein("word", "near", 1) == 1
-    return keyed.join(joined, "own").join(others, "other").where(one_edit).select("word", "near", "near_n")
+    return keyed.join(joined.hint("merge"), "own").join(others.hint("merge"), "other").where(one_edit).select("word", "near", "near_n")
 
 
 def _roots(forms: DataFrame) -> DataFrame:
@@ -55,7 +58,7 @@ def _roots(forms: DataFrame) -> DataFrame:
     while True:
         further = roots.select(F.col("word").alias("root"), F.col("root").alias("next"))
         roots = saved(
-            roots.join(further, "root", "left").select(
+            roots.join(further.hint("merge"), "root", "left").select(
                 "word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")
             ),
             "roots",
@@ -85,13 +88,13 @@ def spelling_variants(
     near = _near_words(words, symbols).groupBy("word").agg(F.count("*").alias("n_near"), best.alias("best"))
     is_form = -F.col("best.below") >= ratio * F.col("n")
     judged = saved(
-        words.join(near, "word", "left").select(
+        words.join(near.hint("merge"), "word", "left").select(
             "word", F.when(is_form, F.col("best.form")).alias("form"), "n",
             F.coalesce("n_near", F.lit(0)).alias("n_near"), F.when(is_form, -F.col("best.below")).alias("form_n"),
         ),
         "forms",
     )
     roots = _roots(judged.where("form IS NOT NULL").select("word", "form"))
-    return judged.join(roots, "word", "left").select(
+    return judged.join(roots.hint("merge"), "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n"
     )

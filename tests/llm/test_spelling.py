@@ -4,7 +4,7 @@ import collections
 import random
 import re
 
-from holdfast.llm.spelling import spelling_variants
+from holdfast.llm.spelling import _near_words, spelling_variants
 
 
 def one_edit_apart(a, b):
@@ -54,3 +54,13 @@ def test_equals_a_comparison_of_all_pairs(spark):
 def test_texts_without_words_give_no_rows(spark):
     docs = spark.createDataFrame([(None,), ("one two",)], "text string")
     assert spelling_variants(docs).count() == 0 and spelling_variants(docs.limit(0)).count() == 0
+
+
+def test_no_vocabulary_is_broadcast(spark, capsys):
+    docs = spark.createDataFrame([("wartenn " * 9 + "warten " * 50,)], "text string")
+    words = spark.createDataFrame([("warten", 50), ("wartenn", 9)], "word string, n long")
+    for found in (spelling_variants(docs), _near_words(words, 6)):
+        assert found.count() == 2
+        found.explain()
+        plan = capsys.readouterr().out
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
