@@ -106,7 +106,10 @@ def _order() -> Column:
 def write_archive(files: DataFrame, path: str) -> None:
     """Writes the latest run of each report and name under `<path>/files`, each
     into a folder of its own landing, and the refused reports with their reason
-    under `<path>/refused`.  A rerun replaces only what it writes itself."""
+    under `<path>/refused`.  A rerun adds files, of which readers take the newest.
+
+    Tasks put their files in place themselves (the second commit algorithm), since
+    the driver would move them one by one."""
     files = files.persist(StorageLevel.DISK_ONLY)
     try:
         latest = files.where("refused is null").groupBy(*ARCHIVE_KEY).agg(F.max_by(F.struct(*LANDING_KEY), _order()).alias("w")).select(*ARCHIVE_KEY, "w.*")
@@ -114,7 +117,8 @@ def write_archive(files: DataFrame, path: str) -> None:
         # The text writer ends the last line.
         (
             files.join(latest, [*ARCHIVE_KEY, *LANDING_KEY], "left_semi").select(*ARCHIVE_KEY, landing.alias("landing"), "content")
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*ARCHIVE_KEY, "landing").text(f"{path}/files")
+            .write.mode("append").option("mapreduce.fileoutputcommitter.algorithm.version", "2")
+            .partitionBy(*ARCHIVE_KEY, "landing").text(f"{path}/files")
         )
         files.where("refused is not null").drop("content").write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
@@ -131,8 +135,10 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     files = spark.read.schema(kinds).text(f"{path}/files", wholetext=True).select(
         *ARCHIVE_KEY, F.get(part, 0).cast("timestamp_ntz").alias("run_ts"), F.get(part, 1).alias("job_id"),
         F.get(part, 2).cast("timestamp_ntz").alias("landed_at"), F.col("value").alias("content"),
+        F.col("_metadata.file_modification_time").alias("written"),
     )
-    latest = files.groupBy(*ARCHIVE_KEY).agg(F.max_by(F.struct("job_id", "landed_at", "content"), _order()).alias("w"))
+    newest = F.struct(_order(), "written")
+    latest = files.groupBy(*ARCHIVE_KEY).agg(F.max_by(F.struct("job_id", "landed_at", "content"), newest).alias("w"))
     return latest.select(*ARCHIVE_KEY, "w.*")
 
 
@@ -143,7 +149,8 @@ def incremental_archive(
     availableNow trigger.  Each micro-batch writes the archive files of its
     reports beside those of earlier batches, and readers take the latest run,
     so a late older run replaces nothing; a restart resumes after the last
-    committed batch, and a replayed batch writes the same files."""
+    committed batch, and a replayed batch adds its files again, of which readers
+    take one."""
     from holdfast.schemas import ENVELOPES
 
     reader = spark.readStream.schema(ENVELOPES)

@@ -4,6 +4,7 @@ out by hand."""
 import base64
 import datetime as dt
 import json
+import time
 import uuid
 
 from holdfast.plans import archive, diagnostics
@@ -44,6 +45,17 @@ def test_archive_keeps_every_report_and_the_latest_run(spark):
         assert [(str(r.job_id), r.refused) for r in refused] == [("13", "long_row")]
 
 
+def test_a_rerun_keeps_the_files_and_readers_take_the_newest(spark):
+    folder = f"{spark.sparkContext.getCheckpointDir()}/{uuid.uuid4().hex}"
+    written = []
+    for csv in (GOOD.replace("Lee", "Old"), GOOD):
+        archive.write_archive(archive.archive_files(spark.createDataFrame([landing("10", body(csv))], ENVELOPES)), folder)
+        written.append({r.path for r in spark.read.format("binaryFile").option("recursiveFileLookup", True).load(f"{folder}/files").select("path").collect()})
+        time.sleep(0.05)
+    assert written[0] < written[1]
+    assert [r.content for r in archive.read_archive(spark, folder).collect()] == [WEEKLY]
+
+
 def test_doubles_are_written_plainly(spark):
     texts = ["2", "61000183242", "0.0005", "1e16", "0.00001", "-12345678.25", "0", "1.5e300"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
