@@ -10,8 +10,13 @@ equal names do not clash; when several jobs of one report map to one name, the
 latest run wins, whatever order they are archived in.
 """
 
+import re
+import uuid
+from collections.abc import Iterator
+from pathlib import Path
+
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.text import dated_file_name, underscore_file_name, week_text
@@ -103,30 +108,59 @@ def _order() -> Column:
     return F.struct("run_ts", F.col("job_id").try_cast("decimal(38,0)"), "landed_at")
 
 
+_ESCAPED = re.compile(r"""[\x00-\x1f\x7f-\xff"#%'*/:=?\\{\[\]^]""")
+
+
+def _put_files(rows: DataFrame, keys: list[str], folder: str) -> None:
+    """Writes each row's content as a text file in the folder of its keys, as
+    Spark's text writer does, but from plain Python.  On a local or mounted path that
+    writer starts several processes for each file, to set its permissions."""
+    name = f"part-{uuid.uuid4().hex}.txt"
+
+    def value(v: object) -> str:
+        text = "" if v is None else str(v)
+        return _ESCAPED.sub(lambda c: f"%{ord(c[0]):02X}", text) or "__HIVE_DEFAULT_PARTITION__"
+
+    def put(part: Iterator[Row]) -> None:
+        for row in part:
+            to = Path(folder, *(f"{k}={value(row[k])}" for k in keys))
+            to.mkdir(parents=True, exist_ok=True)
+            begun = to / f".{uuid.uuid4().hex}"  # readers skip it, also if the task fails
+            begun.write_bytes(f"{row.content or ''}\n".encode())
+            begun.replace(to / name)
+
+    rows.foreachPartition(put)
+
+
 def write_archive(files: DataFrame, path: str) -> None:
     """Writes the latest run of each report and name under `<path>/files`, each
     into a folder of its own landing, and the refused reports with their reason
-    under `<path>/refused`.  A rerun adds files, of which readers take the newest.
+    under `<path>/refused`.  A rerun adds to both; read_archive takes the newest
+    files and read_refused each refused report once.
 
-    Tasks put their files in place themselves (the second commit algorithm), since
-    the driver would move them one by one."""
+    Tasks put all files in place themselves, also on other stores than mounted ones
+    (the second commit algorithm), since the driver would move them one by one."""
     files = files.persist(StorageLevel.DISK_ONLY)
+    commit = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
     try:
         latest = files.where("refused is null").groupBy(*ARCHIVE_KEY).agg(F.max_by(F.struct(*LANDING_KEY), _order()).alias("w")).select(*ARCHIVE_KEY, "w.*")
         landing = F.concat_ws("|", F.col("run_ts").cast("string"), "job_id", F.col("landed_at").cast("string"))
-        # The text writer ends the last line.
-        (
-            files.join(latest, [*ARCHIVE_KEY, *LANDING_KEY], "left_semi").select(*ARCHIVE_KEY, landing.alias("landing"), "content")
-            .write.mode("append").option("mapreduce.fileoutputcommitter.algorithm.version", "2")
-            .partitionBy(*ARCHIVE_KEY, "landing").text(f"{path}/files")
-        )
-        files.where("refused is not null").drop("content").write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("job_id").parquet(f"{path}/refused")
+        chosen = files.join(latest, [*ARCHIVE_KEY, *LANDING_KEY], "left_semi").select(*ARCHIVE_KEY, landing.alias("landing"), "content")
+        keys = [*ARCHIVE_KEY, "landing"]
+        if path.startswith("file:"):
+            _put_files(chosen, keys, re.sub("^file:/+", "/", f"{path}/files"))
+        else:  # the text writer ends the last line
+            chosen.write.mode("append").options(**commit).partitionBy(*keys).text(f"{path}/files")
+        files.where("refused is not null").drop("content").write.mode("append").options(**commit).parquet(f"{path}/refused")
     finally:
         files.unpersist()
 
 
+def read_refused(spark: SparkSession, path: str) -> DataFrame:
+    """The refused reports, one row per landing, with their reason."""
+    return spark.read.parquet(f"{path}/refused").dropDuplicates(LANDING_KEY)
+
+
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """The archive as one row per business unit, report and name: the landing of
     the latest run and its file's full text."""

@@ -56,6 +56,23 @@ def test_a_rerun_keeps_the_files_and_readers_take_the_newest(spark):
     assert [r.content for r in archive.read_archive(spark, folder).collect()] == [WEEKLY]
 
 
+def test_mounted_folders_get_the_same_files_and_refused_reports_count_once(spark):
+    rows = [
+        landing("10", body(GOOD, "Übersicht: 50%_x.csv")),
+        landing("11", body(GOOD), report="a/b"),
+        landing("12", body(GOOD.replace("20000000,2,", "20000000,2,,9")), unit=3),
+        landing("13", body(GOOD.replace("20000000,2,", "20000000,2,,9")), unit=4),
+    ]
+    plain = f"{spark.sparkContext.getCheckpointDir().removeprefix('file:')}/{uuid.uuid4().hex}"
+    mounted, found = f"file:{plain}-mounted", {}
+    for folder in (plain, mounted, mounted):
+        archive.write_archive(archive.archive_files(spark.createDataFrame(rows, ENVELOPES)), folder)
+        found[folder] = sorted(map(tuple, archive.read_archive(spark, folder).collect()))
+    assert found[plain] == found[mounted] and [r[-1] for r in found[mounted]] == [WEEKLY] * 2
+    assert {r[1] for r in found[mounted]} == {"0042", "a/b"}
+    assert sorted((str(r.job_id), r.refused) for r in archive.read_refused(spark, mounted).collect()) == [("12", "long_row"), ("13", "long_row")]
+
+
 def test_doubles_are_written_plainly(spark):
     texts = ["2", "61000183242", "0.0005", "1e16", "0.00001", "-12345678.25", "0", "1.5e300"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
