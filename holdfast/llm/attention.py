@@ -17,8 +17,13 @@ IDS = CLASSES * PLACES  # ids with a prediction of their own; the rest share the
 
 Model = dict[str, np.ndarray]
 
+LARGEST = 80.0  # exponent
+BLOCK = 64  # positions whose places are predicted by one product
+
+_TABLES = ("query", "key", "value", "direct")
 _LAG = np.arange(CONTEXT)[:, None] - np.arange(CONTEXT)
-_LATER = np.where(_LAG < 0, np.float32(-1e9), np.float32(0))
+_BACK = np.maximum(_LAG, 0)
+_EARLIER = (_LAG >= 0).astype(np.float32)
 
 
 def new_model(counts: np.ndarray | None = None, seed: int = 5) -> Model:
@@ -33,35 +38,61 @@ def new_model(counts: np.ndarray | None = None, seed: int = 5) -> Model:
     return model | {"lag": np.zeros(CONTEXT, np.float32)} | {n: v.astype(np.float32) for n, v in biases.items()}
 
 
-def _softmax(x: np.ndarray) -> np.ndarray:
-    x = np.exp(x - x.max(axis=-1, keepdims=True))
-    x /= x.sum(axis=-1, keepdims=True)
+def _exp(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """exp(x) and its sums over the last axis, by a product, which is faster than
+    sum().  Values beyond +-LARGEST, which a float's sum can't hold, count as that."""
+    x = np.exp(np.clip(x, -LARGEST, LARGEST))
+    return x, x @ np.ones(x.shape[-1], x.dtype)
+
+
+def _softmax(x: np.ndarray, share: float) -> np.ndarray:
+    """The softmax of the last axis, times share."""
+    x, total = _exp(x)
+    x *= (share / total)[..., None]
     return x
 
 
-def _attend(model: Model, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Attention weights and hidden vectors of windows of ids."""
-    scores = model["query"][ids] @ model["key"][ids].transpose(0, 2, 1)
-    scores *= np.float32(WIDTH**-0.5)
-    scores += model["lag"][np.maximum(_LAG, 0)] + _LATER
-    weights = _softmax(scores)
-    return weights, np.tanh(model["direct"][ids] + weights @ model["value"][ids])
+def _attend(model: Model, query: np.ndarray, key: np.ndarray, value: np.ndarray, direct: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Attention weights and hidden vectors of windows' last places, for which there
+    are query and direct vectors."""
+    last = slice(CONTEXT - query.shape[1], None)
+    weights = query @ key.transpose(0, 2, 1)
+    weights *= np.float32(WIDTH**-0.5)
+    weights += model["lag"][_BACK[last]]
+    np.exp(np.clip(weights, -LARGEST, LARGEST, out=weights), out=weights)
+    weights *= _EARLIER[last]
+    weights *= (1 / (weights @ np.ones(CONTEXT, weights.dtype)))[..., None]
+    return weights, np.tanh(direct + weights @ value)
+
+
+def _grouped(classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Blocks of positions of one class each, as their row numbers (-1 fills up a
+    block), and the class of each block.  Classes from CLASSES on are left out."""
+    order = np.argsort(classes.astype(np.int8), kind="stable")
+    counts = np.bincount(classes, minlength=CLASSES + 1)[:CLASSES]
+    blocks = -(-counts // BLOCK)
+    kind = np.repeat(np.arange(CLASSES), blocks)
+    first = (np.arange(len(kind)) - np.repeat(np.cumsum(blocks) - blocks, blocks)) * BLOCK
+    at = first[:, None] + np.arange(BLOCK)
+    start = np.repeat(np.cumsum(counts) - counts, blocks)[:, None]
+    return np.where(at < counts[kind][:, None], order[np.minimum(start + at, len(order) - 1)], -1), kind
 
 
 def log_probabilities(model: Model, ids: np.ndarray, targets: np.ndarray, scored: np.ndarray) -> np.ndarray:
-    """Natural log probabilities of the scored targets of windows."""
-    hidden = _attend(model, ids)[1][scored]
+    """Natural log probabilities of the scored targets of windows.  If no window
+    scores its first places, their hidden vectors are left out."""
+    first = 0 if scored[:, : CONTEXT - STEP].any() else CONTEXT - STEP
+    query, direct = (model[n].take(ids[:, first:], axis=0) for n in ("query", "direct"))
+    key, value = (model[n].take(ids, axis=0) for n in ("key", "value"))
+    hidden = _attend(model, query, key, value, direct)[1][scored[:, first:]]
     targets = targets[scored]
     logits = hidden @ model["classes"] + model["class_bias"]
     kind = targets // PLACES
-    out = logits[np.arange(len(targets)), kind] - np.log(np.exp(logits).sum(axis=1))
-    order = np.argsort(kind, kind="stable")
-    edges = np.searchsorted(kind[order], np.arange(CLASSES + 1))
-    for c in range(CLASSES):
-        rows = order[edges[c] : edges[c + 1]]
-        if len(rows):
-            logits = hidden[rows] @ model["places"][c] + model["place_bias"][c]
-            out[rows] += logits[np.arange(len(rows)), targets[rows] % PLACES] - np.log(np.exp(logits).sum(axis=1))
+    out = logits[np.arange(len(targets)), kind] - np.log(_exp(logits)[1])
+    rows, block = _grouped(kind)
+    logits = hidden[rows] @ model["places"][block] + model["place_bias"][block][:, None]
+    own = np.take_along_axis(logits, (targets[rows] % PLACES)[..., None], 2)[..., 0] - np.log(_exp(logits)[1])
+    out[rows[rows >= 0]] += own[rows >= 0]
     return out
 
 
@@ -69,51 +100,73 @@ def _gradients(model: Model, ids: np.ndarray, targets: np.ndarray) -> Model:
     """Gradients of the mean loss.  Negative ids fill up a window's end and count
     for nothing."""
     ids, padding = np.maximum(ids, 0), targets.ravel() < 0
-    count = np.float32(max(1, ids.size - padding.sum()))
-    weights, hidden = _attend(model, ids)
-    h, t = hidden.reshape(-1, WIDTH), targets.ravel()
-    kind, place = t // PLACES, t % PLACES
-    g = {n: np.zeros_like(v) for n, v in model.items()}
-    error = _softmax(h @ model["classes"] + model["class_bias"])
-    error[np.arange(len(t)), kind] -= 1
+    share = np.float32(1 / max(1, ids.size - padding.sum()))
+    query, key, value, direct = (model[n].take(ids, axis=0) for n in _TABLES)
+    weights, hidden = _attend(model, query, key, value, direct)
+    # A column of ones gives the biases' gradients; row -1 stands for no position.
+    h = np.zeros((ids.size + 1, WIDTH + 1), hidden.dtype)
+    h[:-1, :WIDTH], h[:-1, WIDTH] = hidden.reshape(-1, WIDTH), 1
+    t = np.append(targets.ravel(), 0)
+    kind = np.where(padding, CLASSES, t[:-1] // PLACES)
+    g = {}
+    error = _softmax(h[:-1, :WIDTH] @ model["classes"] + model["class_bias"], share)
+    error[np.arange(len(kind)), kind] -= share
     error[padding] = 0
-    g["classes"], g["class_bias"] = h.T @ error, error.sum(axis=0)
-    dh = error @ model["classes"].T
-    for c in range(CLASSES):
-        rows = np.flatnonzero(kind == c)
-        if len(rows):
-            error = _softmax(h[rows] @ model["places"][c] + model["place_bias"][c])
-            error[np.arange(len(rows)), place[rows]] -= 1
-            g["places"][c], g["place_bias"][c] = h[rows].T @ error, error.sum(axis=0)
-            dh[rows] += error @ model["places"][c].T
-    du = dh.reshape(hidden.shape) * (1 - hidden**2)
-    dw = du @ model["value"][ids].transpose(0, 2, 1)
-    ds = weights * (dw - (weights * dw).sum(axis=-1, keepdims=True))
-    summed = ds.sum(axis=0)
-    g["lag"] = np.array([np.trace(summed, -k) for k in range(CONTEXT)], np.float32)
-    ds *= np.float32(WIDTH**-0.5)
-    parts = {"direct": du, "value": weights.transpose(0, 2, 1) @ du, "query": ds @ model["key"][ids], "key": ds.transpose(0, 2, 1) @ model["query"][ids]}
-    order = np.argsort(ids, axis=None, kind="stable")
-    found, first = np.unique(ids.ravel()[order], return_index=True)
-    for n, part in parts.items():
-        g[n][found] = np.add.reduceat(part.reshape(-1, WIDTH)[order], first, axis=0)
-    return {n: v / count for n, v in g.items()}
+    found = h[:-1].T @ error
+    g["classes"], g["class_bias"] = found[:WIDTH], found[WIDTH]
+    dh = np.zeros((ids.size + 1, WIDTH), hidden.dtype)
+    np.matmul(error, model["classes"].T, out=dh[:-1])
+
+    rows, block = _grouped(kind)
+    own, places = h[rows], model["places"][block]
+    error = _softmax(own[..., :WIDTH] @ places + model["place_bias"][block][:, None], share)
+    error.reshape(-1, PLACES)[np.arange(rows.size), t[rows].ravel() % PLACES] -= share
+    dh[rows] += error @ places.transpose(0, 2, 1)
+    found = np.zeros((CLASSES, WIDTH + 1, PLACES), hidden.dtype)
+    if len(block):
+        first = np.flatnonzero(np.diff(block, prepend=-1))
+        found[block[first]] = np.add.reduceat(own.transpose(0, 2, 1) @ error, first)
+    g["places"], g["place_bias"] = found[:, :WIDTH], found[:, WIDTH]
+
+    du = dh[:-1].reshape(hidden.shape) * (1 - hidden**2)
+    dw = du @ value.transpose(0, 2, 1)
+    dw -= ((weights * dw) @ np.ones(CONTEXT, dw.dtype))[..., None]
+    dw *= weights
+    g["lag"] = np.bincount(_BACK.ravel(), dw.sum(axis=0).ravel(), CONTEXT).astype(du.dtype)  # later places have no weight
+    dw *= np.float32(WIDTH**-0.5)
+    parts = np.concatenate([dw @ key, dw.transpose(0, 2, 1) @ query, weights.transpose(0, 2, 1) @ du, du], axis=2).reshape(-1, 4 * WIDTH)
+    order = np.argsort(ids.astype(np.int16), axis=None, kind="stable")
+    sorted_ids = ids.ravel()[order]
+    first = np.flatnonzero(np.append(True, sorted_ids[1:] != sorted_ids[:-1]))
+    summed = np.zeros((IDS + 1, 4 * WIDTH), parts.dtype)
+    summed[sorted_ids[first]] = np.add.reduceat(parts[order], first, axis=0)
+    return g | {n: summed[:, k * WIDTH : (k + 1) * WIDTH] for k, n in enumerate(_TABLES)}
 
 
 def train(model: Model, windows: np.ndarray, passes: int, rate: float, batch: int = 16, seed: int = 0) -> Model:
     """Improves a copy of the model on windows of CONTEXT + 1 ids (Adam steps)."""
-    model = {n: v.copy() for n, v in model.items()}
-    mean, square = ({n: np.zeros_like(v) for n, v in model.items()} for _ in range(2))
+    flat = np.frombuffer(pack(model), np.float32).copy()
+    model = unpack(flat)  # views of the flat numbers
+    mean, square = np.zeros_like(flat), np.zeros_like(flat)
     draw, step = np.random.default_rng(seed), 0
     for _ in range(passes):
         order = draw.permutation(len(windows))
         for s in range(0, len(order), batch):
             rows = windows[order[s : s + batch]]
             step += 1
-            for n, g in _gradients(model, rows[:, :-1], rows[:, 1:]).items():
-                mean[n] += 0.1 * (g - mean[n])
-                square[n] += 0.01 * (g * g - square[n])
-                model[n] -= np.float32(rate) * (mean[n] / (1 - 0.9**step)) / (np.sqrt(square[n] / (1 - 0.99**step)) + 1e-8)
+            found = _gradients(model, rows[:, :-1], rows[:, 1:])
+            g = np.concatenate([found[n].ravel() for n in sorted(found)])
+            mean += np.float32(0.1) * (g - mean)
+            g *= g
+            g -= square
+            g *= np.float32(0.01)
+            square += g
+            np.multiply(square, np.float32(1 / (1 - 0.99**step)), out=g)
+            np.sqrt(g, out=g)
+            g += np.float32(1e-8)
+            np.divide(mean, g, out=g)
+            g *= np.float32(rate / (1 - 0.9**step))
+            flat -= g
     return model
 
 
@@ -121,7 +174,7 @@ def pack(model: Model) -> bytes:
     return b"".join(model[n].astype(np.float32).tobytes() for n in sorted(model))
 
 
-def unpack(data: bytes) -> Model:
+def unpack(data: bytes | np.ndarray) -> Model:
     out, at = {}, 0
     for n, like in sorted(new_model().items()):
         out[n] = np.frombuffer(data, np.float32, like.size, at).reshape(like.shape)

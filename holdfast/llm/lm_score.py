@@ -205,7 +205,9 @@ def learn_language(
             return pa.table({"shard": rows.column("shard")[:1], "n": [n], "model": [(total / n).astype(np.float32).tobytes()]})
 
         kind = "shard long, n long, model binary"
-        copies = windows.withColumn("shard", F.pmod(F.xxhash64("draw", F.lit(step)), F.lit(shards))).drop("draw").groupBy("shard").applyInArrow(improve, kind)
+        dealt = windows.select(F.pmod(F.xxhash64("draw", F.lit(step)), F.lit(shards)).alias("shard"), "window")
+        # A fixed number of partitions keeps small shards, which take long, out of one task.
+        copies = dealt.repartition(shards, "shard").groupBy("shard").applyInArrow(improve, kind)
         left = shards
         while left > 64:
             left = -(-left // 64)
@@ -224,9 +226,11 @@ def _text_scores(block: _Block, lm: LanguageModel) -> np.ndarray:
     flat, edges = _sequences(block, lm.ids)
     at, scored = attention.windows_of(edges[:-1], edges[1:] - 1)
     out = np.zeros(len(flat))
-    for s in range(0, len(at), 256):
-        rows, now = at[s : s + 256], scored[s : s + 256]
-        out[rows[now]] = attention.log_probabilities(lm.model, flat[rows], flat[rows + 1], now)
+    begins = scored[:, 0]  # a text's first window scores all its places
+    for group in (np.flatnonzero(begins), np.flatnonzero(~begins)):
+        for s in range(0, len(group), 256):
+            rows, now = at[group[s : s + 256]], scored[group[s : s + 256]]
+            out[rows[now]] = attention.log_probabilities(lm.model, flat[rows], flat[rows + 1], now)
     sums = np.append(0, np.cumsum(out))
     result = sums[edges[1:]] - sums[edges[:-1]]
     per_word = np.append(0, np.cumsum(lm.rest[block.subwords]))

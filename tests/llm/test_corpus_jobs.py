@@ -274,6 +274,16 @@ def test_attention_gradients_and_windows():
     assert sorted(at[scored].tolist()) == list(range(200))
 
 
+def test_windows_that_score_their_last_places_compute_no_others(monkeypatch):
+    draw, sizes, attend = np.random.default_rng(6), [], attention._attend
+    ids = draw.integers(0, attention.IDS + 1, (5, attention.CONTEXT + 1))
+    last = np.tile(np.arange(attention.CONTEXT) >= attention.CONTEXT - attention.STEP, (5, 1))
+    monkeypatch.setattr(attention, "_attend", lambda *a: (found := attend(*a), sizes.append(found[1].shape[1]))[0])
+    every, some = (attention.log_probabilities(attention.new_model(), ids[:, :-1], ids[:, 1:], s) for s in (last | True, last))
+    assert sizes == [attention.CONTEXT, attention.STEP]
+    assert np.allclose(every.reshape(5, -1)[last], some.ravel(), atol=1e-5)
+
+
 def test_training_windows_predict_every_id_once():
     lengths = [2, 3, 33, 34, 65, 500]
     flat, edges = np.arange(sum(lengths)), np.append(0, np.cumsum(lengths))
