@@ -143,15 +143,17 @@ def write_archive(files: DataFrame, path: str) -> None:
     files = files.persist(StorageLevel.DISK_ONLY)
     commit = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
     try:
+        files.where("refused is not null").drop("content").write.mode("append").options(**commit).parquet(f"{path}/refused")
         latest = files.where("refused is null").groupBy(*ARCHIVE_KEY).agg(F.max_by(F.struct(*LANDING_KEY), _order()).alias("w")).select(*ARCHIVE_KEY, "w.*")
         landing = F.concat_ws("|", F.col("run_ts").cast("string"), "job_id", F.col("landed_at").cast("string"))
         chosen = files.join(latest, [*ARCHIVE_KEY, *LANDING_KEY], "left_semi").select(*ARCHIVE_KEY, landing.alias("landing"), "content")
         keys = [*ARCHIVE_KEY, "landing"]
-        if path.startswith("file:"):
+        # A path without a scheme is on the store that the session's settings name.
+        beside = files.sparkSession.read.schema("refused string").parquet(f"{path}/refused").inputFiles()
+        if beside and beside[0].startswith("file:"):
             _put_files(chosen, keys, re.sub("^file:/+", "/", f"{path}/files"))
         else:  # the text writer ends the last line
             chosen.write.mode("append").options(**commit).partitionBy(*keys).text(f"{path}/files")
-        files.where("refused is not null").drop("content").write.mode("append").options(**commit).parquet(f"{path}/refused")
     finally:
         files.unpersist()
 

@@ -6,6 +6,7 @@ import datetime as dt
 import json
 import time
 import uuid
+from pathlib import Path
 
 from holdfast.plans import archive, diagnostics
 from holdfast.schemas import ENVELOPES
@@ -63,12 +64,15 @@ def test_mounted_folders_get_the_same_files_and_refused_reports_count_once(spark
         landing("12", body(GOOD.replace("20000000,2,", "20000000,2,,9")), unit=3),
         landing("13", body(GOOD.replace("20000000,2,", "20000000,2,,9")), unit=4),
     ]
-    plain = f"{spark.sparkContext.getCheckpointDir().removeprefix('file:')}/{uuid.uuid4().hex}"
-    mounted, found = f"file:{plain}-mounted", {}
-    for folder in (plain, mounted, mounted):
+    base = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    spark.conf.set("fs.viewfs.mounttable.archives.link./in", f"file:{base}")
+    name, found = uuid.uuid4().hex, {}
+    store, mounted, plain = f"viewfs://archives/in/{name}-store", f"file:{base}/{name}", f"{base}/{name}-plain"
+    for folder in (store, mounted, mounted, plain):
         archive.write_archive(archive.archive_files(spark.createDataFrame(rows, ENVELOPES)), folder)
         found[folder] = sorted(map(tuple, archive.read_archive(spark, folder).collect()))
-    assert found[plain] == found[mounted] and [r[-1] for r in found[mounted]] == [WEEKLY] * 2
+    assert found[store] == found[mounted] == found[plain] and [r[-1] for r in found[mounted]] == [WEEKLY] * 2
+    assert len(list(Path(base, name).rglob("*.txt"))) == 4 and not list(Path(base, name, "files").rglob("*.crc"))
     assert {r[1] for r in found[mounted]} == {"0042", "a/b"}
     assert sorted((str(r.job_id), r.refused) for r in archive.read_refused(spark, mounted).collect()) == [("12", "long_row"), ("13", "long_row")]
 
