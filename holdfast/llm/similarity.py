@@ -12,6 +12,9 @@ leads most of its lists, so that a large group of near copies becomes one
 component without comparing all its pairs.  A set takes over the links of the
 sets it is connected with; only pairs whose components still differ are
 compared in the second step.
+
+Texts are large, so they are read for likely pairs only.  A sketch of each set
+rules out most others, and never one that is similar enough.
 """
 
 from collections.abc import Callable, Iterator
@@ -22,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.llm.components import connected_components
+from holdfast.llm.ids import rows_near_ids
 from holdfast.llm.store import saved
 from holdfast.llm.words import blocks, mix, shingles, tokenize
 
@@ -49,6 +53,22 @@ def _set_id(found: np.ndarray) -> int:
     return int(mix(np.array([np.bitwise_xor.reduce(mix(found + np.uint64(len(found))))], np.uint64))[0] >> np.uint64(1))
 
 
+def sketch(found: np.ndarray) -> bytes:
+    """For each of some hash places, whether an odd number of the set's shingles
+    is there.  There are as many places as shingles at least."""
+    places = 1 << max(6, (len(found) - 1).bit_length())
+    odd = np.bincount((found & np.uint64(places - 1)).astype(np.int64), minlength=places) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
+
+
+def least_difference(a: bytes, b: bytes) -> int:
+    """How many shingles at least are in only one of two sets, by their sketches."""
+    x, y = sorted((np.frombuffer(s, np.uint8) for s in (a, b)), key=len)
+    while len(y) > len(x):
+        y = y[: len(y) // 2] ^ y[len(y) // 2 :]
+    return int(np.bitwise_count(x ^ y).sum())
+
+
 def _summed(df: DataFrame, values: Callable[[pa.RecordBatch], Iterator[np.ndarray]]) -> np.ndarray:
     """COUNTERS counts of hash values, saturated at 65535 a partition and added up by slices."""
 
@@ -77,26 +97,40 @@ def _alike(a: Column, b: Column, percent: int) -> Column:
     return F.least(a, b) * 100 >= F.greatest(a, b) * percent
 
 
+def _likely(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of sets that can reach the similarity by their sketches."""
+    for side in "ab":
+        pairs = pairs.join(sets.select(F.col("set").alias(side), F.col("n").alias(f"n_{side}"), F.col("sketch").alias(f"sketch_{side}")), side)
+
+    def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = (batch.column("n_a").to_numpy() + batch.column("n_b").to_numpy()).tolist()
+            sketches = (batch.column(c).to_pylist() for c in ("sketch_a", "sketch_b"))
+            keep = [least_difference(x, y) * (100 + percent) <= n * (100 - percent) for n, x, y in zip(sizes, *sketches)]
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    return pairs.select("a", "b", "n_a", "n_b", "sketch_a", "sketch_b").mapInArrow(likely, "a long, b long")
+
+
 def _set_texts(rows: DataFrame, sets: DataFrame, pairs: DataFrame, width: int) -> DataFrame:
-    """One text for each set that the pairs name.  The sets' smallest ids find the
-    rows, so that other texts are neither hashed again nor, while the ids are few,
-    moved; as an id may have several texts, each row's set is checked."""
+    """One text for each set that the pairs name.  A filter of the sets' smallest
+    ids finds the rows, so that other texts are neither moved nor, but for a few,
+    hashed again; as an id may have several texts, each row's set is checked."""
     named = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
     wanted = saved(named.join(sets, "set").select("set", F.coalesce("least", F.lit(0)).alias("key")), "compared-sets")
-    found = rows.withColumn("key", F.coalesce("id", F.lit(0))).join(wanted.select("key").distinct(), "key", "left_semi")
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             numbers = [_set_id(found) if len(found) else None for found in shingle_sets(batch.column("text"), width)]
             yield pa.RecordBatch.from_arrays([pa.array(numbers, pa.int64()), batch.column("text")], names=["set", "text"])
 
-    texts = found.select("text").mapInArrow(number, "set long, text string")
+    texts = rows_near_ids(rows, wanted.select(F.col("key").alias("id")), "id").select("text").mapInArrow(number, "set long, text string")
     return saved(texts.join(wanted.select("set"), "set", "left_semi").dropDuplicates(["set"]), "set-texts")
 
 
 def _compared(pairs: DataFrame, rows: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (a, b) of sets that reach the similarity."""
-    pairs = saved(pairs, "set-pairs")
+    pairs = saved(_likely(pairs, sets, percent), "set-pairs")
     texts = _set_texts(rows, sets, pairs, width)
     both = pairs.join(texts.select(F.col("set").alias("a"), F.col("text").alias("text_a")), "a")
     both = both.join(texts.select(F.col("set").alias("b"), F.col("text").alias("text_b")), "b").select("a", "b", "text_a", "text_b")
@@ -129,18 +163,20 @@ def similar_documents(
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = {"id": batch.column("id"), "n": [], "set": [], "first": []}
+            out = {"id": batch.column("id"), "n": [], "set": [], "sketch": [], "first": []}
             for found in shingle_sets(batch.column("text"), width):
                 n = len(found)
                 order = found[np.argsort(frequency.value[(found & np.uint64(COUNTERS - 1)).astype(np.int64)], kind="stable")]
                 out["n"].append(n)
                 out["set"].append(_set_id(found) if n else None)
+                out["sketch"].append(sketch(found) if n else None)
                 out["first"].append(order[: n - -(-n * percent // 100) + 1].view(np.int64) if n else [])
-            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()))
+            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([pa.array(v, k) if isinstance(v, list) else v for v, k in zip(out.values(), kinds)], names=list(out))
 
-    indexed = saved(rows.mapInArrow(index, "id long, n long, set long, first array<long>"), "shingle-index")
-    sets = indexed.where("n > 0").groupBy("set").agg(F.min("id").alias("least"))
+    indexed = saved(rows.mapInArrow(index, "id long, n long, set long, sketch binary, first array<long>"), "shingle-index")
+    sets = indexed.where("n > 0").groupBy("set").agg(F.min("id").alias("least"), F.first("n").alias("n"), F.first("sketch").alias("sketch"))
+    sets = saved(sets, "shingle-sets")
 
     # Lists that only one set is in can't link anything.
     entries = indexed.select("set", "n", F.size("first").alias("indexed"), F.posexplode("first").alias("at", "shingle"))
@@ -173,7 +209,7 @@ def similar_documents(
 
     links = saved(links.unionByName(more), "all-links")
     groups = connected_components(links).select(F.col("node").alias("set"), F.col("component").alias("group"))
-    grouped = sets.join(groups, "set", "left").withColumn("group", F.coalesce("group", "set"))
+    grouped = sets.select("set", "least").join(groups, "set", "left").withColumn("group", F.coalesce("group", "set"))
     smallest = grouped.groupBy("group").agg(F.min("least").alias("component_id"))
     found = indexed.select("id", "n", "set").join(grouped.select("set", "group").join(smallest, "group"), "set", "left")
     return found.select(F.col("id").alias(id), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"))

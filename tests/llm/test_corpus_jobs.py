@@ -13,9 +13,10 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from holdfast.llm import attention, lm_score, mixing, passages, toxicity
+from holdfast.llm import attention, lm_score, mixing, passages, similarity, toxicity
 from holdfast.llm.components import connected_components
 from holdfast.llm.decontamination import benchmark_overlaps, parts_of, seeds_of, without_benchmark
+from holdfast.llm.ids import rows_near_ids
 from holdfast.llm.language import identify_language, learn_profiles
 from holdfast.llm.lm_score import learn_language, score_language
 from holdfast.llm.passages import repeated_passages, without_repeated_passages
@@ -158,6 +159,42 @@ def test_similar_documents_equal_brute_force(spark):
     assert similar_documents(docs.limit(0)).count() == 0
 
 
+def test_rows_are_found_by_their_ids(spark):
+    rows = spark.createDataFrame([(i, str(i)) for i in [*range(-500, 500), 7, None]], "id long, text string")
+    asked = spark.createDataFrame([(-3,), (7,), (7,), (499,), (10**12,)], "id long")
+    assert sorted(r.text for r in rows_near_ids(rows, asked, "id").collect()) == ["-3", "499", "7", "7"]
+    nulls = rows_near_ids(rows, spark.createDataFrame([(None,)], "id long"), "id").collect()
+    assert sorted(str(r.id) for r in nulls) == ["0", "None"]
+    assert rows_near_ids(rows, asked.limit(0), "id").count() == 0
+
+
+def test_only_texts_that_can_be_similar_are_compared(spark, monkeypatch):
+    common = prose(30, 1)  # enough for shared index entries, too little for a link
+    texts = [(i, f"{common} {prose(20, i + 10)}") for i in range(20)] + [(20, f"{common} {prose(20, 10)} more")]
+    written, save = {}, similarity.saved
+
+    def spy(df, name):
+        out = save(df, name)
+        written[name] = written.get(name, 0) + out.count()
+        return out
+
+    monkeypatch.setattr(similarity, "saved", spy)
+    rows = similar_documents(table(spark, texts)).collect()
+    assert sorted(r.component_id for r in rows) == [0, *range(20)]
+    assert written["set-texts"] == 2
+
+
+def test_sketches_never_overstate_a_difference():
+    draw = np.random.default_rng(8)
+    for n in (1, 3, 64, 65, 400, 3000):
+        x = np.unique(draw.integers(0, 2**63, n).astype(np.uint64))
+        y = np.append(x[n // 10 :], draw.integers(0, 2**63, n // 7).astype(np.uint64))
+        other = draw.integers(0, 2**63, 2 * n).astype(np.uint64)
+        assert similarity.least_difference(similarity.sketch(x), similarity.sketch(y)) <= len(np.setxor1d(x, y))
+        assert similarity.least_difference(similarity.sketch(x), similarity.sketch(other)) <= 3 * n
+        assert n < 64 or similarity.least_difference(similarity.sketch(x), similarity.sketch(other)) > n // 3
+
+
 def test_the_corpus_keeps_one_of_texts_that_share_most_runs_of_five_words(spark):
     words = prose(50, 8).split()
     changed = [*words[:25], "other", *words[26:]]  # shares 41 of 51 runs of five words, 43 of 51 of four
