@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.llm.ids import rows_near_ids
 from holdfast.llm.store import saved
 from holdfast.llm.words import blocks, shingles, tokenize
 
@@ -89,7 +90,8 @@ def _exact_passages(rows: DataFrame, shared: DataFrame, least_words: int) -> Dat
     a change: doc, row (the text's hash), source, from and to.  `shared` has the
     seeds that several documents have, with their documents."""
     known = shared.groupBy("doc").agg(F.collect_set("seed").alias("seeds"))
-    runs = saved(rows.withColumn("row", F.xxhash64("text")).join(known, "doc").mapInArrow(_whole_runs(least_words), "run long, doc long, row long, at long"), "passage-runs")
+    repeating = rows_near_ids(rows, shared, "doc").withColumn("row", F.xxhash64("text"))
+    runs = saved(repeating.join(known, "doc").mapInArrow(_whole_runs(least_words), "run long, doc long, row long, at long"), "passage-runs")
     first = runs.groupBy("run").agg(F.min("doc").alias("source"), F.max("doc").alias("last")).where("source != last")
     places = runs.join(first, "run").where("doc != source").groupBy("doc", "row", "source").agg(F.collect_set("at").alias("places"))
 
@@ -221,7 +223,7 @@ def repeated_passages(
     rows = documents.select(F.col(id).cast("long").alias("doc"), F.col(text).alias("text")).dropna()
     seeds = saved(rows.mapInArrow(_seeds, "seed long, doc long, at long"), "passage-seeds")
     first = seeds.groupBy("seed").agg(F.min(F.struct("doc", "at")).alias("first"), F.max("doc").alias("last")).where("first.doc != last")
-    shared = seeds.join(first, "seed")
+    shared = saved(seeds.join(first.drop("last"), "seed"), "shared-seeds")
     matches = shared.where("doc != first.doc")
     matches = matches.groupBy("doc", F.col("first.doc").alias("source")).agg(F.collect_list(F.struct("at", F.col("first.at").alias("source_at"))).alias("matches"))
 
@@ -238,21 +240,25 @@ def repeated_passages(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words, last = [], None
+            words, last = [], None  # each piece's words, with a space between them
             for content, s, e in zip(*(batch.column(c).to_pylist() for c in ("text", "from", "to"))):
                 if content is not last:
                     split, last = _WORD.findall(content), content
-                words.append(split[s:e])
-            yield pa.RecordBatch.from_arrays([batch.column("doc"), batch.column("from"), batch.column("to"), pa.array(words, pa.list_(pa.string()))], names=["doc", "from", "to", "words"])
+                words.append(" ".join(split[s:e]))
+            kept = ["doc", "from", "to", "later", "earlier"]
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(words, pa.string())], names=[*kept, "words"])
 
     def side(doc: str, start: str, end: str) -> DataFrame:
-        return found.select(F.col(doc).alias("doc"), F.greatest(F.col(start) - MARGIN, F.lit(0)).alias("from"), (F.col(end) + MARGIN).alias("to"))
+        place = [F.col(doc).alias("doc"), F.greatest(F.col(start) - MARGIN, F.lit(0)).alias("from"), (F.col(end) + MARGIN).alias("to")]
+        return found.select(*place, F.lit(doc == "doc").alias("later"), F.lit(doc == "source").alias("earlier"))
 
-    asked = side("doc", "a_from", "a_to").union(side("source", "b_from", "b_to")).distinct()
-    pieces = saved(asked.join(rows, "doc").mapInArrow(cut, "doc long, from long, to long, words array<string>").distinct(), "passage-words")
+    asked = side("doc", "a_from", "a_to").union(side("source", "b_from", "b_to"))
+    asked = asked.groupBy("doc", "from", "to").agg(F.max("later").alias("later"), F.max("earlier").alias("earlier"))
+    pieces = asked.join(rows_near_ids(rows, asked, "doc"), "doc").mapInArrow(cut, "doc long, from long, to long, later boolean, earlier boolean, words string")
+    pieces = saved(pieces.distinct(), "passage-words")
 
     def piece(prefix: str, doc: str) -> DataFrame:
-        return pieces.select(F.col("doc").alias(doc), F.col("from").alias(f"{prefix}_start"), F.col("to").alias(f"{prefix}_end"), F.col("words").alias(f"{prefix}_words"))
+        return pieces.where("later" if doc == "doc" else "earlier").select(F.col("doc").alias(doc), F.col("from").alias(f"{prefix}_start"), F.col("to").alias(f"{prefix}_end"), F.col("words").alias(f"{prefix}_words"))
 
     for prefix in "ab":
         found = found.withColumn(f"{prefix}_start", F.greatest(F.col(f"{prefix}_from") - MARGIN, F.lit(0))).withColumn(f"{prefix}_end", F.col(f"{prefix}_to") + MARGIN)
@@ -263,9 +269,10 @@ def repeated_passages(
             out = []
             for r in batch.to_pylist():
                 chain = tuple(r[f"{side}_{end}"] - r[f"{side}_start"] for side in "ab" for end in ("from", "to"))
-                s, e, equal = align(r["a_words"], r["b_words"], chain, least_words, least_equal)
+                a_words, b_words = (r[c].split(" ") if r[c] else [] for c in ("a_words", "b_words"))
+                s, e, equal = align(a_words, b_words, chain, least_words, least_equal)
                 if e - s >= least_words and equal >= least_equal:
-                    out.append((r["doc"], r["source"], r["a_start"] + s, e - s, equal, " ".join(r["a_words"][s:e])))
+                    out.append((r["doc"], r["source"], r["a_start"] + s, e - s, equal, " ".join(a_words[s:e])))
             kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.string())
             names = ["doc", "source_id", "first_word", "n_words", "equal_words", "passage"]
             yield pa.RecordBatch.from_arrays([pa.array([o[i] for o in out], k) for i, k in enumerate(kinds)], names=names)
@@ -275,6 +282,7 @@ def repeated_passages(
     covered = aligned.select("doc", F.col("first_word").alias("start"), (F.col("first_word") + F.col("n_words")).alias("end"))
     exact = _exact_passages(rows, shared, least_words)
     exact = exact.join(covered, (exact["doc"] == covered["doc"]) & (F.col("start") <= F.col("from")) & (F.col("end") >= F.col("to")), "left_anti")
+    exact = saved(exact, "exact-passages")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -283,7 +291,7 @@ def repeated_passages(
             columns = [batch.column("doc"), batch.column("source"), batch.column("from"), pa.array(lengths, pa.int64()), pa.array([1.0] * len(lengths), pa.float64()), pa.array(passages, pa.string())]
             yield pa.RecordBatch.from_arrays(columns, names=["doc", "source_id", "first_word", "n_words", "equal_words", "passage"])
 
-    more = exact.join(rows.withColumn("row", F.xxhash64("text")), ["doc", "row"]).mapInArrow(read, kinds).distinct()
+    more = exact.join(rows_near_ids(rows, exact, "doc").withColumn("row", F.xxhash64("text")), ["doc", "row"]).mapInArrow(read, kinds).distinct()
     return aligned.unionByName(more).withColumnRenamed("doc", id)
 
 

@@ -234,6 +234,20 @@ def test_exact_passages_are_found_whose_parts_stand_in_earlier_documents(spark):
     assert found == {(3, 2, 30, 50, " ".join(shared)), (5, 4, 30, 70, " ".join(parts[5]))}
 
 
+def test_texts_that_share_no_passage_are_not_moved(spark, monkeypatch):
+    found = []
+
+    def spy(rows, ids, id):
+        found.append(rows_near_ids(rows, ids, id))
+        return found[-1]
+
+    monkeypatch.setattr(passages, "rows_near_ids", spy)
+    shared = prose(60, 97)
+    texts = [(i, prose(60, i + 300)) for i in range(30)] + [(30, f"{shared} {prose(9, 1)}"), (31, f"{prose(9, 2)} {shared}")]
+    assert [(r.doc_id, r.source_id) for r in repeated_passages(table(spark, texts)).collect()] == [(31, 30)]
+    assert [rows.count() for rows in found] == [2, 2, 0]
+
+
 def test_benchmark_copies_with_changed_words_are_found(spark):
     item = prose(30, 50)
     changed = item.split()
