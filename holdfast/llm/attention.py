@@ -18,7 +18,6 @@ IDS = CLASSES * PLACES  # ids with a prediction of their own; the rest share the
 Model = dict[str, np.ndarray]
 
 LARGEST = 80.0  # exponent
-BLOCK = 64  # positions whose places are predicted by one product
 
 _TABLES = ("query", "key", "value", "direct")
 _LAG = np.arange(CONTEXT)[:, None] - np.arange(CONTEXT)
@@ -39,14 +38,15 @@ def new_model(counts: np.ndarray | None = None, seed: int = 5) -> Model:
 
 
 def _exp(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """exp(x) and its sums over the last axis, by a product, which is faster than
-    sum().  Values beyond +-LARGEST, which a float's sum can't hold, count as that."""
-    x = np.exp(np.clip(x, -LARGEST, LARGEST))
+    """exp(x), in x's place, and its sums over the last axis, by a product, which is
+    faster than sum().  Values beyond +-LARGEST, which a float's sum can't hold, count
+    as that."""
+    np.exp(np.clip(x, -LARGEST, LARGEST, out=x), out=x)
     return x, x @ np.ones(x.shape[-1], x.dtype)
 
 
 def _softmax(x: np.ndarray, share: float) -> np.ndarray:
-    """The softmax of the last axis, times share."""
+    """The softmax of the last axis, times share, in x's place."""
     x, total = _exp(x)
     x *= (share / total)[..., None]
     return x
@@ -65,17 +65,20 @@ def _attend(model: Model, query: np.ndarray, key: np.ndarray, value: np.ndarray,
     return weights, np.tanh(direct + weights @ value)
 
 
-def _grouped(classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Blocks of positions of one class each, as their row numbers (-1 fills up a
-    block), and the class of each block.  Classes from CLASSES on are left out."""
-    order = np.argsort(classes.astype(np.int8), kind="stable")
-    counts = np.bincount(classes, minlength=CLASSES + 1)[:CLASSES]
-    blocks = -(-counts // BLOCK)
-    kind = np.repeat(np.arange(CLASSES), blocks)
-    first = (np.arange(len(kind)) - np.repeat(np.cumsum(blocks) - blocks, blocks)) * BLOCK
-    at = first[:, None] + np.arange(BLOCK)
-    start = np.repeat(np.cumsum(counts) - counts, blocks)[:, None]
-    return np.where(at < counts[kind][:, None], order[np.minimum(start + at, len(order) - 1)], -1), kind
+def _by_class(kind: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The positions whose class is below CLASSES, sorted by it, and the edges of the
+    classes among them."""
+    edges = np.append(0, np.cumsum(np.bincount(kind, minlength=CLASSES + 1)[:CLASSES]))
+    return np.argsort(kind.astype(np.int8), kind="stable")[: edges[-1]], edges
+
+
+def _place_logits(model: Model, hidden: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """Logits of the places in each position's class; hidden is sorted by class."""
+    out = np.empty((len(hidden), PLACES), hidden.dtype)
+    for places, start, end in zip(model["places"], edges[:-1], edges[1:]):
+        np.matmul(hidden[start:end], places, out=out[start:end])
+    out += np.repeat(model["place_bias"], np.diff(edges), axis=0)
+    return out
 
 
 def log_probabilities(model: Model, ids: np.ndarray, targets: np.ndarray, scored: np.ndarray) -> np.ndarray:
@@ -89,10 +92,10 @@ def log_probabilities(model: Model, ids: np.ndarray, targets: np.ndarray, scored
     logits = hidden @ model["classes"] + model["class_bias"]
     kind = targets // PLACES
     out = logits[np.arange(len(targets)), kind] - np.log(_exp(logits)[1])
-    rows, block = _grouped(kind)
-    logits = hidden[rows] @ model["places"][block] + model["place_bias"][block][:, None]
-    own = np.take_along_axis(logits, (targets[rows] % PLACES)[..., None], 2)[..., 0] - np.log(_exp(logits)[1])
-    out[rows[rows >= 0]] += own[rows >= 0]
+    rows, edges = _by_class(kind)
+    logits = _place_logits(model, hidden[rows], edges)
+    out[rows] += logits[np.arange(len(rows)), targets[rows] % PLACES]
+    out[rows] -= np.log(_exp(logits)[1])
     return out
 
 
@@ -103,43 +106,40 @@ def _gradients(model: Model, ids: np.ndarray, targets: np.ndarray) -> Model:
     share = np.float32(1 / max(1, ids.size - padding.sum()))
     query, key, value, direct = (model[n].take(ids, axis=0) for n in _TABLES)
     weights, hidden = _attend(model, query, key, value, direct)
-    # A column of ones gives the biases' gradients; row -1 stands for no position.
-    h = np.zeros((ids.size + 1, WIDTH + 1), hidden.dtype)
-    h[:-1, :WIDTH], h[:-1, WIDTH] = hidden.reshape(-1, WIDTH), 1
-    t = np.append(targets.ravel(), 0)
-    kind = np.where(padding, CLASSES, t[:-1] // PLACES)
+    # A column of ones gives the biases' gradients.
+    h = np.ones((ids.size, WIDTH + 1), hidden.dtype)
+    h[:, :WIDTH] = hidden.reshape(-1, WIDTH)
+    t = targets.ravel()
+    kind = np.where(padding, CLASSES, t // PLACES)
     g = {}
-    error = _softmax(h[:-1, :WIDTH] @ model["classes"] + model["class_bias"], share)
+    error = _softmax(h[:, :WIDTH] @ model["classes"] + model["class_bias"], share)
     error[np.arange(len(kind)), kind] -= share
     error[padding] = 0
-    found = h[:-1].T @ error
+    found = h.T @ error
     g["classes"], g["class_bias"] = found[:WIDTH], found[WIDTH]
-    dh = np.zeros((ids.size + 1, WIDTH), hidden.dtype)
-    np.matmul(error, model["classes"].T, out=dh[:-1])
-
-    rows, block = _grouped(kind)
-    own, places = h[rows], model["places"][block]
-    error = _softmax(own[..., :WIDTH] @ places + model["place_bias"][block][:, None], share)
-    error.reshape(-1, PLACES)[np.arange(rows.size), t[rows].ravel() % PLACES] -= share
-    dh[rows] += error @ places.transpose(0, 2, 1)
-    found = np.zeros((CLASSES, WIDTH + 1, PLACES), hidden.dtype)
-    if len(block):
-        first = np.flatnonzero(np.diff(block, prepend=-1))
-        found[block[first]] = np.add.reduceat(own.transpose(0, 2, 1) @ error, first)
+    dh = error @ model["classes"].T
+
+    rows, edges = _by_class(kind)
+    own = h[rows]
+    error = _softmax(_place_logits(model, own[:, :WIDTH], edges), share)
+    error[np.arange(len(rows)), t[rows] % PLACES] -= share
+    found, back = np.empty((CLASSES, WIDTH + 1, PLACES), hidden.dtype), np.empty((len(rows), WIDTH), hidden.dtype)
+    for k, (start, end) in enumerate(zip(edges[:-1], edges[1:])):
+        np.matmul(own[start:end].T, error[start:end], out=found[k])
+        np.matmul(error[start:end], model["places"][k].T, out=back[start:end])
+    dh[rows] += back
     g["places"], g["place_bias"] = found[:, :WIDTH], found[:, WIDTH]
 
-    du = dh[:-1].reshape(hidden.shape) * (1 - hidden**2)
+    du = dh.reshape(hidden.shape) * (1 - hidden**2)
     dw = du @ value.transpose(0, 2, 1)
     dw -= ((weights * dw) @ np.ones(CONTEXT, dw.dtype))[..., None]
     dw *= weights
     g["lag"] = np.bincount(_BACK.ravel(), dw.sum(axis=0).ravel(), CONTEXT).astype(du.dtype)  # later places have no weight
     dw *= np.float32(WIDTH**-0.5)
-    parts = np.concatenate([dw @ key, dw.transpose(0, 2, 1) @ query, weights.transpose(0, 2, 1) @ du, du], axis=2).reshape(-1, 4 * WIDTH)
-    order = np.argsort(ids.astype(np.int16), axis=None, kind="stable")
-    sorted_ids = ids.ravel()[order]
-    first = np.flatnonzero(np.append(True, sorted_ids[1:] != sorted_ids[:-1]))
-    summed = np.zeros((IDS + 1, 4 * WIDTH), parts.dtype)
-    summed[sorted_ids[first]] = np.add.reduceat(parts[order], first, axis=0)
+    parts = np.concatenate([dw @ key, dw.transpose(0, 2, 1) @ query, weights.transpose(0, 2, 1) @ du, du], axis=2)
+    summed = np.zeros((IDS + 1) * 4 * WIDTH, parts.dtype)
+    np.add.at(summed, (ids[..., None] * (4 * WIDTH) + np.arange(4 * WIDTH)).ravel(), parts.ravel())
+    summed = summed.reshape(IDS + 1, 4 * WIDTH)
     return g | {n: summed[:, k * WIDTH : (k + 1) * WIDTH] for k, n in enumerate(_TABLES)}
 
 

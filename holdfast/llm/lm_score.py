@@ -9,12 +9,14 @@ round.  A text is scored in overlapping windows that score each token once.
 import base64
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from holdfast.llm import attention
 from holdfast.llm.store import saved
@@ -26,12 +28,14 @@ END = 0  # model id of a text's end, which also stands before its start
 OTHER = attention.IDS  # model id of all subwords without one of their own
 
 # A word with at least this share of all tokens is looked up in memory; there can
-# be only 1 / FREQUENT of them.
-FREQUENT = 5e-6
+# be only 1 / FREQUENT of them, of 16 bytes each.  Each other word of a text moves
+# in a shuffle.
+FREQUENT = 5e-7
 WINDOWS_PER_SHARD = 32_768
+WINDOWS_PER_RUN = 64  # consecutive windows of a text that go to one shard
 LEAST_STEPS = 500  # training steps of a shard in each round
 
-_WORD, _SUBWORD, _TEXT = 0, 1, 2
+_WORD, _SUBWORD, _TEXT, _WINDOW = 0, 1, 2, 3
 
 
 @lru_cache(maxsize=1)
@@ -85,14 +89,38 @@ def _training_windows(flat: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray,
     """Consecutive windows of texts' model ids, in which each id but a text's
     first is predicted once: the windows, filled up with -1, and the text and
     the number in it of each."""
-    count = -(-(np.diff(edges) - 1) // attention.CONTEXT)
-    row = np.repeat(np.arange(len(count)), count)
-    number = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
+    row, number = _numbered(edges, attention.CONTEXT)
     at = (edges[row] + number * attention.CONTEXT)[:, None] + np.arange(attention.CONTEXT + 1)
     end = edges[row + 1][:, None]
     return np.where(at < end, flat[np.minimum(at, end - 1)], -1).astype(np.int16), row, number
 
 
+def _numbered(edges: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The text and the number in it of each part that predicts `size` ids."""
+    count = -(-(np.diff(edges) - 1) // size)
+    row = np.repeat(np.arange(len(count)), count)
+    return row, np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
+
+
+def _runs(flat: np.ndarray, edges: np.ndarray) -> Iterator[tuple[int, int, int, bytes]]:
+    """Texts' model ids in runs that hold WINDOWS_PER_RUN training windows or the rest
+    of a text: the text, the run's number in it, its length and its ids, compressed.
+    A run begins with the last id of the one before."""
+    size = WINDOWS_PER_RUN * attention.CONTEXT
+    flat = flat.astype(np.int16)
+    for row, number in zip(*(part.tolist() for part in _numbered(edges, size))):
+        start = edges[row] + number * size
+        ids = flat[start : min(start + size + 1, edges[row + 1])]
+        yield row, number, len(ids), pa.compress(ids.tobytes(), "zstd", asbytes=True)
+
+
+def _windows_of_runs(lengths: list[int], runs: list[bytes]) -> np.ndarray:
+    """The training windows of compressed runs, sorted."""
+    flat = np.frombuffer(b"".join(pa.decompress(r, 2 * n, "zstd", asbytes=True) for n, r in zip(lengths, runs)), np.int16)
+    windows = _training_windows(flat, np.append(0, np.cumsum(lengths)))[0]
+    return np.sort(windows.view(f"S{windows.itemsize * windows.shape[1]}").ravel()).view(np.int16).reshape(windows.shape)
+
+
 class LanguageModel(NamedTuple):
     """What scoring needs: word counts as a table, the rest in memory."""
 
@@ -110,8 +138,8 @@ class LanguageModel(NamedTuple):
 
 def _count(ranks: bytes):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Counts of the words, subwords and texts of a partition."""
-        subwords, texts, pending, size = np.zeros(len(_encoding(ranks)[1]), np.int64), 0, [], 0
+        """Counts of the words, subwords, texts and training windows of a partition."""
+        subwords, texts, windows, pending, size = np.zeros(len(_encoding(ranks)[1]), np.int64), 0, 0, [], 0
 
         def rows(kind: int, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), kind)), pa.array(keys.astype(np.int64)), pa.array(counts.astype(np.int64))], names=["kind", "key", "n"])
@@ -126,6 +154,8 @@ def _count(ranks: bytes):
                 counts = np.bincount(block.word, minlength=len(block.hashes))
                 np.add.at(subwords, block.subwords, np.repeat(counts, np.diff(block.edges)))
                 texts += len(part)
+                lengths = np.diff(np.append(0, np.cumsum(np.diff(block.edges)[block.word]))[block.tokens.texts])
+                windows += int((-(-(lengths + 1) // attention.CONTEXT)).sum())
                 pending.append((block.hashes.view(np.int64), counts))
                 size += len(counts)
                 if size > 2_000_000:
@@ -137,6 +167,7 @@ def _count(ranks: bytes):
         used = np.flatnonzero(subwords)
         yield rows(_SUBWORD, used, subwords[used])
         yield rows(_TEXT, np.zeros(1), np.array([texts]))
+        yield rows(_WINDOW, np.zeros(1), np.array([windows]))
 
     return run
 
@@ -145,7 +176,9 @@ def learn_language(
     documents: DataFrame, ranks: bytes, id: str = "doc_id", text: str = "text", rounds: int = 2, rate: float = 0.01
 ) -> LanguageModel:
     """Counts all words of the documents and trains the model on all their
-    subwords, in shards of about WINDOWS_PER_SHARD windows.
+    subwords, in shards of about WINDOWS_PER_SHARD windows.  Texts are dealt to the
+    shards once, as compressed model ids, which stay on the executors' disks until
+    the last round.
 
     ranks is the content of a .tiktoken file.  Null texts count as empty.
     Without documents every count is 0 and the model stays as it starts.
@@ -161,7 +194,7 @@ def learn_language(
     counts = saved(texts.mapInArrow(count, "kind long, key long, n long").groupBy("kind", "key").agg(F.sum("n").alias("n")), "word-counts")
     words = counts.where(F.col("kind") == _WORD).select(F.col("key").alias("word"), "n")
     distinct, total = words.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-    n_texts = sum(r.n for r in counts.where(F.col("kind") == _TEXT).collect())
+    n_texts, n_windows = (sum(r.n for r in counts.where(F.col("kind") == kind).collect()) for kind in (_TEXT, _WINDOW))
     subwords = {r.key: r.n for r in counts.where(F.col("kind") == _SUBWORD).collect()}  # at most the tokenizer's ids
     top = sorted(subwords, key=lambda k: (-subwords[k], k))[: attention.IDS - 1]
     size = len(_encoding(ranks)[1])
@@ -178,14 +211,17 @@ def learn_language(
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, part in blocks(batch.column("text")):
-                windows, row, number = _training_windows(*_sequences(_block(part, file.value), known.value))
                 draws = batch.column("draw").to_numpy()[first : first + len(part)]
-                for s in range(0, len(windows), 65_536):  # a long text has many
-                    own = draws[row[s : s + 65_536]] + number[s : s + 65_536]
-                    yield pa.RecordBatch.from_arrays([pa.array(own), pa.array([w.tobytes() for w in windows[s : s + 65_536]], pa.binary())], names=["draw", "window"])
-
-    windows = saved(drawn.mapInArrow(draw, "draw long, window binary"), "training-windows")
-    shards = max(1, -(-windows.count() // WINDOWS_PER_SHARD))
+                runs = _runs(*_sequences(_block(part, file.value), known.value))
+                while some := list(islice(runs, 4096)):  # a long text has many
+                    row, number, lengths, ids = zip(*some)
+                    own = draws[list(row)] + np.array(number)
+                    yield pa.RecordBatch.from_arrays([pa.array(own), pa.array(lengths, pa.int32()), pa.array(ids, pa.binary())], names=["draw", "length", "ids"])
+
+    shards = max(1, -(-n_windows // WINDOWS_PER_SHARD))
+    dealt = drawn.mapInArrow(draw, "draw long, length int, ids binary").select(F.pmod(F.xxhash64("draw"), F.lit(shards)).alias("shard"), "length", "ids")
+    # A fixed number of partitions keeps small shards, which take long, out of one task.
+    dealt = dealt.repartition(shards, "shard").persist(StorageLevel.DISK_ONLY)
     model_counts = np.bincount(ids[list(subwords)], weights=list(subwords.values()), minlength=attention.IDS + 1) if subwords else np.zeros(attention.IDS + 1)
     model_counts[END] = n_texts
     model = attention.new_model(model_counts)
@@ -193,8 +229,7 @@ def learn_language(
         start = attention.pack(model)
 
         def improve(rows: pa.Table) -> pa.Table:
-            data = np.sort(np.array(rows.column("window").to_pylist(), f"S{2 * attention.CONTEXT + 2}"))
-            own = np.frombuffer(data.tobytes(), np.int16).reshape(-1, attention.CONTEXT + 1).astype(np.int64)
+            own = _windows_of_runs(rows.column("length").to_pylist(), rows.column("ids").to_pylist()).astype(np.int64)
             size = min(64, max(16, len(own) // LEAST_STEPS))
             better = attention.train(attention.unpack(start), own, max(1, size * LEAST_STEPS // len(own)), rate / (1 + 3 * step), size, seed=step)
             return pa.table({"shard": rows.column("shard")[:1], "n": [1], "model": [attention.pack(better)]})
@@ -205,9 +240,7 @@ def learn_language(
             return pa.table({"shard": rows.column("shard")[:1], "n": [n], "model": [(total / n).astype(np.float32).tobytes()]})
 
         kind = "shard long, n long, model binary"
-        dealt = windows.select(F.pmod(F.xxhash64("draw", F.lit(step)), F.lit(shards)).alias("shard"), "window")
-        # A fixed number of partitions keeps small shards, which take long, out of one task.
-        copies = dealt.repartition(shards, "shard").groupBy("shard").applyInArrow(improve, kind)
+        copies = dealt.groupBy("shard").applyInArrow(improve, kind)
         left = shards
         while left > 64:
             left = -(-left // 64)
@@ -215,6 +248,7 @@ def learn_language(
         if better := copies.collect():  # at most 64 small models
             total_n = sum(r.n for r in better)
             model = attention.unpack((sum(np.frombuffer(r.model, np.float32) * r.n for r in better) / total_n).astype(np.float32).tobytes())
+    dealt.unpersist()
     return LanguageModel(
         words, often["word"].to_numpy(np.int64), often["n"].to_numpy(np.int64), int(total + n_texts), int(n_texts),
         int(distinct + (n_texts > 0)), ids, rest, model, ranks,

@@ -351,6 +351,15 @@ def test_training_windows_predict_every_id_once():
     assert new > old + 5
 
 
+def test_compressed_runs_hold_every_training_window():
+    lengths = [2, 3, 33, 34, 2049, 2050, 9000]
+    flat, edges = np.random.default_rng(8).integers(0, attention.IDS + 1, sum(lengths)), np.append(0, np.cumsum(lengths))
+    runs = list(lm_score._runs(flat, edges))
+    assert [r[:3] for r in runs[:7]] == [(0, 0, 2), (1, 0, 3), (2, 0, 33), (3, 0, 34), (4, 0, 2049), (5, 0, 2049), (5, 1, 2)]
+    found = lm_score._windows_of_runs([r[2] for r in runs], [r[3] for r in runs])
+    assert sorted(found.tolist()) == sorted(lm_score._training_windows(flat, edges)[0].tolist())
+
+
 def test_language_is_learnt_from_short_texts(spark):
     ranks = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken").read_bytes()
     docs = table(spark, [(i, "the cat sat on my mat") for i in range(40)] + [(50, "mat my on sat cat the")])
