op13_packed_sequences: keep token ids out of the join with their places

Symptom: over 0.51 GB of documents the job shuffled 797 MB, 1.56 times what it read.
Evidence: 793 MB of that came from one exchange, which sent every piece's token ids to the join that finds its place, though the job lists only a checksum of them, computed after the join.
Fix: pack_documents can add the checksum where it writes the ids, so column pruning leaves the ids out of the join's scan and shuffle; nothing new is broadcast. All ids are still written, and callers who select them get them as before, at the old shuffle cost.
Effect: at 0.6 GB of input CPU 465 -> 437 s, shuffle 0.95 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 0.61 GB, longest task 28 -> 29 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 2991 -> 2042 s, shuffle 9.48 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 13.33 -> 6.15 GB, longest task 66 -> 51 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 0.6 GB of input CPU 246 -> 227 s, shuffle 0.26 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.19 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -129,8 +129,8 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each piece of every document lies in the training sequences.  The
     folder in TOKENIZER_DIR holds the tokenizer."""
     tokenizer = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text()
-    packed = pack_documents(_table(spark, tables_dir, "documents"), tokenizer, end=1, keep=["doc_id"])
-    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+    packed = pack_documents(_table(spark, tables_dir, "documents"), tokenizer, end=1, keep=["doc_id"], checksum="ids_crc32")
+    return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 
 # Embeddings are whitened as whole numbers: so many steps to a unit, and far from

@@ -237,7 +237,8 @@ def _cut(tokenizer: str, end: int, capacity: int):
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer: str, end: int, capacity: int = 4096, text: str = "text", keep: list[str] | None = None
+    docs: DataFrame, tokenizer: str, end: int, capacity: int = 4096, text: str = "text", keep: list[str] | None = None,
+    checksum: str | None = None,
 ) -> DataFrame:
     """Packs all documents into as few sequences of at most capacity tokens as it
     can.  One row per piece of a document: the columns in keep (all but the text
@@ -251,12 +252,17 @@ def pack_documents(
     into full pieces and a rest.  The pieces of a sequence follow each other
     without gaps.  Repeated rows are packed each time, a new column replaces an
     older one of its name, and an empty table gives no rows.
+
+    checksum names a further column, the CRC-32 of a piece's ids.  It is made
+    before pieces are joined with their places, so a caller who selects it and not
+    the ids keeps the ids out of that join's shuffle.
     """
     kept = [c for c in (docs.columns if keep is None else keep) if keep is not None or c != text]
     columns = F.struct(*[F.col(f"`{c}`") for c in kept]) if kept else F.struct(F.lit(None).cast("boolean").alias("none"))
     rows = docs.select(columns.alias("document"), F.col(f"`{text}`").cast("string").alias("text"))
     schema = T.StructType([rows.schema["document"], *T.StructType.fromDDL(_PIECE)])
-    pieces = saved(rows.mapInArrow(_cut(tokenizer, end, capacity), schema), "pieces")
+    cut = rows.mapInArrow(_cut(tokenizer, end, capacity), schema)
+    pieces = saved(cut.withColumn("checksum", F.crc32("ids")) if checksum else cut, "pieces")
 
     in_task = pieces.groupBy("length", "task").count()
     histogram = np.zeros(capacity + 1, np.int64)
@@ -279,5 +285,6 @@ def pack_documents(
     before = in_task.select("length", "task", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
     placed = pieces.join(before, ["length", "task"]).withColumn("place", place("length", F.col("number") + F.col("before")))
     new = ["piece", "start", "length", "ids", "place.sequence_id", "place.offset"]
-    names = {c.split(".")[-1] for c in new}
-    return placed.select(*[F.col(f"document.`{c}`") for c in kept if c not in names], *new)
+    names = {c.split(".")[-1] for c in new} | {checksum}
+    sums = [F.col("checksum").alias(checksum)] if checksum else []
+    return placed.select(*[F.col(f"document.`{c}`") for c in kept if c not in names], *new, *sums)

@@ -3,12 +3,14 @@ sequences."""
 
 import os
 import random
+import zlib
 from pathlib import Path
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from holdfast.llm.jobs import packed_sequences
 from holdfast.llm.packing import pack_documents, plan_packing
 
 END = 1
@@ -63,6 +65,24 @@ def test_no_documents_and_no_columns_to_keep(spark, tokenizer):
     assert pack_documents(docs.limit(0), tokenizer, END).count() == 0
 
 
+def test_checksums_are_those_of_the_ids(spark, tokenizer):
+    texts = [(1, None, "old"), (2, "", "old"), (None, "one", "old"), (3, "twice", "old"), (3, "twice", "old"), (4, "long word " * 90, "old")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, sum string")
+    rows = pack_documents(docs.repartition(3), tokenizer, END, capacity=64, checksum="sum").collect()
+    assert rows[0].__fields__ == ["doc_id", "piece", "start", "length", "ids", "sequence_id", "offset", "sum"]
+    assert len(rows) == 5 + -(-181 // 64) and all(r["sum"] == zlib.crc32(r.ids) for r in rows)
+
+
+def test_sequences_are_listed_without_shuffling_ids(spark, tmp_path, capsys):
+    texts = [(1, "one two"), (2, None), (None, "three"), (2, "")]
+    spark.createDataFrame(texts, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = packed_sequences(spark, str(tmp_path))
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "sequence_id#" in plan and "ids#" not in plan
+    assert sorted(r.length for r in found.collect()) == [1, 1, 2, 3]
+
+
 @pytest.mark.parametrize("seed", range(6))
 def test_plan_places_every_piece_once_in_few_sequences(seed):
     draw = np.random.default_rng(seed)
